@@ -46,14 +46,14 @@ def parse_trip_time(text: Column | str) -> Column:
     text = _col(text)
     prefix = F.regexp_extract(text, LENIENT_TRIP_TIME, 0)
     parts = F.split(prefix, "[-: ]")
-    year = F.get(parts, 0).cast("int")
-    month0 = F.get(parts, 1).cast("int") - 1
-    day = F.get(parts, 2).cast("long")
-    hour = F.get(parts, 3).cast("long")
-    minute = F.get(parts, 4).cast("long")
-    second = F.get(parts, 5).cast("long")
+    year = F.get(parts, 0).try_cast("int")
+    month0 = F.get(parts, 1).try_cast("int") - 1
+    day = F.get(parts, 2).try_cast("long")
+    hour = F.get(parts, 3).try_cast("long")
+    minute = F.get(parts, 4).try_cast("long")
+    second = F.get(parts, 5).try_cast("long")
     first_of_month = F.try_make_timestamp(
-        year + F.floor(month0 / 12).cast("int"),
+        year + F.floor(month0 / 12).try_cast("int"),
         F.pmod(month0, F.lit(12)) + 1,
         F.lit(1),
         F.lit(0),
@@ -75,13 +75,13 @@ def sheet_hour_of_day(text: Column | str) -> Column:
     """
     text = _col(text)
     parts = F.split(F.regexp_extract(text, SHEET_HOUR, 0), "[/ :]")
-    hour = F.get(parts, 3).cast("int")
+    hour = F.get(parts, 3).try_cast("int")
     valid = F.try_make_timestamp(
-        F.get(parts, 0).cast("int"),
-        F.get(parts, 1).cast("int"),
-        F.get(parts, 2).cast("int"),
+        F.get(parts, 0).try_cast("int"),
+        F.get(parts, 1).try_cast("int"),
+        F.get(parts, 2).try_cast("int"),
         hour,
-        F.get(parts, 4).cast("int"),
+        F.get(parts, 4).try_cast("int"),
         F.lit(0),
         F.lit("UTC"),
     )
