@@ -40,12 +40,24 @@ def parse_trip_time(text: Column | str) -> Column:
     ignored (``.5``, `` EST``). Other shapes (``T`` separator, slashes, empty,
     leading spaces) give null.
 
-    The value is built from plain integer arithmetic: the first day of the
-    normalised month, plus days, hours, minutes and seconds as offsets.
+    The session time zone must be UTC (jobs set it with
+    :func:`tripflow.session.use_utc`).
     """
     text = _col(text)
     prefix = F.regexp_extract(text, LENIENT_TRIP_TIME, 0)
-    parts = F.split(prefix, "[-: ]")
+    # In-range values (nearly every row) parse directly, referencing the
+    # extracted prefix once; only out-of-range fields take the roll-over path.
+    return F.coalesce(F.try_to_timestamp(prefix, F.lit("y-M-d H:m:s")), _rolled_over(prefix))
+
+
+def _rolled_over(prefix: Column) -> Column:
+    """Timestamp of a matched prefix with out-of-range fields rolled over.
+
+    The first day of the normalised month plus days, hours, minutes and
+    seconds as offsets, in plain integer arithmetic.
+    """
+    # One separator character lets split take its non-regex fast path.
+    parts = F.split(F.translate(prefix, "- :", ",,,"), ",")
     year = F.get(parts, 0).try_cast("int")
     month0 = F.get(parts, 1).try_cast("int") - 1
     day = F.get(parts, 2).try_cast("long")
@@ -64,7 +76,8 @@ def parse_trip_time(text: Column | str) -> Column:
     seconds = (
         F.unix_seconds(first_of_month) + (day - 1) * 86400 + hour * 3600 + minute * 60 + second
     )
-    return F.when(prefix != "", F.timestamp_seconds(seconds))
+    # A text that does not match leaves every part null, hence a null result.
+    return F.timestamp_seconds(seconds)
 
 
 def sheet_hour_of_day(text: Column | str) -> Column:
@@ -74,7 +87,7 @@ def sheet_hour_of_day(text: Column | str) -> Column:
     minute, a real calendar date, hour 0-23 and minute 0-59.
     """
     text = _col(text)
-    parts = F.split(F.regexp_extract(text, SHEET_HOUR, 0), "[/ :]")
+    parts = F.split(F.translate(F.regexp_extract(text, SHEET_HOUR, 0), "/ :", ",,,"), ",")
     hour = F.get(parts, 3).try_cast("int")
     valid = F.try_make_timestamp(
         F.get(parts, 0).try_cast("int"),

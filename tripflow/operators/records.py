@@ -146,11 +146,16 @@ def good_trips(classified: DataFrame, now: Column | None = None, keep: tuple[str
 
     Returns ``msg_id``, ``*keep`` and the trip columns. ``now`` is the batch
     clock; ``ingested_at`` is its epoch seconds.
+
+    Good rows are emitted with ``inline`` over a one-element array that is
+    null for other rows (explode used as a flat map) rather than a filter on
+    ``outcome``: the optimizer would push such a filter below the projection
+    and evaluate every parse twice, while a generator keeps the parsed columns
+    computed once.
     """
     now = F.current_timestamp() if now is None else now
-    good = classified.where(F.col("outcome") == "good")
     minutes = trip_minutes("pickup_at", "dropoff_at")
-    return good.select(
+    with_minutes = classified.select(
         "msg_id",
         *keep,
         "vendor_id",
@@ -158,11 +163,24 @@ def good_trips(classified: DataFrame, now: Column | None = None, keep: tuple[str
         "dropoff_at",
         minutes.alias("trip_minutes"),
         "distance",
-        avg_speed(F.col("distance"), minutes).alias("avg_speed"),
+        "pickup_zone",
+        "dropoff_zone",
+        "outcome",
+    )
+    trip = F.struct(
+        "msg_id",
+        *keep,
+        "vendor_id",
+        "pickup_at",
+        "dropoff_at",
+        "trip_minutes",
+        "distance",
+        avg_speed(F.col("distance"), F.col("trip_minutes")).alias("avg_speed"),
         "pickup_zone",
         "dropoff_zone",
         ingest_epoch(now).alias("ingested_at"),
     )
+    return with_minutes.select(F.inline(F.when(F.col("outcome") == "good", F.array(trip))))
 
 
 def to_trips(
@@ -186,7 +204,7 @@ def quarantine_bad_lines(records: DataFrame, marker: str = HEADER_MARKER) -> Dat
     The value is kept unchanged, null included, so bad lines can be inspected
     and replayed instead of failing the job.
     """
-    classified = classify_records(records, marker)
-    return classified.where(F.col("outcome").isin(*BAD_REASONS)).select(
-        "msg_id", "value", F.col("outcome").alias("reason")
-    )
+    classified = classify_records(records, marker).select("msg_id", "value", "outcome")
+    # Emitted through a generator, like good trips, so the parse runs once.
+    bad = F.struct("msg_id", "value", F.col("outcome").alias("reason"))
+    return classified.select(F.inline(F.when(F.col("outcome").isin(*BAD_REASONS), F.array(bad))))
