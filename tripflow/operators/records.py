@@ -165,6 +165,7 @@ def good_trips(classified: DataFrame, now: Column | None = None, keep: tuple[str
         "distance",
         "pickup_zone",
         "dropoff_zone",
+        ingest_epoch(now).alias("ingested_at"),
         "outcome",
     )
     trip = F.struct(
@@ -178,7 +179,7 @@ def good_trips(classified: DataFrame, now: Column | None = None, keep: tuple[str
         avg_speed(F.col("distance"), F.col("trip_minutes")).alias("avg_speed"),
         "pickup_zone",
         "dropoff_zone",
-        ingest_epoch(now).alias("ingested_at"),
+        "ingested_at",
     )
     return with_minutes.select(F.inline(F.when(F.col("outcome") == "good", F.array(trip))))
 
