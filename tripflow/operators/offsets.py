@@ -76,3 +76,26 @@ def records_after_commit(records: DataFrame, positions: DataFrame, max_broadcast
     return joined.where(F.col("msg_offset") >= F.coalesce(F.col("resume_offset"), F.lit(0))).drop(
         "resume_offset"
     )
+
+
+def starting_offsets_json(positions: DataFrame, topic: str) -> str:
+    """Kafka ``startingOffsets`` JSON for resume positions (one row per partition).
+
+    A topic has a bounded number of partitions, so collecting one offset per
+    partition to build the option is safe.
+    """
+    import json
+
+    offsets = {str(r.topic_partition): int(r.resume_offset) for r in positions.collect()}
+    return json.dumps({topic: offsets})
+
+
+def commits_after(records: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """Commit rows for processed records: per partition, the next offset to read."""
+    return records.groupBy("topic_partition").agg((F.max("msg_offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"),
+        F.lit(topic).alias("topic"),
+        "topic_partition",
+        "committed_offset",
+        F.current_timestamp().alias("committed_at"),
+    )

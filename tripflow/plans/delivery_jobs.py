@@ -85,6 +85,15 @@ def bulk_index(
     return search.read_index(spark, root).select("index_name", "doc")
 
 
+UPSERT_DOCS_SQL = """
+SELECT index_name, doc_id,
+       arg_max(doc, (written_at, write_id)) AS doc,
+       max(written_at) AS written_at,
+       arg_max(write_id, (written_at, write_id)) AS write_id
+FROM doc_writes WHERE doc IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def upsert_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the latest write of each document id; return the winning writes."""
     winners = iw.latest_docs(read_table(spark, data_dir, "doc_writes"))
@@ -94,6 +103,15 @@ def upsert_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.join(indexed, ["index_name", "doc_id"], "left_semi")
 
 
+EXPORT_CSV_SQL = """
+WITH rec AS (SELECT DISTINCT msg_id, value FROM out_messages WHERE value IS NOT NULL AND value <> ''),
+s AS (SELECT string_split(value, ',') AS a FROM rec)
+SELECT a[1] AS vendorID, a[2] AS pickup_datetime, a[3] AS dropoff_datetime, a[4] AS trip_time,
+       a[5] AS distance, a[6] AS average_speed, a[7] AS PULocationID, a[8] AS DOLocationID
+FROM s
+"""
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive output-topic lines as CSV files of at most 100 records; return the archive read back."""
     target = work_dir(spark, "archive")
@@ -128,3 +146,27 @@ def trip_batch_etl(spark: SparkSession, data_dir: str, now: dt.datetime | None =
     clock = now_literal(now or dt.datetime.now(dt.timezone.utc))
     deliver_batch(lines, 0, targets, clock)
     return spark.table(targets.table).select(*TABLE_TRIP_COLUMNS)
+
+
+def restart_trip_stream(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Resume the raw topic after a stop at the ETL group's latest commits and deliver what follows.
+
+    Records at or above each partition's committed offset (0 where the group
+    never committed) are delivered to all three sinks as one batch; the new
+    offsets are committed only after every sink succeeded. Returns the
+    warehouse rows of the resumed batch. Against Kafka, the same positions
+    become the stream's ``startingOffsets`` (see
+    :func:`tripflow.operators.offsets.starting_offsets_json`).
+    """
+    from tripflow.operators import offsets
+    from tripflow.plans.tables import ETL_GROUP
+
+    records = raw_records(spark, data_dir).select("msg_id", "topic_partition", "msg_offset", "value")
+    positions = offsets.resume_positions(read_table(spark, data_dir, "committed_offsets"), ETL_GROUP, RAW_TOPIC)
+    resumed = rec.distinct_records(offsets.records_after_commit(records, positions))
+    targets = trip_targets(spark, "resume")
+    clock = now_literal(now or dt.datetime.now(dt.timezone.utc))
+    deliver_batch(resumed.select("msg_id", "value"), 0, targets, clock)
+    commit_log = work_dir(spark, "commits")
+    offsets.commits_after(resumed, ETL_GROUP, RAW_TOPIC).write.mode("append").parquet(commit_log)
+    return spark.table(targets.table).select(*TABLE_TRIP_COLUMNS)

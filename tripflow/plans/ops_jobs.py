@@ -64,20 +64,6 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.unionByName(archiver)
 
 
-UPSERT_DOCS_SQL = """
-SELECT index_name, doc_id,
-       arg_max(doc, (written_at, write_id)) AS doc,
-       max(written_at) AS written_at,
-       arg_max(write_id, (written_at, write_id)) AS write_id
-FROM doc_writes WHERE doc IS NOT NULL GROUP BY 1, 2
-"""
-
-
-def upsert_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index state after applying every write: latest write per document id."""
-    return iw.latest_docs(read_table(spark, data_dir, "doc_writes"))
-
-
 BULK_WRITE_REPORT_SQL = """
 SELECT index_name, count(*) AS writes,
        count(*) FILTER (WHERE status IN (200, 201)) AS accepted,

@@ -23,12 +23,13 @@ def read_lines(spark: SparkSession, uri: str, streaming: bool = False, max_files
     removed and everything else is kept, byte-order marks and empty lines
     included. As a stream, new objects under ``uri`` become new lines.
     """
+    schema = T.StructType([T.StructField("value", T.StringType())])
     if streaming:
-        reader = spark.readStream.schema(T.StructType([T.StructField("value", T.StringType())]))
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.text(uri)
-    return spark.read.text(uri)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).text(uri)
 
 
 def list_objects(spark: SparkSession, uri: str, glob: str | None = None) -> DataFrame:
@@ -78,4 +79,7 @@ def read_volume_csv(spark: SparkSession, uri: str) -> DataFrame:
     sheet = spark.read.option("header", True).option("inferSchema", False).option(
         "enforceSchema", False
     ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(uri)
-    return sheet.select(F.col("`Hourly`").alias("hourly"), F.col("`Trading volume`").alias("trading_volume"))
+    return sheet.select(
+        F.nullif(F.col("`Hourly`"), F.lit("")).alias("hourly"),
+        F.nullif(F.col("`Trading volume`"), F.lit("")).alias("trading_volume"),
+    )
