@@ -36,8 +36,14 @@ def to_series(volume: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFra
 
 
 def usable_points(series: DataFrame) -> DataFrame:
-    """Points with both coordinates present."""
-    return series.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    """Points with both coordinates present.
+
+    Emitted through a generator rather than a filter, so the optimizer does
+    not push the test below the projection and parse each row twice.
+    """
+    usable = F.col("x").isNotNull() & F.col("y").isNotNull()
+    point = F.struct(*[F.col(c) for c in series.columns])
+    return series.select(F.inline(F.when(usable, F.array(point))))
 
 
 def series_moments(points: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFrame:
