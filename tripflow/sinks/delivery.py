@@ -102,6 +102,6 @@ def deliver_batch(
             trip_json().alias("doc"),
         )
         bulk_index(docs, targets.index, doc_id="doc_id")
-    bad = quarantine_bad_lines(records, marker)
-    if not bad.isEmpty():
-        replace_batch(bad, targets.quarantine_table, "batch_id", batch_id, [])
+    # Written without an emptiness probe: an insert of no rows leaves the
+    # batch's quarantine partition empty, which is what a replay would do.
+    replace_batch(quarantine_bad_lines(records, marker), targets.quarantine_table, "batch_id", batch_id, [])
