@@ -85,3 +85,29 @@ def test_index_docs_against_json(spark, folder):
         assert parsed.ts == doc.get("ts") and parsed.trip_minutes == doc.get("diffDT")
         assert parsed.pickup_at == dt.datetime.strptime(doc["puDT"], "%Y-%m-%dT%H:%M:%SZ")
         assert np.float32(parsed.avg_speed) == np.float32(doc["avgSpeed"])
+
+
+def test_delivery_reconciliation_adds_up(spark, folder):
+    rows = ops_jobs.delivery_reconciliation(spark, folder).collect()
+    assert len({r.pickup_date for r in rows}) == len(rows)
+    assert sum(r.trips for r in rows) == trip_jobs.to_trips(spark, folder).where("pickup_at is not null").count()
+    assert sum(r.out_lines for r in rows) == ops_jobs.parse_out_lines(spark, folder).count()
+    from tripflow.operators import index_writes as iw
+    from tripflow.plans.tables import read_table
+
+    state = iw.parse_index_docs(iw.latest_docs(read_table(spark, folder, "doc_writes")), "doc_id")
+    assert sum(r.index_docs for r in rows) == state.where("pickup_at is not null").count()
+
+
+def test_zone_speed_profile(spark, folder):
+    got = {(r.pickup_zone, r.hour_of_day): r for r in trip_reports.zone_speed_profile(spark, folder).collect()}
+    trips = trip_jobs.to_trips(spark, folder).where("trip_minutes > 0").toPandas()
+    trips["hour"] = trips.pickup_at.dt.hour
+    assert len(got) == trips.groupby(["pickup_zone", "hour"]).ngroups
+    for (zone, hour), group in trips.groupby(["pickup_zone", "hour"]):
+        row = got[(zone, hour)]
+        values = np.sort(group.avg_speed.to_numpy(dtype=np.float32))
+        assert row.trips == len(values)
+        for q, v in ((0.5, row.p50_speed), (0.9, row.p90_speed)):
+            ranks = np.nonzero(values == np.float32(v))[0] + 1
+            assert len(ranks) and np.min(np.abs(ranks - q * len(values))) <= max(1, 0.01 * len(values)) + 1

@@ -105,3 +105,32 @@ WHERE starts_with(object_key, 'raw/yellow/') AND size_bytes > 0 AND NOT ends_wit
 def list_objects(spark: SparkSession, data_dir: str, prefix: str = TRIP_PREFIX) -> DataFrame:
     """Readable trip objects of the bucket listing under ``prefix``."""
     return readable_objects(read_table(spark, data_dir, "bucket_objects"), prefix)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date: good trips in the raw topic against what reached each sink.
+
+    ``trips`` counts good raw records, ``out_lines`` accepted lines of the
+    output topic and ``index_docs`` documents in the index after applying
+    every write (latest write per id), all by the UTC date of their pickup.
+    A date absent on one side counts 0 there. Each side is one partial
+    aggregation down to one row per date before the two small joins.
+    """
+    from tripflow.operators import records as rec
+
+    def per_date(df: DataFrame, name: str) -> DataFrame:
+        dated = df.select(F.to_date("pickup_at").alias("pickup_date")).where(F.col("pickup_date").isNotNull())
+        return dated.groupBy("pickup_date").agg(F.count(F.lit(1)).alias(name))
+
+    lines = rec.distinct_records(raw_records(spark, data_dir).select("msg_id", "value"))
+    trips = per_date(rec.to_trips(lines), "trips")
+    out = per_date(parse_out_lines(spark, data_dir), "out_lines")
+    docs = per_date(iw.parse_index_docs(iw.latest_docs(read_table(spark, data_dir, "doc_writes")), "doc_id"), "index_docs")
+    joined = trips.join(out, "pickup_date", "full").join(docs, "pickup_date", "full")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "pickup_date",
+        F.coalesce("trips", zero).alias("trips"),
+        F.coalesce("out_lines", zero).alias("out_lines"),
+        F.coalesce("index_docs", zero).alias("index_docs"),
+    )

@@ -188,3 +188,27 @@ SELECT pickup_zone, points, intercept, slope, intercept + 13 * slope AS predicti
 def zone_trend_library(spark: SparkSession, data_dir: str, at: int = FORECAST_HOUR) -> DataFrame:
     """Per pickup zone: ordinary least-squares line of hourly trips on hour of day, predicted at 13."""
     return trend.fit_linear_model(_zone_points(spark, data_dir), ("pickup_zone",), at)
+
+
+def zone_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and hour of day: moving trips and approximate median and 90th percentile speed.
+
+    Only trips with positive minutes count (a zero-minute trip has speed 0 by
+    definition and a negative one is a clock error). Quantiles come from
+    mergeable sketches, so a hot zone is summarised per task before the
+    shuffle.
+    """
+    trips = _good(spark, data_dir, "pickup_zone", "pickup_at", "trip_minutes", "avg_speed")
+    moving = trips.where(F.col("trip_minutes") > 0)
+    q = F.percentile_approx("avg_speed", [0.5, 0.9], feed.QUANTILE_ACCURACY)
+    return (
+        moving.groupBy("pickup_zone", F.hour("pickup_at").alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("trips"), q.alias("_q"))
+        .select(
+            "pickup_zone",
+            "hour_of_day",
+            "trips",
+            F.col("_q")[0].alias("p50_speed"),
+            F.col("_q")[1].alias("p90_speed"),
+        )
+    )
