@@ -133,3 +133,19 @@ def test_archive_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
         dump(spark, source, rows)
         archive_stream.start_archive(spark, source, target, checkpoint, available_now=True).awaitTermination()
     assert archive.read_archive(spark, target).count() == 220
+
+
+def test_bounded_dedupe_drops_copies_within_horizon(spark, scratch_dir):
+    source, checkpoint, root = fresh(scratch_dir, "raw"), fresh(scratch_dir, "ckpt"), fresh(scratch_dir, "sinks")
+    suffix = uuid.uuid4().hex[:8]
+    targets = TripTargets(
+        out_topic=f"{root}/topic", table=f"b_{suffix}", quarantine_table=f"bq_{suffix}",
+        index=search.FolderIndex(f"{root}/index"),
+    )
+    create_trip_tables(spark, targets, f"{root}/tables")
+    rows = first_rows()
+    dump(spark, source, rows)
+    dump(spark, source, rows[:10])
+    etl.start_trip_stream(spark, source, targets, checkpoint, available_now=True, dedupe_horizon="1 day",
+                          max_files_per_trigger=1).awaitTermination()
+    assert spark.table(targets.table).count() == 30

@@ -31,12 +31,17 @@ def raw_stream(
     starting_offsets: str | None = None,
     max_files_per_trigger: int | None = None,
     dedupe: bool = True,
+    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Distinct raw records of the topic as a stream, with the batch clock ``_clock``.
 
     With ``dedupe`` a record seen again under the same position (overlapping
-    topic dumps) is dropped; this keeps one state entry per position, so
-    sources that never repeat a position (Kafka) can turn it off.
+    topic dumps) is dropped. By default this keeps one state entry per
+    position for the life of the stream, which is exact whatever the arrival
+    order. ``dedupe_horizon`` (for example ``"1 day"``) bounds that state: a
+    position is remembered for that long past the stream's latest publish time,
+    and records published more than the horizon before it are dropped as late.
+    Sources that never repeat a position (Kafka) can set ``dedupe=False``.
     """
     records = read_topic(
         spark,
@@ -46,7 +51,9 @@ def raw_stream(
         starting_offsets=starting_offsets,
         max_files_per_trigger=max_files_per_trigger,
     ).select("msg_id", "value", "published_at")
-    if dedupe:
+    if dedupe and dedupe_horizon:
+        records = records.withWatermark("published_at", dedupe_horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    elif dedupe:
         records = records.dropDuplicates(["msg_id"])
     return records.withColumn("_clock", F.current_timestamp())
 
@@ -67,6 +74,8 @@ def start_trip_stream(
     kafka_options: dict[str, str] | None = None,
     starting_offsets: str | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe: bool = True,
+    dedupe_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the trip stream from ``source`` into ``targets``."""
 
@@ -77,6 +86,8 @@ def start_trip_stream(
         finally:
             batch.unpersist()
 
-    stream = raw_stream(spark, source, kafka_options, starting_offsets, max_files_per_trigger)
+    stream = raw_stream(
+        spark, source, kafka_options, starting_offsets, max_files_per_trigger, dedupe, dedupe_horizon
+    )
     writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger, available_now).start()
