@@ -12,7 +12,7 @@ from tripflow.operators import index_writes as iw
 from tripflow.operators import records as rec
 from tripflow.operators import volume as vol
 from tripflow.sinks import archive, search
-from tripflow.sinks.delivery import TripTargets, create_trip_tables
+from tripflow.sinks.delivery import TripTargets, create_trip_tables, read_table_fresh
 from tripflow.sources.topic import TOPIC_DUMP_SCHEMA
 from tripflow.streaming import archive as archive_stream
 from tripflow.streaming import etl, index, volume
@@ -70,12 +70,12 @@ def test_trip_stream_equals_batch_across_restart(spark, scratch_dir):
     records = spark.createDataFrame([(k, v[1]) for k, v in all_rows.items()], "msg_id long, value string")
     columns = ["msg_id", "vendor_id", "pickup_at", "dropoff_at", "trip_minutes", "distance", "avg_speed", "pickup_zone", "dropoff_zone"]
     expected = sorted(tuple(r) for r in rec.to_trips(records).select(*columns).collect())
-    got = sorted(tuple(r) for r in spark.table(targets.table).select(*columns).collect())
+    got = sorted(tuple(r) for r in read_table_fresh(spark, targets.table).select(*columns).collect())
     assert got == expected and len(got) == 36
-    quarantined = {r.msg_id: r.reason for r in spark.table(targets.quarantine_table).collect()}
+    quarantined = {r.msg_id: r.reason for r in read_table_fresh(spark, targets.quarantine_table).collect()}
     assert quarantined == {31: "bad_time", 32: "short"}
-    ingested = {r.batch_id: {x.ingested_at for x in spark.table(targets.table).where(F.col("batch_id") == r.batch_id).collect()}
-                for r in spark.table(targets.table).select("batch_id").distinct().collect()}
+    ingested = {r.batch_id: {x.ingested_at for x in read_table_fresh(spark, targets.table).where(F.col("batch_id") == r.batch_id).collect()}
+                for r in read_table_fresh(spark, targets.table).select("batch_id").distinct().collect()}
     assert all(len(v) == 1 for v in ingested.values())
     assert search.read_index(spark, f"{root}/index").count() == 36
 
@@ -148,4 +148,42 @@ def test_bounded_dedupe_drops_copies_within_horizon(spark, scratch_dir):
     dump(spark, source, rows[:10])
     etl.start_trip_stream(spark, source, targets, checkpoint, available_now=True, dedupe_horizon="1 day",
                           max_files_per_trigger=1).awaitTermination()
-    assert spark.table(targets.table).count() == 30
+    assert read_table_fresh(spark, targets.table).count() == 30
+
+
+class FlakyIndex(search.FolderIndex):
+    """An index that is down on its first request, as after a node loss, then recovers."""
+
+    def __init__(self, root, marker):
+        super().__init__(root)
+        self.marker = marker
+
+    def send(self, index, ids, docs):
+        if not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            raise ConnectionError("index unavailable")
+        return super().send(index, ids, docs)
+
+
+def test_failed_sink_replays_batch_with_one_copy(spark, scratch_dir):
+    import pytest
+    from pyspark import cloudpickle
+    import sys
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    source, checkpoint, root = fresh(scratch_dir, "raw"), fresh(scratch_dir, "ckpt"), fresh(scratch_dir, "sinks")
+    suffix = uuid.uuid4().hex[:8]
+    targets = TripTargets(
+        out_topic=f"{root}/topic", table=f"f_{suffix}", quarantine_table=f"fq_{suffix}",
+        index=FlakyIndex(f"{root}/index", f"{root}/index-was-down"),
+    )
+    create_trip_tables(spark, targets, f"{root}/tables")
+    dump(spark, source, first_rows())
+    with pytest.raises(Exception):
+        etl.start_trip_stream(spark, source, targets, checkpoint, available_now=True).awaitTermination()
+    assert read_table_fresh(spark, targets.table).count() == 30
+    etl.start_trip_stream(spark, source, targets, checkpoint, available_now=True).awaitTermination()
+    assert read_table_fresh(spark, targets.table).count() == 30
+    assert read_table_fresh(spark, targets.quarantine_table).count() == 2
+    docs = search.read_index(spark, f"{root}/index")
+    assert docs.count() == 30 and docs.select("doc_id").distinct().count() == 30

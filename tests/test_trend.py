@@ -75,3 +75,26 @@ def test_sheet_hour(spark, text, hour):
 
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(sheet_hour_of_day("t").alias("h")).first().h == hour
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 23), st.integers(-5000, 5000)), min_size=2, max_size=40))
+def test_closed_form_equals_library_fit(spark, pts):
+    import numpy as np
+
+    df = spark.createDataFrame([("s", x, y) for x, y in pts], "series string, x int, y long")
+    closed = trend.fit_trend(df).first()
+    library = trend.fit_linear_model(df, at=13).first()
+    xs = np.array([x for x, _ in pts], dtype=float)
+    ys = np.array([y for _, y in pts], dtype=float)
+    if xs.min() == xs.max():
+        assert closed.slope is None and library.slope == 0 and library.intercept == pytest.approx(ys.mean())
+    else:
+        slope, intercept = np.polyfit(xs, ys, 1)
+        assert closed.slope == pytest.approx(library.slope) and closed.intercept == pytest.approx(library.intercept)
+        assert library.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
+        assert library.intercept == pytest.approx(intercept, rel=1e-6, abs=1e-4)

@@ -74,6 +74,12 @@ def batch_trips(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
     return spark.table(table).where(F.col("batch_id") == F.lit(batch_id))
 
 
+def read_table_fresh(spark: SparkSession, table: str) -> DataFrame:
+    """A table as it is now, after writes from other sessions (a stream's batches)."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def deliver_batch(
     records: DataFrame,
     batch_id: int,

@@ -82,6 +82,7 @@ def replace_batch(df: DataFrame, table: str, batch_column: str, batch_id: int, p
         f"SELECT {', '.join(columns + partition_by)} FROM {view}"
     )
     spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(table)
 
 
 def check_codec(fmt: str, codec: str) -> str:
