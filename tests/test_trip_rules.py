@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tripflow.functions.trip import trip_json
 from tripflow.functions.trip import format_trip_line
