@@ -149,3 +149,38 @@ def test_classify_plan_has_no_python_and_no_exchange(spark):
     df = spark.createDataFrame([(1, RAW)], "msg_id long, value string")
     plan = rec.to_trips(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_http_sender_body_and_statuses(monkeypatch):
+    import io
+    import json
+    import urllib.request
+
+    seen = {}
+
+    class Answer(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(request, timeout):
+        seen["url"], seen["body"], seen["timeout"] = request.full_url, request.data.decode(), timeout
+        # A made-up bulk response: one accepted item, one rejected.
+        items = [{"index": {"status": 201}}, {"index": {"status": 429}}]
+        return Answer(json.dumps({"errors": True, "items": items}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    sender = search.HttpBulkSender("http://search.example:9200/", timeout=5)
+    statuses = sender.send("tripdocs_20200102", [None, "trips-raw-0-7"], ['{"a": 1}', '{"b": 2}'])
+    assert statuses == [201, 429]
+    assert seen["url"] == "http://search.example:9200/_bulk" and seen["timeout"] == 5
+    lines = seen["body"].split("\n")
+    assert lines == [
+        '{"index": {"_index": "tripdocs_20200102"}}',
+        '{"a": 1}',
+        '{"index": {"_index": "tripdocs_20200102", "_id": "trips-raw-0-7"}}',
+        '{"b": 2}',
+        "",
+    ]
