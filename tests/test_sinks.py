@@ -71,7 +71,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class FailingIndex:
     """A sender that rejects every item, as a search engine does under overload."""
 
-    def send(self, index, ids, docs):
+    def send(self, index, ids, docs, request_key=None):
         return [429] * len(docs)
 
 
@@ -184,3 +184,11 @@ def test_http_sender_body_and_statuses(monkeypatch):
         '{"b": 2}',
         "",
     ]
+
+
+def test_retried_requests_overwrite_their_own_files(spark, scratch_dir):
+    root = fresh(scratch_dir, "retry")
+    index = search.FolderIndex(root)
+    index.send("i", [None, None], ["a", "b"], request_key="run-3-0-0")
+    index.send("i", [None, None], ["a", "b"], request_key="run-3-0-0")
+    assert search.read_index(spark, root).count() == 2

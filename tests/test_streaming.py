@@ -158,11 +158,11 @@ class FlakyIndex(search.FolderIndex):
         super().__init__(root)
         self.marker = marker
 
-    def send(self, index, ids, docs):
+    def send(self, index, ids, docs, request_key=None):
         if not os.path.exists(self.marker):
             open(self.marker, "w").close()
             raise ConnectionError("index unavailable")
-        return super().send(index, ids, docs)
+        return super().send(index, ids, docs, request_key)
 
 
 def test_failed_sink_replays_batch_with_one_copy(spark, scratch_dir):

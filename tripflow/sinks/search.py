@@ -6,8 +6,9 @@ sends nothing. Each request returns one status per item, and the job reports
 per index how many items were sent and how many failed. By default a failed
 item fails the job.
 
-The transport is a *sender*: an object with ``send(index, ids, docs) ->
-statuses``. :class:`FolderIndex` is the offline index (each request becomes
+The transport is a *sender*: an object with ``send(index, ids, docs,
+request_key) -> statuses``; the key names the request the same way in every
+attempt of a task. :class:`FolderIndex` is the offline index (each request becomes
 one Parquet file under a folder, readable with :func:`read_index`);
 :class:`HttpBulkSender` posts the standard newline-delimited ``_bulk`` body to
 a search endpoint.
@@ -47,13 +48,17 @@ class FolderIndex:
 
     Rows are ``index_name, doc_id, doc, indexed_at``; a document indexed again
     under the same id replaces the earlier one when read with
-    :func:`read_index`.
+    :func:`read_index`. A request that carries a ``request_key`` is written
+    under that name, so a retried task attempt overwrites its own earlier
+    requests instead of adding copies.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def send(self, index: str, ids: Sequence[str | None], docs: Sequence[str]) -> list[int]:
+    def send(
+        self, index: str, ids: Sequence[str | None], docs: Sequence[str], request_key: str | None = None
+    ) -> list[int]:
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
@@ -71,7 +76,8 @@ class FolderIndex:
         else:
             fs, path = pafs.LocalFileSystem(), self.root.removeprefix("file:")
         fs.create_dir(path, recursive=True)
-        pq.write_table(table, f"{path}/bulk-{uuid.uuid4().hex}.parquet", filesystem=fs)
+        name = request_key or uuid.uuid4().hex
+        pq.write_table(table, f"{path}/bulk-{name}.parquet", filesystem=fs)
         return [201] * len(docs)
 
 
@@ -83,7 +89,9 @@ class HttpBulkSender:
         self.timeout = timeout
         self.headers = {"Content-Type": "application/x-ndjson", **(headers or {})}
 
-    def send(self, index: str, ids: Sequence[str | None], docs: Sequence[str]) -> list[int]:
+    def send(
+        self, index: str, ids: Sequence[str | None], docs: Sequence[str], request_key: str | None = None
+    ) -> list[int]:
         import urllib.request
 
         lines = []
@@ -139,11 +147,17 @@ def bulk_index(
         col(doc).alias("doc"),
     )
 
+    run = uuid.uuid4().hex[:12]
+
     def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        task = TaskContext.get()
+        prefix = f"{run}-{task.stageId()}-{task.partitionId()}" if task else uuid.uuid4().hex
         out = []
         for batch in batches:
             for name, ids, texts in _requests(batch, max_docs, max_bytes):
-                statuses = sender.send(name, ids, texts)
+                statuses = sender.send(name, ids, texts, request_key=f"{prefix}-{len(out)}")
                 failed = sum(1 for s in statuses if s not in OK_STATUSES) + max(0, len(texts) - len(statuses))
                 out.append((name, len(texts), failed))
         if out:
