@@ -199,3 +199,10 @@ def test_distance_grammar(spark):
     assert got["-1.50"] == -1.5 and got["1e2"] == 100.0 and got[" 2.40 "] == pytest.approx(2.4)
     for bad in ["", "abc", "inf", "NaN", "Infinity", "1.5f", "0x1p3", "１.２", "2,40", "1e40"]:
         assert got[bad] is None, bad
+
+
+def test_fail_fast_on_bad_lines(spark):
+    good_only = records(spark, [line(), HEADER])
+    assert rec.to_trips(good_only, NOW, on_error="fail").count() == 1
+    with pytest.raises(Exception, match="bad trip line at 1: bad_distance"):
+        rec.to_trips(records(spark, [line(), line(distance="abc")]), NOW, on_error="fail").collect()

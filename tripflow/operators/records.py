@@ -141,11 +141,15 @@ def classify_records(records: DataFrame, marker: str = HEADER_MARKER) -> DataFra
     return parsed.withColumn("outcome", outcome).drop("_fields", "_header", "_n")
 
 
-def good_trips(classified: DataFrame, now: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def good_trips(
+    classified: DataFrame, now: Column | None = None, keep: tuple[str, ...] = (), on_error: str = "quarantine"
+) -> DataFrame:
     """Typed trips of the ``good`` rows of a classified frame.
 
     Returns ``msg_id``, ``*keep`` and the trip columns. ``now`` is the batch
-    clock; ``ingested_at`` is its epoch seconds.
+    clock; ``ingested_at`` is its epoch seconds. With ``on_error="fail"`` a
+    line that is neither good nor a header fails the query with its reason
+    instead of being left to the quarantine.
 
     Good rows are emitted with ``inline`` over a one-element array that is
     null for other rows (explode used as a flat map) rather than a filter on
@@ -181,7 +185,13 @@ def good_trips(classified: DataFrame, now: Column | None = None, keep: tuple[str
         "dropoff_zone",
         "ingested_at",
     )
-    return with_minutes.select(F.inline(F.when(F.col("outcome") == "good", F.array(trip))))
+    emitted = F.when(F.col("outcome") == "good", F.array(trip))
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("bad trip line at "), F.col("msg_id").cast("string"), F.lit(": "), F.col("outcome")))
+        emitted = emitted.when(F.col("outcome").isin(*BAD_REASONS) & failure.isNull(), F.lit(None))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return with_minutes.select(F.inline(emitted))
 
 
 def to_trips(
@@ -189,14 +199,17 @@ def to_trips(
     now: dt.datetime | Column | None = None,
     marker: str = HEADER_MARKER,
     keep: tuple[str, ...] = (),
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """Type and derive every good raw record.
 
     ``now`` is the processing clock (a ``datetime`` or a timestamp column);
     every row of one query or micro-batch carries the same ``ingested_at``.
+    Bad lines are skipped (see :func:`quarantine_bad_lines`), or fail the query
+    with ``on_error="fail"``.
     """
     clock = now if isinstance(now, Column) else now_literal(now)
-    return good_trips(classify_records(records, marker), clock, keep)
+    return good_trips(classify_records(records, marker), clock, keep, on_error)
 
 
 def quarantine_bad_lines(records: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
