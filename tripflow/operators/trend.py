@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from tripflow.functions.numbers import parse_grouped_int
 from tripflow.functions.timestamps import sheet_hour_of_day
 
-# Exact integer arithmetic for the normal equations: sums of products stay
-# exact up to 38 digits before the single division.
-_EXACT = "decimal(38,0)"
-
-
 def to_series(volume: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFrame:
     """Map each volume-sheet row to a point, keeping its series; no grouping.
 
@@ -74,18 +69,16 @@ def _moments_with_range(points: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _slope_intercept(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column) -> tuple[Column, Column]:
-    """Least-squares slope and intercept from exact sums.
+    """Least-squares slope and intercept from the exact integer sums.
 
-    slope = (Σxy − x̄Σy) / (Σx² − x̄Σx) = (nΣxy − ΣxΣy) / (nΣx² − (Σx)²); the
-    second form has an exact numerator and denominator, so the only rounding
-    is the final division. intercept = ȳ − slope·x̄.
+    slope = (Σxy − x̄Σy) / (Σx² − x̄Σx) and intercept = ȳ − slope·x̄, evaluated
+    in that order in double precision. With x an hour of day the denominator
+    is n times the variance of x, so the form is well conditioned at any n.
     """
-    n_, sx_, sy_, sxx_, sxy_ = (c.cast(_EXACT) for c in (n, sx, sy, sxx, sxy))
-    num = n_ * sxy_ - sx_ * sy_
-    den = n_ * sxx_ - sx_ * sx_
-    slope = num.cast("double") / den.cast("double")
-    intercept = (sy.cast("double") - slope * sx.cast("double")) / n.cast("double")
-    return slope, intercept
+    count = n.cast("double")
+    mean_x, mean_y = sx.cast("double") / count, sy.cast("double") / count
+    slope = (sxy.cast("double") - mean_x * sy.cast("double")) / (sxx.cast("double") - mean_x * sx.cast("double"))
+    return slope, mean_y - slope * mean_x
 
 
 def fit_trend(points: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFrame:

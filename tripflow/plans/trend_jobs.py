@@ -120,16 +120,17 @@ def fit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIT_LINEAR_MODEL_SQL = SHEET_POINTS_CTE + """
 , m AS (
-    SELECT series, count(*) AS points, regr_slope(y, x) AS s, avg(x) AS mx, avg(y) AS my,
-           min(x) AS lo, max(x) AS hi
+    SELECT series, count(*) AS points, avg(x) AS mx, avg(y) AS my, sum(x) AS sx, sum(y) AS sy,
+           sum(x * x) AS sxx, sum(x * y) AS sxy, min(x) AS lo, max(x) AS hi
     FROM pts GROUP BY 1
 ), f AS (
-    SELECT series, points,
-           CASE WHEN lo = hi THEN my ELSE my - s * mx END AS intercept,
-           CASE WHEN lo = hi THEN 0 ELSE s END AS slope
+    SELECT series, points, mx, my,
+           CASE WHEN lo = hi THEN 0 ELSE (sxy - mx * sy) / (sxx - mx * sx) END AS slope, lo, hi
     FROM m
+), g AS (
+    SELECT series, points, CASE WHEN lo = hi THEN my ELSE my - slope * mx END AS intercept, slope FROM f
 )
-SELECT series, points, intercept, slope, intercept + 13 * slope AS prediction FROM f
+SELECT series, points, intercept, slope, intercept + 13 * slope AS prediction FROM g
 """
 
 

@@ -173,15 +173,17 @@ ZONE_TREND_LIBRARY_SQL = CLASSIFIED_RECORDS_CTE + """
     SELECT f7 AS pickup_zone, hour(date_trunc('hour', pickup_at)) AS x, count(*) AS y
     FROM good GROUP BY f7, date_trunc('hour', pickup_at)
 ), m AS (
-    SELECT pickup_zone, count(*) AS points,
-           coalesce(regr_slope(y, x), 0) AS slope, avg(x) AS mx, avg(y) AS my, min(x) AS lo, max(x) AS hi
+    SELECT pickup_zone, count(*) AS points, avg(x) AS mx, avg(y) AS my, sum(x) AS sx, sum(y) AS sy,
+           sum(x * x) AS sxx, sum(x * y) AS sxy, min(x) AS lo, max(x) AS hi
     FROM pts GROUP BY 1
 ), f AS (
-    SELECT pickup_zone, points, CASE WHEN lo = hi THEN 0 ELSE slope END AS slope,
-           CASE WHEN lo = hi THEN my ELSE my - slope * mx END AS intercept
+    SELECT pickup_zone, points, mx, my, lo, hi,
+           CASE WHEN lo = hi THEN 0 ELSE (sxy - mx * sy) / (sxx - mx * sx) END AS slope
     FROM m
+), g AS (
+    SELECT pickup_zone, points, CASE WHEN lo = hi THEN my ELSE my - slope * mx END AS intercept, slope FROM f
 )
-SELECT pickup_zone, points, intercept, slope, intercept + 13 * slope AS prediction FROM f
+SELECT pickup_zone, points, intercept, slope, intercept + 13 * slope AS prediction FROM g
 """
 
 
