@@ -187,3 +187,38 @@ def test_failed_sink_replays_batch_with_one_copy(spark, scratch_dir):
     assert read_table_fresh(spark, targets.quarantine_table).count() == 2
     docs = search.read_index(spark, f"{root}/index")
     assert docs.count() == 30 and docs.select("doc_id").distinct().count() == 30
+
+
+def _drain(spark, stream, name):
+    query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return spark.table(name)
+
+
+def test_read_lines_stream_equals_batch(spark, scratch_dir):
+    from tripflow.sources.objects import read_lines
+
+    folder = fresh(scratch_dir, "objects")
+    os.makedirs(os.path.join(folder, "part=0"))
+    with open(os.path.join(folder, "part=0", "a.csv"), "w", newline="") as f:
+        f.write("first\n﻿VendorID,x\n\nline,with,cr\r\nlone\rcr\nlast\n")
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write("other\n")
+    batch = sorted(r.value for r in read_lines(spark, folder).collect())
+    assert batch == sorted(["first", "﻿VendorID,x", "", "line,with,cr", "lone", "cr", "last", "other"])
+    name = f"lines_{uuid.uuid4().hex[:8]}"
+    streamed = sorted(r.value for r in _drain(spark, read_lines(spark, folder, streaming=True), name).collect())
+    assert streamed == batch
+
+
+def test_read_topic_stream_equals_batch(spark, scratch_dir):
+    from tripflow.sources.topic import read_topic
+
+    folder = fresh(scratch_dir, "dump")
+    dump(spark, folder, first_rows())
+    dump(spark, folder, first_rows()[:5])
+    batch = sorted(tuple(r) for r in read_topic(spark, folder, dedupe=True).collect())
+    name = f"topic_{uuid.uuid4().hex[:8]}"
+    streamed = sorted(tuple(r) for r in _drain(spark, read_topic(spark, folder, streaming=True, dedupe=True), name).collect())
+    assert streamed == batch and len(batch) == 33
+    assert all(r[4] is None for r in batch)

@@ -20,8 +20,10 @@ def read_lines(spark: SparkSession, uri: str, streaming: bool = False, max_files
     """Every line of the text objects under ``uri`` as ``value``, headers included.
 
     Lines end at ``\\n``, ``\\r\\n`` or a lone ``\\r``; the terminator is
-    removed and everything else is kept, byte-order marks and empty lines
-    included. As a stream, new objects under ``uri`` become new lines.
+    removed and everything else is kept, byte-order marks inside the object
+    and empty lines included. A byte-order mark as the very first bytes of an
+    object is consumed by the line reader. As a stream, new objects under
+    ``uri`` become new lines.
     """
     schema = T.StructType([T.StructField("value", T.StringType())])
     if streaming:
