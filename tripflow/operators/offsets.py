@@ -99,3 +99,32 @@ def commits_after(records: DataFrame, group_id: str, topic: str) -> DataFrame:
         "committed_offset",
         F.current_timestamp().alias("committed_at"),
     )
+
+
+def consumer_stalls(records: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """Per partition of ``topic``: the group's progress and whether it stalled.
+
+    A partition is stalled when records remain unread and the group's latest
+    commit is older than the newest record's publish time (or the group never
+    committed there). Both sides are one row per partition before the join.
+    """
+    ends = records.groupBy("topic_partition").agg(
+        (F.max("msg_offset") + 1).alias("end_offset"), F.max("published_at").alias("last_published_at")
+    )
+    latest = latest_commits(
+        commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
+    ).select("topic_partition", "committed_offset", F.col("committed_at").alias("last_committed_at"))
+    joined = ends.join(latest, "topic_partition", "left")
+    committed = F.coalesce(F.col("committed_offset"), F.lit(0).cast("long"))
+    lag = F.col("end_offset") - committed
+    behind = F.col("last_committed_at").isNull() | (F.col("last_committed_at") < F.col("last_published_at"))
+    return joined.select(
+        F.lit(group_id).alias("group_id"),
+        "topic_partition",
+        "end_offset",
+        committed.alias("committed_offset"),
+        lag.alias("lag"),
+        "last_published_at",
+        "last_committed_at",
+        ((lag > 0) & behind).alias("stalled"),
+    )

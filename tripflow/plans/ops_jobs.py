@@ -134,3 +134,37 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("out_lines", zero).alias("out_lines"),
         F.coalesce("index_docs", zero).alias("index_docs"),
     )
+
+
+CONSUMER_STALLS_SQL = """
+WITH latest AS (
+    SELECT group_id, topic, topic_partition,
+           arg_max(committed_offset, (committed_at, commit_id)) AS committed_offset,
+           max(committed_at) AS last_committed_at
+    FROM committed_offsets GROUP BY 1, 2, 3
+), ends AS (
+    SELECT 'trip-etl' AS group_id, 'trips-raw' AS topic, topic_partition, max(msg_offset) + 1 AS end_offset,
+           max(published_at) AS last_published_at
+    FROM trip_messages GROUP BY topic_partition
+    UNION ALL
+    SELECT 'trip-archiver', 'trips-clean', topic_partition, max(msg_offset) + 1, max(published_at)
+    FROM out_messages GROUP BY topic_partition
+), joined AS (
+    SELECT e.group_id, e.topic_partition, e.end_offset, coalesce(l.committed_offset, 0) AS committed_offset,
+           e.last_published_at, l.last_committed_at
+    FROM ends e LEFT JOIN latest l
+      ON l.group_id = e.group_id AND l.topic = e.topic AND l.topic_partition = e.topic_partition
+)
+SELECT group_id, topic_partition, end_offset, committed_offset, end_offset - committed_offset AS lag,
+       last_published_at, last_committed_at,
+       end_offset - committed_offset > 0 AND coalesce(last_committed_at < last_published_at, true) AS stalled
+FROM joined
+"""
+
+
+def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer group and partition: progress, lag, and whether the group stalled."""
+    commits = read_table(spark, data_dir, "committed_offsets")
+    etl = offsets.consumer_stalls(raw_records(spark, data_dir), commits, ETL_GROUP, RAW_TOPIC)
+    archiver = offsets.consumer_stalls(out_records(spark, data_dir), commits, ARCHIVER_GROUP, OUT_TOPIC)
+    return etl.unionByName(archiver)
