@@ -12,9 +12,8 @@ One call handles one batch (a micro-batch of the stream, or a whole backfill):
 3. bad records go to the quarantine table with their reason, under the same
    batch partition.
 
-Sinks are skipped for an empty batch. Nothing of the batch is cached, so a
-backfill over the whole topic runs the same way as a three-second micro-batch;
-the streaming job persists its small micro-batches itself.
+Sinks are skipped for an empty batch. A micro-batch is classified once and
+cached for all sinks; a backfill over the whole topic caches nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.trip import daily_index_name, format_trip_line, trip_json
-from tripflow.operators.records import HEADER_MARKER, TRIP_COLUMNS, classify_records, good_trips
+from tripflow.operators.records import BAD_REASONS, HEADER_MARKER, TRIP_COLUMNS, classify_records, good_trips
 from tripflow.operators.records import quarantine_bad_lines
 from tripflow.sinks.search import bulk_index, source_doc_id
 from tripflow.sinks.table import create_partitioned_table, replace_batch
@@ -86,28 +85,54 @@ def deliver_batch(
     targets: TripTargets,
     clock: Column,
     marker: str = HEADER_MARKER,
+    cache: bool = False,
 ) -> None:
     """Deliver one batch of distinct raw records (``msg_id, value`` and the clock's inputs).
 
     ``clock`` is the batch's processing time; every row carries the same value,
     so ``ingested_at`` and the daily index name agree across sinks and a
     replayed micro-batch repeats its first run's values.
+
+    With ``cache`` (micro-batches, which are small by construction) the batch
+    is classified once and kept in memory for every sink; without it (a
+    backfill of any size) nothing is cached and good and bad rows are each
+    derived from the records in their own pass.
     """
     spark = records.sparkSession
-    if records.isEmpty():
-        return
-    trips = good_trips(classify_records(records, marker), clock).withColumn("pickup_date", F.to_date("pickup_at"))
-    replace_batch(trips, targets.table, "batch_id", batch_id, ["pickup_date"])
-    written = batch_trips(spark, targets.table, batch_id)
-    if not written.isEmpty():
-        write_topic(written, targets.out_topic, format_trip_line(), None, targets.kafka_options)
-        processed_at = F.timestamp_seconds(F.col("ingested_at"))
-        docs = written.select(
-            daily_index_name(targets.index_prefix, processed_at).alias("index_name"),
-            source_doc_id(targets.source_topic).alias("doc_id"),
-            trip_json().alias("doc"),
+    classified = classify_records(records, marker)
+    if cache:
+        classified = classified.persist()
+    try:
+        if cache:
+            counts = {r.outcome: r["count"] for r in classified.groupBy("outcome").count().collect()}
+            if not counts:
+                return
+            has_trips = counts.get("good", 0) > 0
+        else:
+            if records.isEmpty():
+                return
+            has_trips = None
+        trips = good_trips(classified, clock).withColumn("pickup_date", F.to_date("pickup_at"))
+        replace_batch(trips, targets.table, "batch_id", batch_id, ["pickup_date"])
+        written = batch_trips(spark, targets.table, batch_id)
+        if has_trips if has_trips is not None else not written.isEmpty():
+            write_topic(written, targets.out_topic, format_trip_line(), None, targets.kafka_options)
+            processed_at = F.timestamp_seconds(F.col("ingested_at"))
+            docs = written.select(
+                daily_index_name(targets.index_prefix, processed_at).alias("index_name"),
+                source_doc_id(targets.source_topic).alias("doc_id"),
+                trip_json().alias("doc"),
+            )
+            bulk_index(docs, targets.index, doc_id="doc_id")
+        # Written without an emptiness probe: an insert of no rows leaves the
+        # batch's quarantine partition empty, which is what a replay would do.
+        bad = classified.where(F.col("outcome").isin(*BAD_REASONS)) if cache else None
+        bad_rows = (
+            bad.select("msg_id", "value", F.col("outcome").alias("reason"))
+            if cache
+            else quarantine_bad_lines(records, marker)
         )
-        bulk_index(docs, targets.index, doc_id="doc_id")
-    # Written without an emptiness probe: an insert of no rows leaves the
-    # batch's quarantine partition empty, which is what a replay would do.
-    replace_batch(quarantine_bad_lines(records, marker), targets.quarantine_table, "batch_id", batch_id, [])
+        replace_batch(bad_rows, targets.quarantine_table, "batch_id", batch_id, [])
+    finally:
+        if cache:
+            classified.unpersist()

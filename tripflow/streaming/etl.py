@@ -80,11 +80,7 @@ def start_trip_stream(
     """Start the trip stream from ``source`` into ``targets``."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            deliver_batch(batch, batch_id, targets, F.col("_clock"))
-        finally:
-            batch.unpersist()
+        deliver_batch(batch, batch_id, targets, F.col("_clock"), cache=True)
 
     stream = raw_stream(
         spark, source, kafka_options, starting_offsets, max_files_per_trigger, dedupe, dedupe_horizon
