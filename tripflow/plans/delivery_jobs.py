@@ -144,7 +144,7 @@ def trip_batch_etl(spark: SparkSession, data_dir: str, now: dt.datetime | None =
     targets = trip_targets(spark, "backfill")
     lines = rec.distinct_records(raw_records(spark, data_dir).select("msg_id", "value"))
     clock = now_literal(now or dt.datetime.now(dt.timezone.utc))
-    deliver_batch(lines, 0, targets, clock)
+    deliver_batch(lines, 0, targets, clock, staging=work_dir(spark, "classified"))
     return spark.table(targets.table).select(*TABLE_TRIP_COLUMNS)
 
 
@@ -166,7 +166,7 @@ def restart_trip_stream(spark: SparkSession, data_dir: str, now: dt.datetime | N
     resumed = rec.distinct_records(offsets.records_after_commit(records, positions))
     targets = trip_targets(spark, "resume")
     clock = now_literal(now or dt.datetime.now(dt.timezone.utc))
-    deliver_batch(resumed.select("msg_id", "value"), 0, targets, clock)
+    deliver_batch(resumed.select("msg_id", "value"), 0, targets, clock, staging=work_dir(spark, "classified"))
     commit_log = work_dir(spark, "commits")
     offsets.commits_after(resumed, ETL_GROUP, RAW_TOPIC).write.mode("append").parquet(commit_log)
     return spark.table(targets.table).select(*TABLE_TRIP_COLUMNS)

@@ -12,8 +12,9 @@ One call handles one batch (a micro-batch of the stream, or a whole backfill):
 3. bad records go to the quarantine table with their reason, under the same
    batch partition.
 
-Sinks are skipped for an empty batch. A micro-batch is classified once and
-cached for all sinks; a backfill over the whole topic caches nothing.
+Sinks are skipped for an empty batch. A batch is classified once for all
+sinks: a micro-batch keeps the result in memory, a backfill writes it to a
+staging table in the shared work location.
 """
 
 from __future__ import annotations
@@ -86,6 +87,7 @@ def deliver_batch(
     clock: Column,
     marker: str = HEADER_MARKER,
     cache: bool = False,
+    staging: str | None = None,
 ) -> None:
     """Deliver one batch of distinct raw records (``msg_id, value`` and the clock's inputs).
 
@@ -93,17 +95,27 @@ def deliver_batch(
     so ``ingested_at`` and the daily index name agree across sinks and a
     replayed micro-batch repeats its first run's values.
 
-    With ``cache`` (micro-batches, which are small by construction) the batch
-    is classified once and kept in memory for every sink; without it (a
-    backfill of any size) nothing is cached and good and bad rows are each
-    derived from the records in their own pass.
+    The batch is classified once and every sink reads that result:
+
+    - ``cache``: kept in memory (micro-batches, small by construction);
+    - ``staging``: written as Parquet to this folder of the shared work
+      location and read back (backfills of any size). Raw text is kept only
+      for bad lines, and the written table cuts the lineage, so a lost
+      executor costs a re-read rather than a re-run of the whole batch.
+
+    With neither, good and bad rows are each derived from the records.
     """
     spark = records.sparkSession
     classified = classify_records(records, marker)
-    if cache:
+    if staging is not None:
+        keep_text = F.when(F.col("outcome") != "good", F.col("value")).alias("value")
+        columns = [keep_text if c == "value" else F.col(c) for c in classified.columns]
+        classified.select(*columns).write.parquet(staging)
+        classified = spark.read.parquet(staging)
+    elif cache:
         classified = classified.persist()
     try:
-        if cache:
+        if staging is not None or cache:
             counts = {r.outcome: r["count"] for r in classified.groupBy("outcome").count().collect()}
             if not counts:
                 return
@@ -126,12 +138,12 @@ def deliver_batch(
             bulk_index(docs, targets.index, doc_id="doc_id")
         # Written without an emptiness probe: an insert of no rows leaves the
         # batch's quarantine partition empty, which is what a replay would do.
-        bad = classified.where(F.col("outcome").isin(*BAD_REASONS)) if cache else None
-        bad_rows = (
-            bad.select("msg_id", "value", F.col("outcome").alias("reason"))
-            if cache
-            else quarantine_bad_lines(records, marker)
-        )
+        if staging is not None or cache:
+            bad_rows = classified.where(F.col("outcome").isin(*BAD_REASONS)).select(
+                "msg_id", "value", F.col("outcome").alias("reason")
+            )
+        else:
+            bad_rows = quarantine_bad_lines(records, marker)
         replace_batch(bad_rows, targets.quarantine_table, "batch_id", batch_id, [])
     finally:
         if cache:
