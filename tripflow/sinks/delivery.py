@@ -62,7 +62,10 @@ class TripTargets:
 
 def create_trip_tables(spark: SparkSession, targets: TripTargets, location: str | None = None) -> None:
     """Create the warehouse and quarantine tables if they do not exist."""
-    where = (lambda name: f"{location.rstrip('/')}/{name}") if location else (lambda name: None)
+
+    def where(name: str) -> str | None:
+        return f"{location.rstrip('/')}/{name}" if location else None
+
     create_partitioned_table(spark, targets.table, TRIP_TABLE_SCHEMA, ["batch_id", "pickup_date"], where("trips"))
     create_partitioned_table(
         spark, targets.quarantine_table, QUARANTINE_TABLE_SCHEMA, ["batch_id"], where("quarantine")
@@ -114,20 +117,19 @@ def deliver_batch(
         classified = spark.read.parquet(staging)
     elif cache:
         classified = classified.persist()
+    materialized = staging is not None or cache
     try:
-        if staging is not None or cache:
+        if materialized:
             counts = {r.outcome: r["count"] for r in classified.groupBy("outcome").count().collect()}
             if not counts:
                 return
-            has_trips = counts.get("good", 0) > 0
-        else:
-            if records.isEmpty():
-                return
-            has_trips = None
+        elif records.isEmpty():
+            return
         trips = good_trips(classified, clock).withColumn("pickup_date", F.to_date("pickup_at"))
         replace_batch(trips, targets.table, "batch_id", batch_id, ["pickup_date"])
         written = batch_trips(spark, targets.table, batch_id)
-        if has_trips if has_trips is not None else not written.isEmpty():
+        has_trips = counts.get("good", 0) > 0 if materialized else not written.isEmpty()
+        if has_trips:
             write_topic(written, targets.out_topic, format_trip_line(), None, targets.kafka_options)
             processed_at = F.timestamp_seconds(F.col("ingested_at"))
             docs = written.select(
@@ -138,7 +140,7 @@ def deliver_batch(
             bulk_index(docs, targets.index, doc_id="doc_id")
         # Written without an emptiness probe: an insert of no rows leaves the
         # batch's quarantine partition empty, which is what a replay would do.
-        if staging is not None or cache:
+        if materialized:
             bad_rows = classified.where(F.col("outcome").isin(*BAD_REASONS)).select(
                 "msg_id", "value", F.col("outcome").alias("reason")
             )
