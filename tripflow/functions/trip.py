@@ -91,29 +91,25 @@ def daily_index_name(prefix: str, now: Column) -> Column:
     return F.concat(F.lit(prefix), F.date_format(now, "yyyyMMdd"))
 
 
-def format_trip_line(trips_cols: dict[str, Column] | None = None) -> Column:
-    """The eight-field output line of a typed trip.
+def format_trip_line() -> Column:
+    """The eight-field output line of a typed trip (columns named as in a trip row).
 
     Fields are joined by commas without quoting; times read like
     ``Wed Jan 01 00:28:15 UTC 2020``; floats use the shortest text that reads
     back as the same float32 (``5.0``, ``28.800001``, ``1.5E-4``), which is
-    what Spark's float-to-string cast produces.
+    what Spark's float-to-string cast produces. Good trips have no null
+    field, so no field is skipped.
     """
-    c = trips_cols or {}
-
-    def get(name: str) -> Column:
-        return c.get(name, F.col(name))
-
     return F.concat_ws(
         ",",
-        get("vendor_id"),
-        format_feed_time(get("pickup_at")),
-        format_feed_time(get("dropoff_at")),
-        get("trip_minutes").cast("string"),
-        get("distance").cast("string"),
-        get("avg_speed").cast("string"),
-        get("pickup_zone"),
-        get("dropoff_zone"),
+        F.col("vendor_id"),
+        format_feed_time("pickup_at"),
+        format_feed_time("dropoff_at"),
+        F.col("trip_minutes").cast("string"),
+        F.col("distance").cast("string"),
+        F.col("avg_speed").cast("string"),
+        F.col("pickup_zone"),
+        F.col("dropoff_zone"),
     )
 
 
