@@ -1,6 +1,6 @@
 """Command line: run a batch job over a data folder and write its result.
 
-    spark-submit --py-files tripflow.zip -m tripflow hourly_volume_by_zone \\
+    spark-submit --py-files tripflow.zip tripflow/__main__.py hourly_volume_by_zone \\
         s3a://bucket/feed s3a://bucket/reports/hourly_by_zone
 
 The result is written as Parquet (``--format`` for another file format).
