@@ -95,12 +95,17 @@ FROM doc_writes WHERE doc IS NOT NULL GROUP BY 1, 2
 
 
 def upsert_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the latest write of each document id; return the winning writes."""
-    winners = iw.latest_docs(read_table(spark, data_dir, "doc_writes"))
-    root = work_dir(spark, "index-upserts")
-    search.bulk_index(winners, search.FolderIndex(root), doc_id="doc_id")
-    indexed = search.read_index(spark, root).select("index_name", "doc_id")
-    return winners.join(indexed, ["index_name", "doc_id"], "left_semi")
+    """Index the latest write of each document id under that id; return the winning writes.
+
+    The winners are computed once and written to the work location; the index
+    is fed from that table and the same table is returned. A failed item
+    fails the job, so every returned winner is indexed.
+    """
+    staging = work_dir(spark, "winners")
+    iw.latest_docs(read_table(spark, data_dir, "doc_writes")).write.parquet(staging)
+    winners = spark.read.parquet(staging)
+    search.bulk_index(winners, search.FolderIndex(work_dir(spark, "index-upserts")), doc_id="doc_id")
+    return winners
 
 
 EXPORT_CSV_SQL = """
