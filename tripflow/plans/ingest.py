@@ -45,10 +45,13 @@ def ingest_bucket_to_topic(
     """Publish every line of every readable object under ``prefix`` to ``topic``."""
     listing = bucket_listing(spark, bucket_uri)
     readable = readable_objects(listing, prefix).join(listing.select("object_key", "path"), "object_key")
+    # The reader reports file paths URI-encoded (a space as %20); decode them
+    # to the listing's form, keeping a literal '+' as it is.
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     lines = (
         spark.read.option("recursiveFileLookup", True)
         .text(f"{bucket_uri.rstrip('/')}/{prefix}")
-        .select("value", F.col("_metadata.file_path").alias("path"))
+        .select("value", F.try_url_decode(encoded).alias("path"))
     )
     chosen = lines.join(readable.select("path"), "path", "left_semi")
     write_topic(chosen, topic, "value", None, kafka_options)
