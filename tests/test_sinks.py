@@ -192,3 +192,27 @@ def test_retried_requests_overwrite_their_own_files(spark, scratch_dir):
     index.send("i", [None, None], ["a", "b"], request_key="run-3-0-0")
     index.send("i", [None, None], ["a", "b"], request_key="run-3-0-0")
     assert search.read_index(spark, root).count() == 2
+
+
+def test_bucket_ingest_keeps_odd_keys_and_skips_junk(spark, scratch_dir):
+    from tripflow.plans.ingest import ingest_bucket_to_topic
+
+    bucket = fresh(scratch_dir, "bucket")
+    files = {
+        "raw/yellow/2020/01/trip data é+1.csv": "VendorID,a\nline one\n",
+        "raw/yellow/2020/01/plain.csv": "line two\n\n",
+        "raw/yellow/2020/01/.upload.csv.tmp": "hidden\n",
+        "raw/yellow/2020/01/load/_SUCCESS": "marker\n",
+        "raw/yellow/2020/01/empty.csv": "",
+        "exports/other.csv": "elsewhere\n",
+    }
+    for key, body in files.items():
+        path = os.path.join(bucket, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+    os.makedirs(os.path.join(bucket, "raw/yellow/2020/02/folder"), exist_ok=True)
+    out = fresh(scratch_dir, "topic")
+    ingest_bucket_to_topic(spark, bucket, out)
+    values = sorted(r.value for r in topic.read_messages(spark, out).collect())
+    assert values == sorted(["VendorID,a", "line one", "line two", ""])
