@@ -17,7 +17,7 @@ from tripflow.operators import feed
 from tripflow.operators import records as rec
 from tripflow.operators import trend
 from tripflow.operators import volume as vol
-from tripflow.plans.tables import raw_records
+from tripflow.plans.tables import raw_records, spread
 from tripflow.plans.trip_sql import CLASSIFIED_RECORDS_CTE
 
 # Hour of day the trend jobs forecast.
@@ -26,7 +26,7 @@ FORECAST_HOUR = 13
 
 def _good(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Good trips reduced to ``msg_id`` and ``columns``, one row per record."""
-    records = raw_records(spark, data_dir).select("msg_id", "value", "published_at")
+    records = spread(raw_records(spark, data_dir).select("msg_id", "value", "published_at"))
     trips = rec.to_trips(records, keep=("published_at",))
     return rec.distinct_records(trips.select("msg_id", *columns))
 
@@ -103,7 +103,7 @@ GROUP BY 1
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per outcome (good, header, each quarantine reason), all six always present."""
-    records = raw_records(spark, data_dir).select("msg_id", "value")
+    records = spread(raw_records(spark, data_dir).select("msg_id", "value"))
     outcomes = rec.distinct_records(rec.classify_records(records).select("msg_id", "outcome"))
     return feed.outcome_counts(outcomes)
 
