@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.records import OUTCOMES
 
-# Relative rank error of the approximate quantiles: 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Relative rank error of the approximate quantiles: 1 / accuracy, here 0.1%,
+# ten times inside the 1% the reports promise. A sketch grows with its
+# accuracy, and every group of every task keeps one.
+QUANTILE_ACCURACY = 1_000
 
 
 def trip_quality_profile(trips: DataFrame, keys: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
