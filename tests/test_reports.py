@@ -111,3 +111,14 @@ def test_zone_speed_profile(spark, folder):
         for q, v in ((0.5, row.p50_speed), (0.9, row.p90_speed)):
             ranks = np.nonzero(values == np.float32(v))[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - q * len(values))) <= max(1, 0.01 * len(values)) + 1
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_outcomes_add_up_to_distinct_records(spark, name):
+    folder = os.path.join(data_root(), name)
+    counts = {r.outcome: r.records for r in trip_reports.quarantine_reason_counts(spark, folder).collect()}
+    assert len(counts) == 6
+    distinct = spark.read.parquet(os.path.join(folder, "trip_messages.parquet")).select("msg_id").distinct().count()
+    assert sum(counts.values()) == distinct
+    assert counts["good"] == trip_jobs.to_trips(spark, folder).count()
+    assert sum(v for k, v in counts.items() if k not in ("good", "header")) == trip_jobs.quarantine_bad_lines(spark, folder).count()
