@@ -89,6 +89,28 @@ def parse_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return iw.parse_index_docs(read_table(spark, data_dir, "doc_writes"))
 
 
+PARSE_OUT_LINES_SQL = r"""
+WITH rec AS (SELECT DISTINCT msg_id, value FROM out_messages WHERE value IS NOT NULL),
+s AS (SELECT msg_id, string_split(value, ',') AS a FROM rec),
+p AS (
+    SELECT msg_id, len(a) AS n, a[1] AS vendor_id,
+           CASE WHEN substr(a[2], 4, 1) = ' ' THEN try_strptime(substr(a[2], 5), '%b %d %H:%M:%S UTC %Y') END AS pickup_at,
+           CASE WHEN substr(a[3], 4, 1) = ' ' THEN try_strptime(substr(a[3], 5), '%b %d %H:%M:%S UTC %Y') END AS dropoff_at,
+           CASE WHEN regexp_full_match(a[4], '[+-]?[0-9]+') THEN TRY_CAST(a[4] AS INTEGER) END AS trip_minutes,
+           CASE WHEN regexp_full_match(a[5], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR a[5] = 'NaN'
+                THEN TRY_CAST(a[5] AS FLOAT) END AS distance,
+           CASE WHEN regexp_full_match(a[6], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR a[6] = 'NaN'
+                THEN TRY_CAST(a[6] AS FLOAT) END AS avg_speed,
+           a[7] AS pickup_zone, a[8] AS dropoff_zone
+    FROM s
+)
+SELECT msg_id, vendor_id, pickup_at, dropoff_at, trip_minutes, distance, avg_speed, pickup_zone, dropoff_zone
+FROM p
+WHERE n = 8 AND pickup_at IS NOT NULL AND dropoff_at IS NOT NULL AND trip_minutes IS NOT NULL
+  AND distance IS NOT NULL AND avg_speed IS NOT NULL
+"""
+
+
 def parse_out_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output-topic lines back into typed trips."""
     lines = out_records(spark, data_dir).select("msg_id", "value").distinct()
