@@ -84,6 +84,22 @@ def approx_distinct_docs_per_index(spark: SparkSession, data_dir: str) -> DataFr
     return iw.approx_distinct_docs(read_table(spark, data_dir, "doc_writes"))
 
 
+PARSE_INDEX_DOCS_SQL = """
+WITH d AS (SELECT write_id, doc FROM doc_writes WHERE doc IS NOT NULL)
+SELECT write_id,
+       json_extract_string(doc, '$.vendorID') AS vendor_id,
+       try_strptime(json_extract_string(doc, '$.puDT'), '%Y-%m-%dT%H:%M:%SZ') AS pickup_at,
+       try_strptime(json_extract_string(doc, '$.doDT'), '%Y-%m-%dT%H:%M:%SZ') AS dropoff_at,
+       TRY_CAST(json_extract(doc, '$.diffDT') AS INTEGER) AS trip_minutes,
+       TRY_CAST(TRY_CAST(json_extract(doc, '$.distance') AS DOUBLE) AS FLOAT) AS distance,
+       TRY_CAST(TRY_CAST(json_extract(doc, '$.avgSpeed') AS DOUBLE) AS FLOAT) AS avg_speed,
+       json_extract_string(doc, '$.puLID') AS pickup_zone,
+       json_extract_string(doc, '$.doLID') AS dropoff_zone,
+       TRY_CAST(json_extract(doc, '$.ts') AS BIGINT) AS ts
+FROM d
+"""
+
+
 def parse_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search documents of the write log back into typed trip columns."""
     return iw.parse_index_docs(read_table(spark, data_dir, "doc_writes"))
