@@ -145,6 +145,29 @@ def list_objects(spark: SparkSession, data_dir: str, prefix: str = TRIP_PREFIX)
     return readable_objects(read_table(spark, data_dir, "bucket_objects"), prefix)
 
 
+def _delivery_reconciliation_sql() -> str:
+    from tripflow.plans.delivery_jobs import UPSERT_DOCS_SQL
+    from tripflow.plans.trip_sql import CLASSIFIED_RECORDS_CTE
+
+    good = CLASSIFIED_RECORDS_CTE + " SELECT pickup_at FROM good"
+    return f"""
+WITH t AS (
+    SELECT CAST(pickup_at AS DATE) AS pickup_date, count(*) AS trips FROM ({good}) g
+    WHERE pickup_at IS NOT NULL GROUP BY 1
+), o AS (
+    SELECT CAST(pickup_at AS DATE) AS pickup_date, count(*) AS out_lines FROM ({PARSE_OUT_LINES_SQL}) l GROUP BY 1
+), x AS (
+    SELECT pickup_date, count(*) AS index_docs FROM (
+        SELECT CAST(try_strptime(json_extract_string(doc, '$.puDT'), '%Y-%m-%dT%H:%M:%SZ') AS DATE) AS pickup_date
+        FROM ({UPSERT_DOCS_SQL}) w
+    ) WHERE pickup_date IS NOT NULL GROUP BY 1
+)
+SELECT pickup_date, coalesce(trips, 0) AS trips, coalesce(out_lines, 0) AS out_lines,
+       coalesce(index_docs, 0) AS index_docs
+FROM t FULL JOIN o USING (pickup_date) FULL JOIN x USING (pickup_date)
+"""
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date: good trips in the raw topic against what reached each sink.
 
@@ -206,3 +229,6 @@ def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     etl = offsets.consumer_stalls(raw_records(spark, data_dir), commits, ETL_GROUP, RAW_TOPIC)
     archiver = offsets.consumer_stalls(out_records(spark, data_dir), commits, ARCHIVER_GROUP, OUT_TOPIC)
     return etl.unionByName(archiver)
+
+
+DELIVERY_RECONCILIATION_SQL = _delivery_reconciliation_sql()
