@@ -9,6 +9,7 @@ by their rank among the pieces of the same length.
 
 from __future__ import annotations
 
+import base64
 import bisect
 import os
 import re
@@ -25,9 +26,12 @@ from tripflow.llm.text import stored
 from tripflow.plans.tables import read_table
 
 #: Chunks of text whose token ids a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 # A space before anything but white space always begins a token of a byte-level vocabulary.
 _CHUNK = re.compile(r" (?=\S)")
+_SPACES = re.compile(r" \s| $")
+# How that kind of vocabulary splits text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[str, Encoder] = {}
 
 
@@ -35,34 +39,51 @@ class Encoder:
     """Token ids of texts as little-endian 32-bit integers.
 
     Words recur, so the ids of each chunk between spaces are remembered; the
-    tokenizer sees only chunks that are new.
+    tokenizer sees only chunks that are new, all those of a batch as one text.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokenizer = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.known: dict[str, bytes] = {}
 
+    def learn(self, chunks: list[str]) -> None:
+        """Remember the ids of chunks, each with the space before it."""
+        ids = np.array(self.tokenizer.encode_ordinary(" " + " ".join(chunks)), "<u4")
+        ends = np.cumsum([len(x.encode()) + 1 for x in chunks])
+        cuts = [0, *(4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1)).tolist()]
+        raw = ids.tobytes()
+        self.known.update(zip(chunks, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunked = []
-        for text in texts:
-            first, *rest = _CHUNK.split(text)
-            chunked.append([first, *[" " + x for x in rest]])
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({x for chunks in chunked for x in chunks if x not in self.known})
-        for x, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[x] = np.array(e.ids, "<u4").tobytes()
         known = self.known
-        return [b"".join([known[x] for x in chunks]) for chunks in chunked]
+        if len(known) > REMEMBERED:
+            known.clear()
+        docs, new = [], set()
+        for text in texts:
+            chunks = _CHUNK.split(text) if _SPACES.search(text) else text.split(" ")
+            ids = list(map(known.get, chunks))
+            # What stands before the first space has none before it, so it is encoded by itself.
+            ids[0] = np.array(self.tokenizer.encode_ordinary(chunks[0]), "<u4").tobytes()
+            missing = [i for i, x in enumerate(ids) if x is None]
+            new.update([chunks[i] for i in missing])
+            docs.append((chunks, ids, missing))
+        if new:
+            self.learn(list(new))
+        for chunks, ids, missing in docs:
+            for i in missing:
+                ids[i] = known[chunks[i]]
+        return [b"".join(ids) for _, ids, _ in docs]
 
 
 def encoder(path: str) -> Encoder:
     """One encoder per tokenizer file and Python worker."""
     if path not in _encoders:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders[path] = Encoder(path)
     return _encoders[path]
 
@@ -146,7 +167,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) ->
     """Tokenized pieces of all documents and their places in sequences of ``size`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is the path of a
-    byte-level vocabulary that every worker can read. Every document ends in
+    byte-level vocabulary, as ranks, that every worker can read. Every document ends in
     ``end_id``; a null or empty text is that token alone. Only longer documents
     are cut, the rest of the division coming first. Each row is packed, also
     one that repeats another.
@@ -166,4 +187,4 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) ->
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
+    return pack(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
