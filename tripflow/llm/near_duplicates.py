@@ -8,9 +8,9 @@ full shingle sets.
 
 Documents with equal sets are one class, so exact copies cost nothing. Within a
 bucket every class is compared with the class that has most copies. Only
-classes that this leaves outside that class's component are compared with the
-others in their buckets, so that no link is lost and large groups of copies
-never become all their pairs.
+classes that this leaves outside that class's component are then compared with all
+others around it, in blocks, so that no link is lost and large groups of copies
+never become rows of pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ PERMUTATIONS = 32
 #: Two permutations, so four values, make a band: 16 bands miss a pair of similarity 0.85 once in 100,000.
 BAND_PERMUTATIONS = 2
 
+#: Classes outside their centre's component that are held in memory at once.
+BLOCK = 256
+
 # Odd multipliers and offsets of the permutations, and random values for bytes and word places.
 _RANDOM = np.random.default_rng(20240229)
 _MULTIPLY = _RANDOM.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,7 +61,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     if not found:
         return np.empty(0, np.uint64)
     size = min(size, len(found))
-    hashed = pd.util.hash_array(np.array(found, dtype=object), categorize=True)
+    hashed = pd.util.hash_array(np.array(found, dtype=object), categorize=False)
     n = len(found) - size + 1
     total = np.zeros(n, np.uint64)
     for i in range(size):
@@ -115,6 +118,38 @@ def _confirm(percent: int):
     return run
 
 
+def _between(percent: int):
+    """Links between the first rows of a block (turn 0) and all others of it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, index = None, [], None
+        for batch in batches:
+            a, b = [], []
+            for centre, block, turn, node, part, raw in zip(*(batch.column(c).to_pylist() for c in ("centre", "block", "turn", "node", "part", "shingles"))):
+                if key != (centre, block):
+                    key, held, index = (centre, block), [], None
+                found = np.frombuffer(raw, np.uint64)
+                if not turn:
+                    held.append((node, part, found))
+                    continue
+                if index is None:
+                    # All shingles held, sorted, and whose they are.
+                    values = np.concatenate([x[2] for x in held])
+                    order = np.argsort(values, kind="stable")
+                    index = values[order], np.repeat(np.arange(len(held)), [len(x[2]) for x in held])[order]
+                    sizes, parts, nodes = np.array([len(x[2]) for x in held]), np.array([x[1] for x in held]), np.array([x[0] for x in held])
+                first, last = np.searchsorted(index[0], found), np.searchsorted(index[0], found, side="right")
+                n = last - first
+                places = np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
+                both = np.bincount(index[1][places], minlength=len(held))
+                linked = (100 * both >= percent * (sizes + len(found) - both)) & (parts != part)
+                a += nodes[linked].tolist()
+                b += [node] * int(linked.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
     """Each document's component of near duplicates.
 
@@ -157,10 +192,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     known = members.join(found.withColumnRenamed("id", "node"), "node", "left").withColumn("part", part("node")).drop("component")
     known = known.join(found.withColumnRenamed("id", "centre"), "centre", "left").withColumn("centre_part", part("centre")).drop("component")
     known = stored(known.select("bucket", "node", "n", "part", "centre", (F.col("part") != F.col("centre_part")).alias("outside")), "bucket-parts")
-    left = known.filter("outside").select("bucket", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("part").alias("a_part"))
-    # The centre has been compared with all; of two outside classes the smaller id is enough.
-    rest = left.join(known.filter("node != centre"), "bucket").filter("part != a_part and (not outside or a < node)")
-    links = links.unionByName(confirmed(rest.select("a", F.col("node").alias("b"), "a_n", "n"), F.col("a_n"), F.col("n")))
+    # Bucket mates have the same centre. Those outside are dealt to blocks, and each block meets all
+    # classes of its centre, one after the other.
+    near_centre = known.groupBy("centre", "node").agg(F.max("outside").alias("outside"), F.max("part").alias("part"))
+    outside = near_centre.filter("outside")
+    n_blocks = outside.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    mates = near_centre.filter("node != centre").join(n_blocks, "centre")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = mates.filter("outside").select("centre", own.alias("block"), F.lit(0).alias("turn"), "node", "part").unionByName(
+        mates.select("centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("turn"), "node", "part")
+    )
+    blocks = dealt.join(sets, "node").repartition("centre", "block").sortWithinPartitions("centre", "block", "turn")
+    links = links.unionByName(stored(blocks.mapInArrow(_between(percent), "a long, b long"), "near-duplicate-links"))
 
     groups = classes.select("set_id", "node").join(components(links).withColumnRenamed("id", "node"), "node", "left")
     named = signed.drop("bands").join(groups.select("set_id", F.coalesce("component", "node").alias("component_id")), "set_id", "left")

@@ -85,7 +85,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = sides.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a != b").select("half")
     candidates = sides.join(shared, "half", "left_semi").select("first.*").groupBy("doc", "text_hash").agg(F.collect_set("line").alias("lines"))
     variants = stored(
-        docs.select("doc", "text_hash", "text").dropDuplicates(["doc", "text_hash"]).join(candidates, ["doc", "text_hash"]).mapInArrow(_variants, "doc long, text_hash long, line int, kind string, key long"),
+        docs.select("doc", "text_hash", "text").join(candidates, ["doc", "text_hash"]).mapInArrow(_variants, "doc long, text_hash long, line int, kind string, key long"),
         "line-variants",
     )
     own = F.struct(*WHERE)

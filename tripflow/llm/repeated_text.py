@@ -53,8 +53,8 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 def _pieces(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts = [], []
-            for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text").to_pylist()):
+            parts = []
+            for text_no, text in zip(batch.column("text_no").to_pylist(), batch.column("text").to_pylist()):
                 raw = text.encode()
                 if len(raw) < size:
                     continue
@@ -66,11 +66,10 @@ def _pieces(size: int):
                 values, times = np.unique(hashes[hashes <= least.max()], return_counts=True)
                 again = np.isin(least[a], values[times > 1])
                 named = [xxhash.xxh3_64_intdigest(raw[i:j]) - 2**63 for i, j in zip(a.tolist(), b.tolist())]
-                parts.append((least[a].view(np.int64), np.array(named, np.int64), a, b, again))
-                ids += [text_id] * len(a)
-            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 5
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), *[pa.array(c, t) for c, t in zip(columns, types)]], names=["text_id", "anchor", "piece", "a", "b", "again"])
+                parts.append((np.full(len(a), text_no), least[a].view(np.int64), np.array(named, np.int64), a, b, again))
+            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 6
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["text_no", "anchor", "piece", "a", "b", "again"])
 
     return run
 
@@ -120,28 +119,28 @@ SPANS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 
 
 def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
-    """``text_id`` and the ``spans`` (bytes from ``a`` to ``b``) that repeated windows cover.
+    """``text_no`` and the ``spans`` (bytes from ``a`` to ``b``) that repeated windows cover.
 
-    ``texts`` has distinct ``text``s and their ``text_id``.
+    ``texts`` has distinct ``text``s and their ``text_no``.
     """
-    pieces = stored(texts.mapInArrow(_pieces(size), "text_id binary, anchor long, piece long, a int, b int, again boolean"), "text-pieces")
-    distinct = stored(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("text_id", "a", "b")).alias("one"), F.max("again").alias("again")), "distinct-pieces")
+    pieces = stored(texts.mapInArrow(_pieces(size), "text_no long, anchor long, piece long, a int, b int, again boolean"), "text-pieces")
+    distinct = stored(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("text_no", "a", "b")).alias("one"), F.max("again").alias("again")), "distinct-pieces")
     mixed_anchors = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).filter("kinds > 1 or again").select("anchor")
-    wanted = distinct.drop("again").join(mixed_anchors, "anchor").groupBy("one.text_id").agg(F.collect_list(F.struct("anchor", "piece", "one.a", "one.b")).alias("pieces"))
-    shards = texts.join(wanted, "text_id").mapInArrow(_cut, "anchor long, piece long, bytes binary").repartition("anchor").sortWithinPartitions("anchor")
+    wanted = distinct.drop("again").join(mixed_anchors, "anchor").groupBy("one.text_no").agg(F.collect_list(F.struct("anchor", "piece", "one.a", "one.b")).alias("pieces"))
+    shards = texts.join(wanted, "text_no").mapInArrow(_cut, "anchor long, piece long, bytes binary").repartition("anchor").sortWithinPartitions("anchor")
     in_part = shards.mapInArrow(_sorted_blocks(size), "anchor long, piece long, spans array<struct<a:int,b:int>>")
     # A piece found twice is repeated as a whole.
     whole = distinct.filter("n > 1").select("anchor", "piece", F.lit(None).cast("array<struct<a:int,b:int>>").alias("spans"))
     verdicts = stored(whole.unionByName(in_part.join(whole.select("anchor", "piece"), ["anchor", "piece"], "left_anti")), "repeated-pieces")
     covered = pieces.join(verdicts, ["anchor", "piece"]).select(
-        "text_id",
+        "text_no",
         F.explode(
             F.when(F.col("spans").isNull(), F.array(F.struct("a", "b"))).otherwise(
                 F.transform("spans", lambda s: F.struct((s["a"] + F.col("a")).alias("a"), (s["b"] + F.col("a")).alias("b")))
             )
         ).alias("span"),
     )
-    return covered.groupBy("text_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return covered.groupBy("text_no").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +171,11 @@ def without_repeated_text(docs: DataFrame, size: int = 200) -> DataFrame:
     empty. Rows that repeat are copies of each other like any two documents.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.unhex(F.md5("text")))
-    texts = stored(rows.groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("copies")), "distinct-texts")
+    distinct = rows.groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    # The numbers are stored with the texts, so they never change.
+    texts = stored(distinct.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
     whole = (F.col("copies") > 1) & (F.octet_length("text") >= size)
-    marked = texts.join(repeated_spans(texts.select("text_id", "text"), size), "text_id", "left").select("text_id", "text", whole.alias("whole"), "spans")
+    marked = texts.join(repeated_spans(texts.select("text_no", "text"), size), "text_no", "left").select("text_id", "text", whole.alias("whole"), "spans")
     left = marked.mapInArrow(_remaining, "text_id binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string, rest binary")
     return rows.select("doc_id", "text_id").join(left, "text_id").drop("text_id")
 

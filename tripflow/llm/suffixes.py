@@ -141,11 +141,13 @@ def repeated_windows(pieces: list[bytes], size: int) -> list[np.ndarray]:
     order = order[order < len(piece)]
     order = order[order + size <= ends[piece[order]]]
     # Equal windows are neighbours now; their common prefix is measured up to the window's size.
+    # Eight bytes are compared at a time, the last ones once more if need be.
+    step = 8 if size >= 8 else 1
+    raw = b"\0".join(pieces) + bytes(step)
+    some = np.ndarray(len(raw) - step + 1, f"<u{step}", raw, strides=(1,))
     left = np.arange(len(order) - 1)
-    for at in range(size):
-        if not len(left):
-            break
-        left = left[text[order[left] + at] == text[order[left + 1] + at]]
+    for at in [*range(0, size - step, step), size - step]:
+        left = left[some[order[left] + at] == some[order[left + 1] + at]]
     found = np.unique(np.concatenate([order[left], order[left + 1]]))
     starts = found - (ends - lengths)[piece[found]]
     return np.split(starts, np.searchsorted(piece[found], np.arange(1, len(pieces))))
