@@ -31,7 +31,7 @@ def test_archive_files(spark, scratch_dir):
     lines = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_id long, value string").coalesce(1)
     target = fresh(scratch_dir, "archive")
     archive.export_csv(lines, target)
-    files = sorted(glob.glob(os.path.join(target, "*.csv")))
+    files = sorted(glob.glob(os.path.join(target, "part-*")))
     assert len(files) == 3
     counts = []
     for path in files:

@@ -135,7 +135,7 @@ def test_archive_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
     assert archive.read_archive(spark, target).count() == 220
 
 
-def test_bounded_dedupe_drops_copies_within_horizon(spark, scratch_dir):
+def test_stream_drops_copies_and_keeps_late_records(spark, scratch_dir):
     source, checkpoint, root = fresh(scratch_dir, "raw"), fresh(scratch_dir, "ckpt"), fresh(scratch_dir, "sinks")
     suffix = uuid.uuid4().hex[:8]
     targets = TripTargets(
@@ -146,7 +146,7 @@ def test_bounded_dedupe_drops_copies_within_horizon(spark, scratch_dir):
     rows = first_rows()
     dump(spark, source, rows)
     dump(spark, source, rows[:10])
-    etl.start_trip_stream(spark, source, targets, checkpoint, available_now=True, dedupe_horizon="1 day",
+    etl.start_trip_stream(spark, source, targets, checkpoint, available_now=True,
                           max_files_per_trigger=1).awaitTermination()
     assert read_table_fresh(spark, targets.table).count() == 30
 
@@ -222,3 +222,18 @@ def test_read_topic_stream_equals_batch(spark, scratch_dir):
     streamed = sorted(tuple(r) for r in _drain(spark, read_topic(spark, folder, streaming=True, dedupe=True), name).collect())
     assert streamed == batch and len(batch) == 33
     assert all(r[4] is None for r in batch)
+
+
+def test_new_checkpoint_keeps_the_batches_of_an_older_one(spark, scratch_dir):
+    root, suffix = fresh(scratch_dir, "sinks"), uuid.uuid4().hex[:8]
+    targets = TripTargets(
+        out_topic=f"{root}/topic", table=f"n_{suffix}", quarantine_table=f"nq_{suffix}",
+        index=search.FolderIndex(f"{root}/index"),
+    )
+    create_trip_tables(spark, targets, f"{root}/tables")
+    rows = first_rows()
+    for part in (rows[:10], rows[10:]):
+        source = fresh(scratch_dir, "raw")
+        dump(spark, source, part)
+        etl.start_trip_stream(spark, source, targets, fresh(scratch_dir, "ckpt"), available_now=True).awaitTermination()
+    assert read_table_fresh(spark, targets.table).count() == 30

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # Decimal float text: optional sign, digits with an optional point (a leading
 # digit may be missing, as in .60), optional exponent.
-DECIMAL_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Optionally signed integer text.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 # Pickup and drop-off text of the raw feed: yyyy-MM-dd HH:mm:ss, read leniently.
 # Six unsigned digit runs with the separators '-', '-', ' ', ':', ':'; text
-# after the seconds is ignored. Runs are bounded (year 4 digits, others 4) so
-# that junk cannot overflow the arithmetic below.
-LENIENT_TRIP_TIME = r"^([0-9]{1,4})-([0-9]{1,4})-([0-9]{1,4}) ([0-9]{1,4}):([0-9]{1,4}):([0-9]{1,4})"
+# after the seconds is ignored.
+LENIENT_TRIP_TIME = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+
+# Seconds from the epoch that a timestamp in microseconds can hold.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 # Hour column of the volume sheet: yyyy/M/d H:m, matched exactly.
-SHEET_HOUR = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})$"
+SHEET_HOUR = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Times on the output topic and in the archive, in English, always UTC:
 # 'EEE MMM dd HH:mm:ss UTC yyyy', e.g. Wed Jan 01 00:28:15 UTC 2020.
@@ -54,30 +56,30 @@ def _rolled_over(prefix: Column) -> Column:
     """Timestamp of a matched prefix with out-of-range fields rolled over.
 
     The first day of the normalised month plus days, hours, minutes and
-    seconds as offsets, in plain integer arithmetic.
+    seconds as offsets. Numbers too large for a timestamp give null.
     """
     # One separator character lets split take its non-regex fast path.
     parts = F.split(F.translate(prefix, "- :", ",,,"), ",")
-    year = F.get(parts, 0).try_cast("int")
-    month0 = F.get(parts, 1).try_cast("int") - 1
+    year = F.get(parts, 0).try_cast("long")
+    month0 = F.get(parts, 1).try_cast("long") - 1
     day = F.get(parts, 2).try_cast("long")
     hour = F.get(parts, 3).try_cast("long")
     minute = F.get(parts, 4).try_cast("long")
     second = F.get(parts, 5).try_cast("long")
     first_of_month = F.try_make_timestamp(
-        year + F.floor(month0 / 12).try_cast("int"),
-        F.pmod(month0, F.lit(12)) + 1,
+        F.try_add(year, F.floor(month0 / 12).cast("long")).try_cast("int"),
+        (F.pmod(month0, F.lit(12)) + 1).cast("int"),
         F.lit(1),
         F.lit(0),
         F.lit(0),
         F.lit(0),
         F.lit("UTC"),
     )
-    seconds = (
-        F.unix_seconds(first_of_month) + (day - 1) * 86400 + hour * 3600 + minute * 60 + second
-    )
+    seconds = F.unix_seconds(first_of_month)
+    for count, size in ((day - 1, 86400), (hour, 3600), (minute, 60), (second, 1)):
+        seconds = F.try_add(seconds, F.try_multiply(count, F.lit(size)))
     # A text that does not match leaves every part null, hence a null result.
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds))
 
 
 def sheet_hour_of_day(text: Column | str) -> Column:

@@ -50,9 +50,12 @@ def trip_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Whole minutes from pickup to drop-off, truncated toward zero.
 
     -90 s gives -1 and -59 s gives 0; negative and multi-day trips are kept.
+    Beyond 32 bits (some four thousand years) the count wraps around, so a trip
+    always has minutes.
     """
     elapsed = F.unix_seconds(_col(dropoff)) - F.unix_seconds(_col(pickup))
-    return (elapsed / F.lit(60)).cast("long").try_cast("int")
+    minutes = (elapsed / F.lit(60)).cast("long")
+    return (F.pmod(minutes + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")
 
 
 def avg_speed(distance: Column | str, minutes: Column | str) -> Column:

@@ -63,16 +63,13 @@ def resume_positions(commits: DataFrame, group_id: str, topic: str) -> DataFrame
     return latest_commits(mine).select("topic_partition", F.col("committed_offset").alias("resume_offset"))
 
 
-def records_after_commit(records: DataFrame, positions: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
+def records_after_commit(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or above their partition's resume offset (0 where none was committed).
 
-    ``positions`` has one row per topic partition. Its row count is checked
-    first; within the bound it is broadcast so the large side is not
-    shuffled, beyond it the join is a regular shuffle join.
+    ``positions`` has one row per topic partition; adaptive execution
+    broadcasts it when its measured size is small.
     """
-    n = positions.count()
-    side = F.broadcast(positions) if n <= max_broadcast_rows else positions
-    joined = records.join(side, "topic_partition", "left")
+    joined = records.join(positions, "topic_partition", "left")
     return joined.where(F.col("msg_offset") >= F.coalesce(F.col("resume_offset"), F.lit(0))).drop(
         "resume_offset"
     )

@@ -56,7 +56,8 @@ def series_moments(points: DataFrame, keys: tuple[str, ...] = ("series",)) -> Da
 
 
 def _moments_with_range(points: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    x, y = F.col("x").cast("long"), F.col("y").cast("long")
+    # Wide enough that no sum of 64-bit volumes overflows.
+    x, y = F.col("x").cast("decimal(10,0)"), F.col("y").cast("decimal(19,0)")
     return points.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("points"),
         F.sum(x).alias("sum_x"),

@@ -49,14 +49,3 @@ def out_records(spark: SparkSession, data_dir: str, dedupe: bool = False) -> Dat
     """Records of the output topic (``out_messages``)."""
     use_utc(spark)
     return read_topic(spark, table_path(data_dir, "out_messages"), dedupe=dedupe)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame read from fewer splits than the session has cores.
-
-    Classification is CPU-heavy and runs where the rows are read; a table
-    stored as one large row group would otherwise be parsed by one task. Large
-    inputs already arrive in many splits and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -1,18 +1,19 @@
 """The CSV archive of the output topic.
 
-Each archived record is one eight-field line, written unchanged and unquoted.
-Every file starts with the header line, lines end in CRLF, and a file holds at
-most ``rows_per_file`` records (the archive's header period). The line is
-written as a single pre-formatted column with a separator that never occurs
-in it, so the CSV writer adds the per-file header without quoting or
-re-splitting anything.
+Each archived record is one eight-field line, written unchanged and unquoted by
+Spark's text writer. Every file starts with the header line, lines end in CRLF,
+and a file holds at most ``rows_per_file`` records (the archive's header
+period): each task puts a header before every so many of its lines, which is
+where the writer begins a new file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow.functions.trip import LINE_HEADER
 from tripflow.operators.out_lines import split_archive_line
@@ -20,42 +21,41 @@ from tripflow.operators.out_lines import split_archive_line
 HEADER_LINE = ",".join(LINE_HEADER)
 ROWS_PER_FILE = 100
 
-# Writer options shared by the batch export and the streaming archive.
-ARCHIVE_OPTIONS = {
-    "header": "true",
-    "sep": "\u0001",
-    "quote": "\u0000",
-    "escape": "\u0000",
-    "quoteAll": "false",
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\r\n",
-}
-
-
-def archivable(lines: DataFrame) -> DataFrame:
-    """Records with a non-null, non-empty value, as the single archive column."""
+
+def archivable(lines: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Records with a non-null, non-empty value, and the header before each file's share of them."""
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            out = []
+            for value in batch.column("value").to_pylist():
+                if seen % rows_per_file == 0:
+                    out.append(HEADER_LINE)
+                out.append(value)
+                seen += 1
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["value"])
+
     v = F.col("value")
-    return lines.where(v.isNotNull() & (v != "")).select(v.alias(HEADER_LINE))
+    return lines.where(v.isNotNull() & (v != "")).select("value").mapInArrow(with_headers, "value string")
 
 
 def archive_options(rows_per_file: int = ROWS_PER_FILE) -> dict[str, str]:
-    return {**ARCHIVE_OPTIONS, "maxRecordsPerFile": str(rows_per_file)}
+    return {"lineSep": "\r\n", "maxRecordsPerFile": str(rows_per_file + 1)}
 
 
 def export_csv(lines: DataFrame, uri: str, rows_per_file: int = ROWS_PER_FILE, mode: str = "append") -> None:
     """Write output-topic lines as CSV files with a header in each and CRLF endings."""
-    archivable(lines).write.mode(mode).options(**archive_options(rows_per_file)).csv(uri)
+    archivable(lines, rows_per_file).write.mode(mode).options(**archive_options(rows_per_file)).text(uri)
 
 
 def read_archive(spark: SparkSession, uri: str) -> DataFrame:
     """Archived records back as the eight header columns.
 
-    Texts are unchanged; fields missing from a short line are null. Header
-    lines are skipped.
+    Texts are unchanged; fields missing from a short line are null. The first
+    line of each file is its header. Files are small, so each is read as one.
     """
-    lines = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).option(
-        "lineSep", "\r\n"
-    ).text(uri)
-    return lines.where(F.col("value") != HEADER_LINE).select(*split_archive_line("value"))
+    files = spark.read.schema("value string").text(uri, wholetext=True)
+    lines = F.split("value", "\r\n")
+    # What follows the last line's ending is not a line.
+    return files.select(F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 2, F.lit(0)))).alias("value")).select(*split_archive_line("value"))

@@ -75,12 +75,13 @@ def read_volume_csv(spark: SparkSession, uri: str) -> DataFrame:
     """The hourly volume sheet as text: ``hourly``, ``trading_volume``.
 
     Columns are taken by header name (``Hourly``, ``Trading volume``), both as
-    strings: quoted volumes keep their thousands commas and spaces, and empty
+    strings: quoted volumes keep their thousands commas and spaces, a doubled
+    quote inside quotes is one quote, and empty
     fields read as null.
     """
     sheet = spark.read.option("header", True).option("inferSchema", False).option(
         "enforceSchema", False
-    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(uri)
+    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(uri)
     return sheet.select(
         F.nullif(F.col("`Hourly`"), F.lit("")).alias("hourly"),
         F.nullif(F.col("`Trading volume`"), F.lit("")).alias("trading_volume"),

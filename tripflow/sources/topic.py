@@ -9,8 +9,9 @@ Two physical forms carry the same records:
   form used for backfills and tests; a new file in the folder is new records
   for a stream.
 
-Both come out as :data:`RECORD_COLUMNS`. ``msg_id`` is the record position,
-``topic_partition * 2^32 + msg_offset``; keys are never set by the producers.
+Both come out as :data:`RECORD_COLUMNS`. ``msg_id`` identifies the record's
+position: dumps bring it along as ``topic_partition * 2^32 + msg_offset``, and
+Kafka records get one with more room for offsets; keys are never set by the producers.
 """
 
 from __future__ import annotations
@@ -35,13 +36,16 @@ TOPIC_DUMP_SCHEMA = T.StructType(
 # Columns of a record as every reader returns it.
 RECORD_COLUMNS = ("msg_id", "topic", "topic_partition", "msg_offset", "key", "value", "published_at")
 
-# Number of offsets per partition in the position id.
+# Offsets per partition in the ids that topic dumps bring along.
 PARTITION_STRIDE = 1 << 32
 
+# Offsets that one partition of a Kafka topic can have before ids meet the next one's.
+KAFKA_STRIDE = 1 << 46
+
 
 def position_id(partition: F.Column, offset: F.Column) -> F.Column:
-    """Record position id of a partition and offset."""
-    return partition.cast("long") * F.lit(PARTITION_STRIDE) + offset.cast("long")
+    """Id of a Kafka record's partition and offset, unique within its topic."""
+    return partition.cast("long") * F.lit(KAFKA_STRIDE) + offset.cast("long")
 
 
 def read_topic(

@@ -37,11 +37,11 @@ def start_archive(
         starting_offsets="earliest" if kafka_options is not None else None,
         max_files_per_trigger=max_files_per_trigger,
     ).select("msg_id", "value")
-    if dedupe:
+    if dedupe and kafka_options is None:
         records = records.dropDuplicates(["msg_id"])
     writer = (
-        archivable(records)
-        .writeStream.format("csv")
+        archivable(records, rows_per_file)
+        .writeStream.format("text")
         .options(**archive_options(rows_per_file))
         .option("checkpointLocation", checkpoint)
         .option("path", uri)

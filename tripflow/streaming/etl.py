@@ -14,6 +14,8 @@ the same processing time, hence the same ``ingested_at`` and daily index.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,17 +33,13 @@ def raw_stream(
     starting_offsets: str | None = None,
     max_files_per_trigger: int | None = None,
     dedupe: bool = True,
-    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Distinct raw records of the topic as a stream, with the batch clock ``_clock``.
 
     With ``dedupe`` a record seen again under the same position (overlapping
-    topic dumps) is dropped. By default this keeps one state entry per
+    topic dumps) is dropped. This keeps one state entry per
     position for the life of the stream, which is exact whatever the arrival
-    order. ``dedupe_horizon`` (for example ``"1 day"``) bounds that state: a
-    position is remembered for that long past the stream's latest publish time,
-    and records published more than the horizon before it are dropped as late.
-    Sources that never repeat a position (Kafka) can set ``dedupe=False``.
+    order. Kafka never repeats a position, so its records need no such state.
     """
     records = read_topic(
         spark,
@@ -51,13 +49,22 @@ def raw_stream(
         starting_offsets=starting_offsets,
         max_files_per_trigger=max_files_per_trigger,
     ).select("msg_id", "value", "published_at")
-    if dedupe and dedupe_horizon:
-        records = records.withWatermark("published_at", dedupe_horizon).dropDuplicatesWithinWatermark(["msg_id"])
-    elif dedupe:
+    if dedupe and kafka_options is None:
         records = records.dropDuplicates(["msg_id"])
     return records.withColumn("_clock", F.current_timestamp())
 
 
+def stored_batch_id(spark: SparkSession, batch_id: int) -> int:
+    """The number of a micro-batch among those of all streams that write to a table.
+
+    Batches of every checkpoint count from 0. The id that Spark stores in the
+    checkpoint goes in front, so a new checkpoint never replaces the batches of
+    an older one, while a replayed batch still replaces itself.
+    """
+    query = uuid.UUID(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+    return (query.int % 2**31 << 32) + batch_id
+
+
 def _trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -75,15 +82,14 @@ def start_trip_stream(
     starting_offsets: str | None = None,
     max_files_per_trigger: int | None = None,
     dedupe: bool = True,
-    dedupe_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the trip stream from ``source`` into ``targets``."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        deliver_batch(batch, batch_id, targets, F.col("_clock"), cache=True)
+        deliver_batch(batch, stored_batch_id(batch.sparkSession, batch_id), targets, F.col("_clock"), cache=True)
 
     stream = raw_stream(
-        spark, source, kafka_options, starting_offsets, max_files_per_trigger, dedupe, dedupe_horizon
+        spark, source, kafka_options, starting_offsets, max_files_per_trigger, dedupe
     )
     writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger, available_now).start()
