@@ -8,7 +8,7 @@ phrase must be present, and the share of its words that agree is the score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.phrases import anchored, phrase_places
@@ -61,28 +61,41 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     placed = phrase_places(docs, index, ["doc_id", "text_hash"])
 
     there = F.split("there", " ")
-    rare_agree = F.size(F.filter("rarest", lambda r: F.lower(F.get(there, r["at"])) == r["word"]))
+    stands = [F.lower(F.get(there, F.get("rarest", F.lit(i))["at"])).eqNullSafe(F.get("rarest", F.lit(i))["word"]) for i in range(ANCHORS)]
+    rare_agree = sum((s.cast("int") for s in stands), F.lit(0)) >= 2
     has_key = F.concat(F.lit(" "), "there", F.lit(" ")).contains(F.concat(F.lit(" "), "key_phrase", F.lit(" ")))
-    agree = F.size(F.filter(F.arrays_zip(there.alias("a"), F.split("phrase", " ").alias("b")), lambda x: x["a"] == x["b"]))
-    score = (
-        F.when(F.col("exact"), (F.col("there") == F.col("phrase")).cast("double"))
-        .when((rare_agree >= F.least(F.size("rarest"), F.lit(2))) & has_key, agree / F.col("phrase_words"))
-        .otherwise(0.0)
-    )
-    found = placed.withColumn("score", F.when(F.col("phrase").isNotNull(), score)).filter(F.col("phrase").isNull() | (F.col("score") >= MIN_SCORE))
-
-    def joined(only):
-        return F.array_join(F.array_sort(F.collect_set(F.when(only, F.col("label")))), ",")
+    # These conditions have no lambdas, so they run inside the join and few rows leave it.
+    found = placed.filter(F.col("phrase").isNull() | F.when(F.col("exact"), F.col("there") == F.col("phrase")).otherwise(rare_agree & has_key))
 
-    return found.groupBy("doc_id", "text_hash").agg(
+    exact = F.col("exact")
+    per_doc = found.groupBy("doc_id", "text_hash").agg(
         F.count_if(F.col("phrase").isNull()).alias("copies"),
         F.max("n_words").alias("n_words"),
-        F.count_if("exact").alias("places"),
-        F.min(F.when(F.col("exact"), F.col("start"))).alias("first_word"),
-        F.max(F.when(F.col("exact"), F.col("start"))).alias("last_word"),
-        joined(F.col("exact")).alias("base_labels"),
-        joined(F.col("phrase").isNotNull()).alias("labels"),
-        F.coalesce(F.max("score"), F.lit(0.0)).alias("score"),
+        F.count_if(exact).alias("places"),
+        F.min(F.when(exact, F.col("start"))).alias("first_word"),
+        F.max(F.when(exact, F.col("start"))).alias("last_word"),
+        F.collect_set(F.when(exact, F.col("label"))).alias("base"),
+        F.collect_set(F.when(~exact, F.struct("label", "phrase", "there"))).alias("candidates"),
+    )
+
+    def share(c: Column) -> Column:
+        pairs = F.arrays_zip(F.split(c["there"], " ").alias("a"), F.split(c["phrase"], " ").alias("b"))
+        return F.size(F.filter(pairs, lambda x: x["a"] == x["b"])) / F.size(pairs)
+
+    scored = F.transform("candidates", lambda c: F.struct(c["label"].alias("label"), share(c).alias("score")))
+    notices = per_doc.withColumn("notices", F.filter(scored, lambda c: c["score"] >= MIN_SCORE))
+    listed = lambda labels: F.array_join(F.array_sort(labels), ",")
+    return notices.select(
+        "doc_id",
+        "text_hash",
+        "copies",
+        "n_words",
+        "places",
+        "first_word",
+        "last_word",
+        listed(F.col("base")).alias("base_labels"),
+        listed(F.array_union("base", F.col("notices.label"))).alias("labels"),
+        F.when(F.size("base") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"),
     )
 
 
