@@ -22,6 +22,9 @@ from tripflow.plans.tables import read_table
 #: Shorter lines go only if they are repeated exactly.
 MIN_WORDS = 8
 
+# Kinds of variants: the whole line, one word missing to be replaced, one word missing for good.
+_WHOLE, _REPLACED, _MISSING = 0, 1, 2
+
 # Seeds that keep the kinds of keys apart; missing words use their place.
 _FIRST_HALF, _LAST_HALF, _ANY_PLACE = 2**32, 2**32 + 1, 2**32 + 2
 
@@ -57,14 +60,14 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             split = text.encode().split(b"\n")
             for i in lines:
                 words = split[i].split()
-                rows.append((doc, text_hash, i, "whole", _key(words, _ANY_PLACE)))
+                rows.append((doc, text_hash, i, _WHOLE, _key(words, _ANY_PLACE)))
                 for at in range(len(words)):
                     less = words[:at] + words[at + 1 :]
-                    rows.append((doc, text_hash, i, "replaced", _key(less, at)))
+                    rows.append((doc, text_hash, i, _REPLACED, _key(less, at)))
                     # Without one of two equal neighbours a line is the same; one key is enough.
                     if not at or words[at] != words[at - 1]:
-                        rows.append((doc, text_hash, i, "missing", _key(less, _ANY_PLACE)))
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64()]
+                        rows.append((doc, text_hash, i, _MISSING, _key(less, _ANY_PLACE)))
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int8(), pa.int64()]
         columns = zip(*rows) if rows else [()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[*WHERE, "kind", "key"])
 
@@ -82,19 +85,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = stored(lines.groupBy("line_id").agg(F.min(F.struct(*WHERE)).alias("first"), F.max("halves").alias("halves")), "distinct-lines")
 
     sides = first.select("line_id", "first", F.explode("halves").alias("half"))
-    shared = sides.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a != b").select("half")
+    # A line has each of its halves once, so a half counted twice belongs to two lines.
+    shared = sides.groupBy("half").count().filter("count > 1").select("half")
     candidates = sides.join(shared, "half", "left_semi").select("first.*").groupBy("doc", "text_hash").agg(F.collect_set("line").alias("lines"))
     variants = stored(
-        docs.select("doc", "text_hash", "text").join(candidates, ["doc", "text_hash"]).mapInArrow(_variants, "doc long, text_hash long, line int, kind string, key long"),
+        docs.select("doc", "text_hash", "text").join(candidates, ["doc", "text_hash"]).mapInArrow(_variants, "doc long, text_hash long, line int, kind byte, key long"),
         "line-variants",
     )
+    # Most keys occur once; only the others need places compared.
+    repeated = variants.groupBy("key").count().filter("count > 1").select("key")
+    variants = stored(variants.join(repeated, "key", "left_semi"), "shared-variants")
     own = F.struct(*WHERE)
     of = lambda kind: F.min(F.when(F.col("kind") == kind, own)).alias(f"first_{kind}")
-    earliest = variants.groupBy("key").agg(of("whole"), of("replaced"), of("missing"))
+    earliest = variants.groupBy("key").agg(of(_WHOLE), of(_REPLACED), of(_MISSING))
     close = (
-        F.when(F.col("kind") == "replaced", F.col("first_replaced") < own)
-        .when(F.col("kind") == "missing", F.col("first_whole") < own)
-        .otherwise(F.col("first_missing") < own)
+        F.when(F.col("kind") == _REPLACED, F.col(f"first_{_REPLACED}") < own)
+        .when(F.col("kind") == _MISSING, F.col(f"first_{_WHOLE}") < own)
+        .otherwise(F.col(f"first_{_MISSING}") < own)
     )
     near = variants.join(earliest, "key").filter(close).select(own.alias("first")).distinct().withColumn("near", F.lit(True))
 
