@@ -124,6 +124,9 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     ``texts`` has distinct ``text``s and their ``text_no``.
     """
     pieces = stored(texts.mapInArrow(_pieces(size), "text_no long, anchor long, piece long, a int, b int, again boolean"), "text-pieces")
+    # Most smallest hashes belong to one piece only, which then repeats nothing and goes no further.
+    met = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).filter("n > 1 or again").select("anchor")
+    pieces = stored(pieces.join(met, "anchor", "left_semi"), "met-pieces")
     distinct = stored(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("text_no", "a", "b")).alias("one"), F.max("again").alias("again")), "distinct-pieces")
     mixed_anchors = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).filter("kinds > 1 or again").select("anchor")
     wanted = distinct.drop("again").join(mixed_anchors, "anchor").groupBy("one.text_no").agg(F.collect_list(F.struct("anchor", "piece", "one.a", "one.b")).alias("pieces"))
