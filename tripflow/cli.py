@@ -4,17 +4,20 @@
         s3a://bucket/feed s3a://bucket/reports/hourly_by_zone
 
 The result is written as Parquet (``--format`` for another file format).
-``--list`` prints the available jobs.
+``--list`` prints the available jobs. Streams, the archive and the bucket ingest
+have commands of their own, see :mod:`tripflow.services`.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow import services
 from tripflow.plans import delivery_jobs, ops_jobs, trend_jobs, trip_jobs, trip_reports
 
 JOB_MODULES = (trip_jobs, trip_reports, trend_jobs, ops_jobs, delivery_jobs)
@@ -36,6 +39,9 @@ def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in services.COMMANDS:
+        return services.main(argv)
     parser = argparse.ArgumentParser(prog="tripflow", description="Run a tripflow batch job.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet datasets")

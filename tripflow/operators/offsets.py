@@ -63,6 +63,12 @@ def resume_positions(commits: DataFrame, group_id: str, topic: str) -> DataFrame
     return latest_commits(mine).select("topic_partition", F.col("committed_offset").alias("resume_offset"))
 
 
+def positions_id(positions: DataFrame) -> int:
+    """A non-negative number that names these positions; resuming from them again gives the same one."""
+    ordered = F.sort_array(F.collect_list(F.struct("topic_partition", "resume_offset")))
+    return positions.agg(F.xxhash64(ordered).alias("id")).first().id % 2**63
+
+
 def records_after_commit(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or above their partition's resume offset (0 where none was committed).
 
@@ -75,16 +81,19 @@ def records_after_commit(records: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def starting_offsets_json(positions: DataFrame, topic: str) -> str:
+def starting_offsets_json(positions: DataFrame, topic: str, partitions: int) -> str:
     """Kafka ``startingOffsets`` JSON for resume positions (one row per partition).
 
+    Spark wants every one of the topic's ``partitions`` listed; those without a
+    commit start at their earliest record (-2).
+
     A topic has a bounded number of partitions, so collecting one offset per
     partition to build the option is safe.
     """
     import json
 
-    offsets = {str(r.topic_partition): int(r.resume_offset) for r in positions.collect()}
-    return json.dumps({topic: offsets})
+    offsets = {r.topic_partition: int(r.resume_offset) for r in positions.collect()}
+    return json.dumps({topic: {str(p): offsets.get(p, -2) for p in range(partitions)}})
 
 
 def commits_after(records: DataFrame, group_id: str, topic: str) -> DataFrame:
@@ -95,6 +104,8 @@ def commits_after(records: DataFrame, group_id: str, topic: str) -> DataFrame:
         "topic_partition",
         "committed_offset",
         F.current_timestamp().alias("committed_at"),
+        # Later commits have higher ids.
+        F.unix_micros(F.current_timestamp()).alias("commit_id"),
     )
 
 

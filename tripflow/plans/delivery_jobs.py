@@ -153,13 +153,21 @@ def trip_batch_etl(spark: SparkSession, data_dir: str, now: dt.datetime | None =
     return spark.table(targets.table).select(*TABLE_TRIP_COLUMNS)
 
 
-def restart_trip_stream(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+def restart_trip_stream(
+    spark: SparkSession,
+    data_dir: str,
+    now: dt.datetime | None = None,
+    targets: TripTargets | None = None,
+    commit_log: str | None = None,
+) -> DataFrame:
     """Resume the raw topic after a stop at the ETL group's latest commits and deliver what follows.
 
     Records at or above each partition's committed offset (0 where the group
     never committed) are delivered to all three sinks as one batch; the new
-    offsets are committed only after every sink succeeded. Returns the
-    warehouse rows of the resumed batch. Against Kafka, the same positions
+    offsets are committed only after every sink succeeded. With the ``targets``
+    and the ``commit_log`` (a Parquet folder) of earlier restarts, commits in
+    that log count too, so only new records are delivered; a restart that failed
+    before its commit is replaced by the next one. Returns the warehouse rows. Against Kafka, the same positions
     become the stream's ``startingOffsets`` (see
     :func:`tripflow.operators.offsets.starting_offsets_json`).
     """
@@ -167,11 +175,17 @@ def restart_trip_stream(spark: SparkSession, data_dir: str, now: dt.datetime | N
     from tripflow.plans.tables import ETL_GROUP
 
     records = raw_records(spark, data_dir).select("msg_id", "topic_partition", "msg_offset", "value")
-    positions = offsets.resume_positions(read_table(spark, data_dir, "committed_offsets"), ETL_GROUP, RAW_TOPIC)
+    commits = read_table(spark, data_dir, "committed_offsets")
+    if commit_log is None:
+        commit_log = work_dir(spark, "commits")
+    else:
+        commits.limit(0).write.mode("append").parquet(commit_log)  # a first restart finds an empty log
+        commits = commits.unionByName(spark.read.schema(commits.schema).parquet(commit_log))
+    positions = offsets.resume_positions(commits, ETL_GROUP, RAW_TOPIC)
     resumed = rec.distinct_records(offsets.records_after_commit(records, positions))
-    targets = trip_targets(spark, "resume")
+    targets = targets or trip_targets(spark, "resume")
+    staging = work_dir(spark, "classified")
     clock = now_literal(now or dt.datetime.now(dt.timezone.utc))
-    deliver_batch(resumed.select("msg_id", "value"), 0, targets, clock, staging=work_dir(spark, "classified"))
-    commit_log = work_dir(spark, "commits")
-    offsets.commits_after(resumed, ETL_GROUP, RAW_TOPIC).write.mode("append").parquet(commit_log)
+    deliver_batch(resumed, offsets.positions_id(positions), targets, clock, staging=staging)
+    offsets.commits_after(spark.read.parquet(staging), ETL_GROUP, RAW_TOPIC).write.mode("append").parquet(commit_log)
     return spark.table(targets.table).select(*TABLE_TRIP_COLUMNS)

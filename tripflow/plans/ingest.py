@@ -1,11 +1,9 @@
 """Ingest: load the trip bucket into the raw topic.
 
-Lists the bucket, keeps the readable data objects under the trip prefix (see
-:func:`tripflow.sources.objects.readable_objects`), reads every line of them
-and publishes each line unchanged as a keyless message. Reading is split
-across tasks by Spark; the lines of each object are matched to the listing
-with a semi-join on the file path, so the listing never passes through the
-driver.
+Reads every line of the readable data objects under the trip prefix (see
+:func:`tripflow.sources.objects.is_readable`) and publishes each line unchanged
+as a keyless message. Whether an object is read depends only on its path and
+size, which Spark knows before it opens a file, so nothing is joined or shuffled.
 """
 
 from __future__ import annotations
@@ -16,23 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.sinks.topic import write_topic
-from tripflow.sources.objects import TRIP_PREFIX, list_objects, readable_objects
+from tripflow.sources.objects import TRIP_PREFIX, is_readable
 
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
-def _without_scheme(path: str) -> str:
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
 
-
-def bucket_listing(spark: SparkSession, bucket_uri: str) -> DataFrame:
-    """Listing of every object under ``bucket_uri``: its ``path`` and its key relative to the bucket."""
-    root = _without_scheme(bucket_uri)
-    plain = F.regexp_replace(F.col("object_key"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return list_objects(spark, bucket_uri).select(
-        F.col("object_key").alias("path"),
-        F.substring(plain, len(root) + 2, 1 << 30).alias("object_key"),
-        "size_bytes",
-        "modified_at",
-    )
+def bucket_lines(spark: SparkSession, bucket_uri: str, prefix: str = TRIP_PREFIX) -> DataFrame:
+    """Every line (``value``) of every readable object under ``prefix``."""
+    root = re.sub(_SCHEME, "", bucket_uri).rstrip("/")
+    # The reader reports file paths URI-encoded (a space as %20); decode them,
+    # keeping a literal '+' as it is.
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    key = F.substring(F.regexp_replace(F.try_url_decode(encoded), _SCHEME, ""), len(root) + 2, 1 << 30)
+    lines = spark.read.option("recursiveFileLookup", True).text(f"{bucket_uri.rstrip('/')}/{prefix}")
+    return lines.where(is_readable(key, F.col("_metadata.file_size"), prefix)).select("value")
 
 
 def ingest_bucket_to_topic(
@@ -43,15 +38,4 @@ def ingest_bucket_to_topic(
     kafka_options: dict[str, str] | None = None,
 ) -> None:
     """Publish every line of every readable object under ``prefix`` to ``topic``."""
-    listing = bucket_listing(spark, bucket_uri)
-    readable = readable_objects(listing, prefix).join(listing.select("object_key", "path"), "object_key")
-    # The reader reports file paths URI-encoded (a space as %20); decode them
-    # to the listing's form, keeping a literal '+' as it is.
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(f"{bucket_uri.rstrip('/')}/{prefix}")
-        .select("value", F.try_url_decode(encoded).alias("path"))
-    )
-    chosen = lines.join(readable.select("path"), "path", "left_semi")
-    write_topic(chosen, topic, "value", None, kafka_options)
+    write_topic(bucket_lines(spark, bucket_uri, prefix), topic, "value", None, kafka_options)

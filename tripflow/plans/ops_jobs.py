@@ -183,8 +183,8 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         dated = df.select(F.to_date("pickup_at").alias("pickup_date")).where(F.col("pickup_date").isNotNull())
         return dated.groupBy("pickup_date").agg(F.count(F.lit(1)).alias(name))
 
-    lines = rec.distinct_records(raw_records(spark, data_dir).select("msg_id", "value"))
-    trips = per_date(rec.to_trips(lines), "trips")
+    good = rec.to_trips(raw_records(spark, data_dir).select("msg_id", "value")).select("msg_id", "pickup_at")
+    trips = per_date(rec.distinct_records(good), "trips")
     out = per_date(parse_out_lines(spark, data_dir), "out_lines")
     docs = per_date(iw.parse_index_docs(iw.latest_docs(read_table(spark, data_dir, "doc_writes")), "doc_id"), "index_docs")
     joined = trips.join(out, "pickup_date", "full").join(docs, "pickup_date", "full")

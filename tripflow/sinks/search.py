@@ -40,6 +40,9 @@ MAX_BYTES_PER_REQUEST = 5 * 1024 * 1024
 # Item statuses that count as success.
 OK_STATUSES = (200, 201)
 
+# Item statuses of an engine that is busy for now.
+RETRY_STATUSES = (429, 503)
+
 REPORT_SCHEMA = "index_name string, sent long, failed long"
 
 
@@ -122,6 +125,22 @@ def _requests(rows: pd.DataFrame, max_docs: int, max_bytes: int) -> Iterator[tup
             yield index, ids, docs
 
 
+def _send(sender, index: str, ids: list, docs: list, key: str, retries: int, wait: float) -> int:
+    """Send one request, then only its rejected items again; return how many failed for good."""
+    failed = 0
+    for attempt in range(retries + 1):
+        # The first request keeps its plain name; each retry gets one of its own.
+        statuses = list(sender.send(index, ids, docs, request_key=f"{key}-retry{attempt}" if attempt else key))
+        statuses += [0] * (len(docs) - len(statuses))
+        again = [i for i, s in enumerate(statuses) if s in RETRY_STATUSES]
+        failed += sum(s not in OK_STATUSES and s not in RETRY_STATUSES for s in statuses)
+        if not again or attempt == retries:
+            break
+        ids, docs = [ids[i] for i in again], [docs[i] for i in again]
+        time.sleep(wait * 2**attempt)
+    return failed + len(again)
+
+
 def bulk_index(
     docs: DataFrame,
     sender,
@@ -131,18 +150,23 @@ def bulk_index(
     max_docs: int = MAX_DOCS_PER_REQUEST,
     max_bytes: int = MAX_BYTES_PER_REQUEST,
     fail_on_error: bool = True,
+    retries: int = 3,
+    retry_wait: float = 0.1,
 ) -> list:
     """Index every document; return per-index ``(index_name, sent, failed)`` rows.
 
     Runs as one job over ``docs`` without a shuffle: every task sends the
-    documents of its own partition. The report has one row per index.
+    documents of its own partition. The report has one row per index. Items
+    that a busy engine rejects are sent again up to ``retries`` times, after
+    ``retry_wait`` seconds that double each time. A document without an index
+    name fails the job.
     """
 
     def col(c):
         return F.col(c) if isinstance(c, str) else c
 
     rows = docs.select(
-        col(index).alias("index_name"),
+        F.coalesce(col(index), F.raise_error(F.lit("a document has no index name"))).alias("index_name"),
         (F.lit(None).cast("string") if doc_id is None else col(doc_id).cast("string")).alias("doc_id"),
         col(doc).alias("doc"),
     )
@@ -157,8 +181,7 @@ def bulk_index(
         out = []
         for batch in batches:
             for name, ids, texts in _requests(batch, max_docs, max_bytes):
-                statuses = sender.send(name, ids, texts, request_key=f"{prefix}-{len(out)}")
-                failed = sum(1 for s in statuses if s not in OK_STATUSES) + max(0, len(texts) - len(statuses))
+                failed = _send(sender, name, ids, texts, f"{prefix}-{len(out)}", retries, retry_wait)
                 out.append((name, len(texts), failed))
         if out:
             yield pd.DataFrame(out, columns=["index_name", "sent", "failed"])

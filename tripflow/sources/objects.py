@@ -6,7 +6,7 @@ folder); Spark splits large objects across tasks by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,23 +52,23 @@ def list_objects(spark: SparkSession, uri: str, glob: str | None = None) -> Data
     )
 
 
+def is_readable(key: Column, size_bytes: Column, prefix: str = TRIP_PREFIX) -> Column:
+    """Whether an object of a bucket is data to read, by its key and size alone.
+
+    It is when its key starts with ``prefix`` (byte for byte), it is non-empty
+    and no folder marker, and no path segment after the prefix starts with
+    ``_`` or ``.`` (``_SUCCESS``, hidden uploads).
+    """
+    rest = F.substring(key, len(prefix) + 1, 1 << 30)
+    return key.startswith(prefix) & (size_bytes > 0) & ~key.endswith("/") & ~rest.rlike("(^|/)[_.]")
+
+
 def readable_objects(listing: DataFrame, prefix: str = TRIP_PREFIX) -> DataFrame:
-    """Readable data objects of a bucket listing under ``prefix``.
+    """Readable data objects of a bucket listing under ``prefix`` (see :func:`is_readable`).
 
-    Keeps one row per key that starts with ``prefix`` (byte for byte), is
-    non-empty, is not a folder marker, and has no path segment after the
-    prefix that starts with ``_`` or ``.`` (``_SUCCESS``, hidden uploads).
     Listed-twice keys are whole copies and collapse to one row.
     """
-    key = F.col("object_key")
-    rest = F.substring(key, len(prefix) + 1, 1 << 30)
-    keep = (
-        key.startswith(prefix)
-        & (F.col("size_bytes") > 0)
-        & ~key.endswith("/")
-        & ~rest.rlike("(^|/)[_.]")
-    )
-    return listing.where(keep).select(*LISTING_COLUMNS).distinct()
+    return listing.where(is_readable(F.col("object_key"), F.col("size_bytes"), prefix)).select(*LISTING_COLUMNS).distinct()
 
 
 def read_volume_csv(spark: SparkSession, uri: str) -> DataFrame:
