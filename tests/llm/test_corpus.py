@@ -251,3 +251,15 @@ def test_shared_passages(docs, nothing):
     assert {(9, 5), (11, 10), (12, 10)} <= found
     assert not {d for d, _ in found} & {0, 1, 2, 3, 4, 14, 15}
     assert repeated_passages.shared_passages(nothing).count() == 0
+
+
+def test_passages_meet_past_documents_that_share_a_line(spark):
+    texts, pairs = [], []
+    passages = [[prose(15) for _ in range(4)] for _ in range(40)]
+    for lines in passages:
+        texts += [f"{prose(20)} {line} {prose(20)}" for line in lines for _ in range(12)]
+    for lines in passages:
+        texts += [f"{prose(30)} {' '.join(lines)} {prose(30)}" for _ in range(2)]
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    found = repeated_passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == set(pairs)
