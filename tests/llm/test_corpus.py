@@ -183,9 +183,8 @@ def test_packing_is_a_round_trip(docs, nothing):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     path, size = os.path.join(folder, "byte_bpe_50k.tiktoken"), 128
-    for text in ["a  b", "a \n b", " x\n  y ", "a\n \n b\t c  ", "don't  's 's", "x 　y \x1c z", ""]:
+    for text in ["a  b", "a \n b", " x\n  y ", "a\n \n b\t c  ", "don't  's 's", "x 　y \x1c z", "", "a <|endoftext|> b<|endoftext|><|endoftext|>\n c"]:
         ids = np.frombuffer(packing.Encoder(path).encode([text])[0], "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
     pieces = packing.pack(docs, path, size).collect()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
 import re
 import zlib
@@ -40,6 +41,8 @@ class Encoder:
 
     Words recur, so the ids of each chunk between spaces are remembered; the
     tokenizer sees only chunks that are new, all those of a batch as one text.
+    Special tokens, from the JSON file beside the ranks, are one id also within
+    a text.
     """
 
     def __init__(self, path: str):
@@ -47,7 +50,10 @@ class Encoder:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokenizer = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+            special = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
+        self.tokenizer = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.known: dict[str, bytes] = {}
@@ -66,6 +72,9 @@ class Encoder:
             known.clear()
         docs, new = [], set()
         for text in texts:
+            if self.special.search(text):
+                docs.append(((), [np.array(self.tokenizer.encode(text, allowed_special="all"), "<u4").tobytes()], ()))
+                continue
             chunks = _CHUNK.split(text) if _SPACES.search(text) else text.split(" ")
             ids = list(map(known.get, chunks))
             # What stands before the first space has none before it, so it is encoded by itself.
