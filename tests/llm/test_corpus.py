@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripflow.llm import (
     decontaminate,
@@ -226,6 +227,16 @@ def test_numbers_never_share_a_surrogate(spark):
     assert len(new) == 3000 and not new & {r.text for r in rows.collect()}
 
 
+def test_names_never_share_a_surrogate(spark, monkeypatch):
+    # Made-up names: the letters spell the row's number.
+    rows = spark.range(5000).selectExpr("id AS doc_id", "concat('Mr. X', translate(id, '0123456789', 'abcdefghij')) AS text")
+    replaced = lambda: {r.text for r in surrogates.with_surrogates(rows, "key").collect()}
+    assert len(replaced()) == 5000
+    # Also if only a hundred can be drawn.
+    monkeypatch.setattr(surrogates, "keyed", lambda key, *parts: F.crc32(F.concat_ws(" ", *[p for p in parts if not isinstance(p, str)])) % 100)
+    assert len(replaced()) == 5000
+
+
 def test_likelihood_prefers_the_order_of_the_corpus(spark, nothing):
     follow = {w: RANDOM.sample(VOCABULARY, 3) for w in VOCABULARY}
 

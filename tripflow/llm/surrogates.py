@@ -8,7 +8,8 @@ original it stands for.
 
 Numbers and IP addresses are permuted, so two of them never share a surrogate.
 Names and addresses are drawn by hash; the originals of all documents are
-checked for shared surrogates first, and those found are drawn anew.
+checked for shared surrogates first, and each of those found gets an ending of
+its own, which makes it longer than any that was drawn.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import let
+from tripflow.llm.text import let, stored
 from tripflow.plans.tables import read_table
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -33,11 +34,14 @@ ENTITY = "|".join([EMAIL, IP, SECRET, NAME, NUMBER])
 HINT = rf"[0-9@]|{NAME}"
 
 # Syllables and endings that made-up names are built from, by script.
-SYLLABLES = {"latin": ["ba", "de", "ki", "lo", "mu", "na", "re", "si", "to", "vu"], "cyrillic": ["ба", "де", "ки", "ло", "му", "на", "ре", "си", "то", "ву"]}
+SYLLABLES = {
+    "latin": [c + v for c in "bcdfghjklmnprstvwxyz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгджзклмнпрстфхцчшщ" for v in "аеиоу"],
+}
 ENDINGS = {"latin": {"f": "na", "m": "n"}, "cyrillic": {"f": "ва", "m": "в"}}
 
-#: Shared surrogates that are drawn anew; more mean that the made-up names are too few.
-MAX_CLASHES = 10_000
+# Letters for the digits of the number that tells apart originals with the same drawn surrogate.
+DIGITS = {"latin": "aeioubdgkm", "cyrillic": "аеиоубдгкм"}
 
 
 def entities(pattern: str) -> Column:
@@ -91,52 +95,64 @@ def ip_surrogate(found: Column, key: str) -> Column:
 
 def syllables(number: Column, script: str, count: int) -> Column:
     listed = F.array(*map(F.lit, SYLLABLES[script]))
-    return F.concat(*[F.get(listed, (F.floor(number / 10**i) % 10).cast("int")) for i in range(count)])
+    return F.concat(*[F.get(listed, (F.floor(number / 100**i) % 100).cast("int")) for i in range(count)])
 
 
-def name_surrogate(found: Column, key: str, draw: Column) -> Column:
+def apart(number: Column, script: str) -> Column:
+    """Letters that differ for each number; none for null."""
+    return F.coalesce(F.translate(number.cast("string"), "0123456789", DIGITS[script]), F.lit(""))
+
+
+def name_surrogate(found: Column, key: str, number: Column) -> Column:
     """Another name in the same script after the same title; its ending follows the title's gender."""
     title, name = F.regexp_extract(found, r"^\S+ ", 0), F.regexp_extract(found, r" (\S+)$", 1)
     female = F.regexp_extract(title, r"^\p{L}+", 0).isin(TITLES["f"])
 
     def of(script: str) -> Column:
-        drawn = F.initcap(syllables(keyed(key, "name", F.lower(name), draw), script, 4))
-        return F.concat(title, drawn, F.when(female, ENDINGS[script]["f"]).otherwise(ENDINGS[script]["m"]))
+        drawn = F.initcap(syllables(keyed(key, "name", F.lower(name)), script, 5))
+        return F.concat(title, drawn, apart(number, script), F.when(female, ENDINGS[script]["f"]).otherwise(ENDINGS[script]["m"]))
 
     return F.when(name.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
 
-def email_surrogate(found: Column, key: str, draw: Column) -> Column:
+def email_surrogate(found: Column, key: str, number: Column) -> Column:
     """Another address; those of one domain stay together."""
     domain = F.lower(F.substring_index(found, "@", -1))
-    user = syllables(keyed(key, "user", F.lower(found), draw), "latin", 7)
+    user = F.concat(syllables(keyed(key, "user", F.lower(found)), "latin", 5), apart(number, "latin"))
     return F.concat(user, F.lit("@"), syllables(keyed(key, "domain", domain), "latin", 5), F.lit(".example"))
 
 
-def surrogate(found: Column, key: str, draw: Column) -> Column:
-    """The surrogate of one entity; ``draw`` sets names and addresses apart that would share one."""
+def surrogate(found: Column, key: str, number: Column) -> Column:
+    """The surrogate of one entity; ``number`` sets names and addresses apart that would share one."""
     secret = F.when(found.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.left(F.sha2(F.concat(F.lit(key), found), 256), F.lit(16))))).otherwise(
         F.concat(F.regexp_extract(found, r"^(?:ghp_|sk-)", 0), F.left(F.repeat(F.sha2(F.concat(F.lit(key), found), 256), F.lit(4)), F.length(found) - F.length(F.regexp_extract(found, r"^(?:ghp_|sk-)", 0))))
     )
     secret = F.when(found == F.upper(found), F.upper(secret)).otherwise(secret)
     return (
-        F.when(found.contains("@"), email_surrogate(found, key, draw))
+        F.when(found.contains("@"), email_surrogate(found, key, number))
         .when(found.rlike(rf"^{IP}$"), ip_surrogate(found, key))
         .when(found.rlike(rf"^{SECRET}$"), secret)
-        .when(found.rlike(r"^\p{L}"), name_surrogate(found, key, draw))
+        .when(found.rlike(r"^\p{L}"), name_surrogate(found, key, number))
         .otherwise(number_surrogate(found, key))
     )
 
 
-def clashes(docs: DataFrame, key: str) -> list[str]:
-    """Names and addresses, in lower case, whose surrogate belongs to another one as well."""
-    drawn = docs.select(F.explode(entities(f"{EMAIL}|{NAME}")).alias("found"))
-    drawn = drawn.select(F.lower("found").alias("original"), F.lower(surrogate(F.col("found"), key, F.lit(""))).alias("drawn")).distinct()
-    shared = drawn.groupBy("drawn").agg(F.min("original").alias("stays"), F.count("*").alias("n")).filter("n > 1")
-    again = [r["original"] for r in drawn.join(shared, "drawn").filter("original != stays").select("original").limit(MAX_CLASHES + 1).collect()]
-    if len(again) > MAX_CLASHES:
-        raise ValueError(f"more than {MAX_CLASHES} names or addresses share a surrogate")
-    return sorted(again)
+def person(found: Column) -> Column:
+    """What a surrogate is drawn for: an address, or a name whatever its title."""
+    return F.lower(F.when(found.contains("@"), found).otherwise(F.regexp_extract(found, r" (\S+)$", 1)))
+
+
+def clashes(docs: DataFrame, key: str) -> DataFrame:
+    """``text_id`` and ``numbers``, by person, for texts with names or addresses that drew the surrogate of another one."""
+    none = F.lit(None).cast("long")
+    held = docs.select(F.md5("text").alias("text_id"), F.explode(entities(f"{EMAIL}|{NAME}")).alias("found")).select("text_id", "found", person(F.col("found")).alias("person"))
+    # Without the title and its ending, so that a name keeps its number after every title.
+    bare = F.when(F.col("found").contains("@"), F.col("found")).otherwise(F.concat(F.lit("Mr "), F.regexp_extract("found", r" (\S+)$", 1)))
+    drawn = held.select("person", F.lower(surrogate(bare, key, none)).alias("drawn")).distinct()
+    shared = drawn.groupBy("drawn").agg(F.sort_array(F.collect_list("person")).alias("people")).filter("size(people) > 1")
+    numbers = stored(shared.select(F.posexplode("people").alias("number", "person")).filter("number > 0"), "surrogate-numbers")
+    found = held.join(numbers, "person").select("text_id", "person", F.col("number").cast("long").alias("number")).distinct()
+    return stored(found.groupBy("text_id").agg(F.map_from_entries(F.collect_list(F.struct("person", "number"))).alias("numbers")), "texts-with-shared-surrogates")
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
@@ -145,17 +161,16 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     Null and empty texts stay as they are and hold no entities. All other
     columns, and rows that repeat, are left alone.
     """
-    again = clashes(docs, key)
-    draw = lambda m: F.when(F.lower(m).isin(again), F.lower(m)).otherwise("") if again else F.lit("")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_entities")]
+    numbered = docs.select(*others, "text", F.md5("text").alias("_text_id")).join(clashes(docs, key).toDF("_text_id", "_numbers"), "_text_id", "left")
 
     def rebuilt(found: Column) -> Column:
         between = F.split("text", ENTITY, -1)
-        new = F.transform(found, lambda m: surrogate(m, key, draw(m)))
+        new = F.transform(found, lambda m: surrogate(m, key, F.element_at("_numbers", person(m))))
         return F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
     both = let(entities(ENTITY), lambda m: F.struct(F.when(F.size(m) > 0, rebuilt(m)).otherwise(F.col("text")).alias("text"), F.size(m).alias("n")))
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_entities")]
-    return docs.select(*others, "text", both.alias("_new")).select(*others, F.when(F.col("_new").isNotNull(), F.col("_new.text")).alias("text"), F.coalesce("_new.n", F.lit(0)).alias("n_entities"))
+    return numbered.select(*others, "text", both.alias("_new")).select(*others, F.when(F.col("_new").isNotNull(), F.col("_new.text")).alias("text"), F.coalesce("_new.n", F.lit(0)).alias("n_entities"))
 
 
 def surrogate_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
