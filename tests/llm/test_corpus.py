@@ -88,6 +88,36 @@ def test_repeated_text_is_removed_everywhere(docs, nothing):
     assert repeated_text.without_repeated_text(nothing).count() == 0
 
 
+def test_pieces_around_a_common_phrase_are_sorted_in_small_groups(spark, monkeypatch):
+    phrase, shared = prose(16), prose(40)
+    texts = [f"{prose(40)} {phrase} {shared if i % 50 == 0 else prose(40)}" for i in range(400)]
+    sort = repeated_text._sorted_blocks
+
+    def watched(size):
+        def run(batches):
+            held = Counter()
+
+            def passed():
+                for batch in batches:
+                    for anchor, piece in zip(batch.column("anchor").to_pylist(), batch.column("bytes").to_pylist()):
+                        held[anchor] += len(piece)
+                    assert max(held.values(), default=0) <= 20_000
+                    yield batch
+
+            yield from sort(size)(passed())
+
+        return run
+
+    monkeypatch.setattr(repeated_text, "_sorted_blocks", watched)
+    monkeypatch.setattr(repeated_text, "LARGEST_GROUP", 20_000, raising=False)
+    got = repeated_text.without_repeated_text(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    windows = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for r in got:
+        text = texts[r.doc_id]
+        gone = {j for i in range(len(text) - 199) if windows[text[i : i + 200]] > 1 for j in range(i, i + 200)}
+        assert r.n_removed == len(gone)
+
+
 def test_near_duplicates_follow_chains(docs, nothing):
     sets = []
     for d, t, *_ in ROWS:

@@ -5,8 +5,11 @@ smallest hash of the 40-byte strings in it, so equal windows always meet, and a
 run of neighbouring windows travels as one piece of text. Equal pieces count
 once. Where different pieces share a smallest hash, their suffixes are sorted by
 induced sorting, and windows with a common prefix of the full length are found
-side by side. A shard is sorted in blocks of whole groups, and the queues of a
-large group move to disk.
+side by side. A shard is sorted in blocks of whole groups.
+
+A common phrase can be the smallest hash of very many pieces. Such a group is
+dealt again by the smallest hash in another order, which equal windows share as
+well, until its parts are small enough to be sorted in one task.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ from tripflow.plans.tables import read_table
 ANCHOR = 40
 #: Bytes of text that are sorted at once, and more only if one group needs it.
 BLOCK = 4_000_000
+#: Bytes of different pieces with one smallest hash above which they are dealt again.
+LARGEST_GROUP = 8_000_000
+#: Orders of the hashes; pieces that all of them leave together are nearly equal.
+ORDERS = 16
 
 _BYTES = np.random.default_rng(20240229).integers(0, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -50,15 +57,21 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - n)], values[width - n :]) if width > n else values
 
 
-def _pieces(size: int):
+def _raw(text: str | bytes) -> bytes:
+    return text if isinstance(text, bytes) else text.encode()
+
+
+def _pieces(size: int, order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for text_no, text in zip(batch.column("text_no").to_pylist(), batch.column("text").to_pylist()):
-                raw = text.encode()
+                raw = _raw(text)
                 if len(raw) < size:
                     continue
                 hashes = anchor_hashes(raw)
+                if order:
+                    hashes = mixed(hashes ^ np.uint64(order * _BASE % 2**64))
                 least = smallest(hashes, size - ANCHOR + 1)
                 a = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
                 b = np.append(a[1:], len(least)) + size - 1
@@ -78,7 +91,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cut = []
         for text, pieces in zip(batch.column("text").to_pylist(), batch.column("pieces").to_pylist()):
-            raw = text.encode()
+            raw = _raw(text)
             cut += [(p["anchor"], p["piece"], raw[p["a"] : p["b"]]) for p in pieces]
         columns = zip(*cut) if cut else [()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], names=["anchor", "piece", "bytes"])
@@ -118,20 +131,31 @@ def _sorted_blocks(size: int):
 SPANS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 
 
-def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, size: int, order: int = 0) -> DataFrame:
     """``text_no`` and the ``spans`` (bytes from ``a`` to ``b``) that repeated windows cover.
 
-    ``texts`` has distinct ``text``s and their ``text_no``.
+    ``texts`` has distinct ``text``s (strings or bytes) and their ``text_no``.
+    ``order`` chooses the order in which hashes are the smallest.
     """
-    pieces = stored(texts.mapInArrow(_pieces(size), "text_no long, anchor long, piece long, a int, b int, again boolean"), "text-pieces")
+    pieces = stored(texts.mapInArrow(_pieces(size, order), "text_no long, anchor long, piece long, a int, b int, again boolean"), "text-pieces")
     # Most smallest hashes belong to one piece only, which then repeats nothing and goes no further.
     met = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).filter("n > 1 or again").select("anchor")
     pieces = stored(pieces.join(met, "anchor", "left_semi"), "met-pieces")
     distinct = stored(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("text_no", "a", "b")).alias("one"), F.max("again").alias("again")), "distinct-pieces")
-    mixed_anchors = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).filter("kinds > 1 or again").select("anchor")
-    wanted = distinct.drop("again").join(mixed_anchors, "anchor").groupBy("one.text_no").agg(F.collect_list(F.struct("anchor", "piece", "one.a", "one.b")).alias("pieces"))
-    shards = texts.join(wanted, "text_no").mapInArrow(_cut, "anchor long, piece long, bytes binary").repartition("anchor").sortWithinPartitions("anchor")
+    sums = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again"), F.sum(F.col("one.b") - F.col("one.a")).alias("size"))
+    large = (F.col("kinds") > 1) & (F.col("size") > LARGEST_GROUP) & F.lit(order + 1 < ORDERS)
+    groups = stored(sums.filter("kinds > 1 or again").select("anchor", large.alias("large")), "piece-groups")
+
+    def cut(anchors: DataFrame) -> DataFrame:
+        wanted = distinct.select("anchor", "piece", "one").join(anchors.select("anchor"), "anchor").groupBy("one.text_no").agg(F.collect_list(F.struct("anchor", "piece", "one.a", "one.b")).alias("pieces"))
+        return texts.join(wanted, "text_no").mapInArrow(_cut, "anchor long, piece long, bytes binary")
+
+    shards = cut(groups.filter("not large")).repartition("anchor").sortWithinPartitions("anchor")
     in_part = shards.mapInArrow(_sorted_blocks(size), "anchor long, piece long, spans array<struct<a:int,b:int>>")
+    if not groups.filter("large").isEmpty():
+        dealt = stored(cut(groups.filter("large")).withColumn("text_no", F.monotonically_increasing_id()), "large-groups")
+        again = repeated_spans(dealt.select("text_no", F.col("bytes").alias("text")), size, order + 1)
+        in_part = in_part.unionByName(dealt.join(again, "text_no").select("anchor", "piece", "spans"))
     # A piece found twice is repeated as a whole.
     whole = distinct.filter("n > 1").select("anchor", "piece", F.lit(None).cast("array<struct<a:int,b:int>>").alias("spans"))
     verdicts = stored(whole.unionByName(in_part.join(whole.select("anchor", "piece"), ["anchor", "piece"], "left_anti")), "repeated-pieces")
