@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import parse_distance, parse_grouped_int
-from tripflow.functions.timestamps import parse_trip_time, sheet_hour_of_day
+from tripflow.functions.timestamps import parse_doc_time, parse_feed_time, parse_trip_time, sheet_hour_of_day
 from tripflow.functions.trip import trip_minutes
-from tripflow.operators.trend import fit_trend
+from tripflow.operators.records import quarantine_bad_lines
+from tripflow.operators.trend import fit_trend, series_moments
 from tripflow.sinks import archive
 from tripflow.sources.objects import read_volume_csv
 from tripflow.sources.topic import position_id
@@ -31,12 +32,33 @@ def one(spark, text, parse):
         ("2020-00025-01 00:00:00", dt.datetime(2022, 1, 1)),
         ("2020-01-01 00:00:" + "9" * 40, None),
         ("2020-01-01 00:00:" + "9" * 18, None),
+        ("0002020-01-01 00:00:00", dt.datetime(2020, 1, 1)),
+        ("9999999-01-01 00:00:00", None),
+        ("300000-01-01 00:00:00", None),
+        ("2020-" + "9" * 12 + "-01 00:00:00", None),
+        ("9" * 30 + "-01-01 00:00:00", None),
     ],
 )
 def test_digit_runs_of_any_length(spark, text, expected):
     assert one(spark, text, parse_trip_time) == expected
 
 
+def test_far_years_never_fail_a_job(spark):
+    assert one(spark, "+300000-01-01T00:00:00Z", parse_doc_time) is None
+    assert one(spark, "2020-01-01T00:00:00Z", parse_doc_time) == dt.datetime(2020, 1, 1)
+    assert one(spark, "Wed Jan 01 00:28:15 UTC +300000", parse_feed_time) is None
+    assert one(spark, "Wed Jan 01 00:28:15 UTC 2020", parse_feed_time) == dt.datetime(2020, 1, 1, 0, 28, 15)
+    line = "1,9999999-01-01 00:00:00,2020-01-01 00:00:00,1,1.2,1,N,5,6,1"
+    bad = quarantine_bad_lines(spark.createDataFrame([(1, line)], "msg_id long, value string")).collect()
+    assert [(r.value, r.reason) for r in bad] == [(line, "bad_time")]
+
+
+def test_a_sum_beyond_64_bits_is_null_for_its_series_only(spark):
+    points = spark.createDataFrame([("a", 2, 2**63 - 1), ("a", 3, 2**63 - 1), ("b", 1, 3), ("b", 2, 5)], "series string, x int, y long")
+    found = {r.series: (r.sum_x, r.sum_y, r.sum_xy, r.mean_y) for r in series_moments(points).collect()}
+    assert found == {"a": (5, None, None, float(2**63)), "b": (3, 8, 13, 4.0)}
+
+
 @pytest.mark.parametrize("end", ["\n", "\r", "\r\n"])
 def test_line_ends_are_not_part_of_numbers_or_hours(spark, end):
     assert one(spark, "1.20" + end, parse_distance) is None

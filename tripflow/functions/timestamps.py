@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 # after the seconds is ignored.
 LENIENT_TRIP_TIME = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 
+# The same with a year of at most five digits. Spark's parser fails the job, even
+# in its "try" form, on a year that a timestamp cannot hold (after 294247).
+NEAR_TRIP_TIME = r"^([0-9]{1,5})-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+
+# Years further than this from year 0 are beyond any timestamp.
+MAX_YEAR = 1_000_000
+
 # Seconds from the epoch that a timestamp in microseconds can hold.
 MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
@@ -46,10 +53,10 @@ def parse_trip_time(text: Column | str) -> Column:
     :func:`tripflow.session.use_utc`).
     """
     text = _col(text)
-    prefix = F.regexp_extract(text, LENIENT_TRIP_TIME, 0)
     # In-range values (nearly every row) parse directly, referencing the
     # extracted prefix once; only out-of-range fields take the roll-over path.
-    return F.coalesce(F.try_to_timestamp(prefix, F.lit("y-M-d H:m:s")), _rolled_over(prefix))
+    near = F.try_to_timestamp(F.regexp_extract(text, NEAR_TRIP_TIME, 0), F.lit("y-M-d H:m:s"))
+    return F.coalesce(near, _rolled_over(F.regexp_extract(text, LENIENT_TRIP_TIME, 0)))
 
 
 def _rolled_over(prefix: Column) -> Column:
@@ -66,16 +73,11 @@ def _rolled_over(prefix: Column) -> Column:
     hour = F.get(parts, 3).try_cast("long")
     minute = F.get(parts, 4).try_cast("long")
     second = F.get(parts, 5).try_cast("long")
-    first_of_month = F.try_make_timestamp(
-        F.try_add(year, F.floor(month0 / 12).cast("long")).try_cast("int"),
-        (F.pmod(month0, F.lit(12)) + 1).cast("int"),
-        F.lit(1),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-        F.lit("UTC"),
+    years = F.try_add(year, F.floor(month0 / 12).cast("long"))
+    first_of_month = F.make_date(
+        F.when(years.between(-MAX_YEAR, MAX_YEAR), years).cast("int"), (F.pmod(month0, F.lit(12)) + 1).cast("int"), F.lit(1)
     )
-    seconds = F.unix_seconds(first_of_month)
+    seconds = F.unix_date(first_of_month).cast("long") * 86400
     for count, size in ((day - 1, 86400), (hour, 3600), (minute, 60), (second, 1)):
         seconds = F.try_add(seconds, F.try_multiply(count, F.lit(size)))
     # A text that does not match leaves every part null, hence a null result.
@@ -113,15 +115,19 @@ def parse_feed_time(text: Column | str) -> Column:
 
     Spark formats the weekday but does not parse it, so the first four
     characters (weekday and space) are skipped unchecked. Any zone other than
-    ``UTC`` gives null.
+    ``UTC`` gives null, as does a year of more than five digits.
     """
     text = _col(text)
     return F.when(
-        F.substring(text, 4, 1) == " ",
+        (F.substring(text, 4, 1) == " ") & (F.length(text) <= len("Wed Jan 01 00:00:00 UTC +99999")),
         F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit(FEED_TIME_PARSE)),
     )
 
 
 def parse_doc_time(text: Column | str) -> Column:
-    """Parse ``yyyy-MM-ddTHH:mm:ssZ`` search-document text into a timestamp."""
-    return F.try_to_timestamp(_col(text), F.lit(DOC_TIME_FORMAT))
+    """Parse ``yyyy-MM-ddTHH:mm:ssZ`` search-document text into a timestamp.
+
+    Other shapes, and years of more than five digits, give null.
+    """
+    text = _col(text)
+    return F.when(F.length(text) <= len("+99999-01-01T00:00:00Z"), F.try_to_timestamp(text, F.lit(DOC_TIME_FORMAT)))

@@ -42,16 +42,20 @@ def usable_points(series: DataFrame) -> DataFrame:
 
 
 def series_moments(points: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFrame:
-    """Per series: point count, means and the sums the trend is built from."""
-    x, y = F.col("x").cast("long"), F.col("y").cast("long")
+    """Per series: point count, means and the sums the trend is built from.
+
+    A sum that 64 bits cannot hold is null, for its own series only.
+    """
+    # Summed as decimals, which hold any sum of 64-bit volumes.
+    x, y = F.col("x").cast("decimal(10,0)"), F.col("y").cast("decimal(19,0)")
     return points.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("points"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
-        F.sum(x).alias("sum_x"),
-        F.sum(y).alias("sum_y"),
-        F.sum(x * x).alias("sum_xx"),
-        F.sum(x * y).alias("sum_xy"),
+        F.avg(x.cast("double")).alias("mean_x"),
+        F.avg(y.cast("double")).alias("mean_y"),
+        F.sum(x).try_cast("long").alias("sum_x"),
+        F.sum(y).try_cast("long").alias("sum_y"),
+        F.sum(x * x).try_cast("long").alias("sum_xx"),
+        F.sum(x * y).try_cast("long").alias("sum_xy"),
     )
 
 
