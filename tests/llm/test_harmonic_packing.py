@@ -33,7 +33,8 @@ def check_sequences(places, size):
 def test_every_length_is_cut_into_pieces_that_fill_their_share(size):
     for n, pieces in enumerate(cuts(size)):
         assert sum(pieces) == n and all(p > 0 for p in pieces)
-        assert sum(size / (size // p) - p for p in pieces) <= 2 * CUT_COST
+        # Never worse than powers of two, which leave no padding.
+        assert sum(size / (size // p) - p + CUT_COST for p in pieces) <= CUT_COST * n.bit_count() + 1e-9
 
 
 @pytest.mark.parametrize("documents", [0, 1, 7, 3000])
