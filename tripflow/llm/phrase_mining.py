@@ -34,18 +34,27 @@ _STOPS = [ord(c) for c in ".,;:!?"] + [(0x0A, 0x0D)]
 PIECE_ENDS = ~bytes_but(*_STOPS)
 WORD_BYTES = bytes_but(0x20, 0x09, *_STOPS)
 
-# Word i of ``words``, in language i of ``langs``, is number i + 1 in the text of ``length`` numbers.
-SHARDS = "shard long, langs array<string>, words array<string>, length long, left binary, right binary"
+# ``words`` holds all different words, a line each, the first ``lang_words[0]`` in the first language and so on.
+# Word i is number i + 1 in the text of ``length`` numbers.
+SHARDS = "shard long, langs array<string>, lang_words array<long>, words binary, length long, left binary, right binary"
+
+
+def _compressed(data: bytes) -> bytes:
+    """Compressed bytes after the number of bytes they were."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2**32 as compressed bytes, all their lowest bytes first."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return _compressed(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, decompressed_size=4 * n, codec="zstd"), np.uint8)
+    planes = np.frombuffer(_restored(data), np.uint8)
     return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
 
 
@@ -63,8 +72,9 @@ def _shard(number: int, words: list[pa.Array], langs: list[pa.Array], pieces: li
     return pa.RecordBatch.from_arrays(
         [
             pa.array([number]),
-            one(lang.dictionary.take(pa.array(pairs // n_words))),
-            one(word.dictionary.take(pa.array(pairs % n_words))),
+            one(lang.dictionary),
+            one(pa.array(np.bincount(pairs // n_words, minlength=len(lang.dictionary)))),
+            pa.array([_compressed("\n".join(word.dictionary.take(pa.array(pairs % n_words)).to_pylist()).encode())]),
             pa.array([len(text)]),
             pa.array([_packed(index.left)]),
             pa.array([_packed(index.right)]),
@@ -95,7 +105,9 @@ class Shard:
     """A shard's index and its words, from a row of the stored shards."""
 
     def __init__(self, row: dict[str, pa.Scalar]):
-        self.langs, self.words = row["langs"].values, row["words"].values
+        lang_words = row["lang_words"].values.to_numpy()
+        self.langs = row["langs"].values.take(pa.array(np.repeat(np.arange(len(lang_words)), lang_words)))
+        self.words = pa.array(_restored(row["words"].as_py()).decode().split("\n"))
         left, right = (_unpacked(row[side].as_py(), row["length"].as_py()) for side in ("left", "right"))
         self.index = PhraseIndex(left, right, len(self.words) + 1)
         lang, word = (pd.util.hash_array(names.to_numpy(zero_copy_only=False)) for names in (self.langs, self.words))
