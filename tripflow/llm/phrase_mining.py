@@ -114,9 +114,13 @@ class Shard:
         self.hashes = np.append(np.uint64(0), word * np.uint64(3) + lang)
 
     def hashed(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Hashes of word pairs, the same in every shard."""
+        """Hashes of word pairs, the same in every shard.
+
+        Of 40 bits, which take less room in a shuffle. Rare pairs that share one
+        are still rare together, unless there are many times 2**40 pairs.
+        """
         mixed = self.hashes[first] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[second]
-        return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+        return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(24)).view(np.int64)
 
     def counted(self, phrases: Phrases) -> pa.Table:
         words = [self.words.take(pa.array(w - 1)) for w in phrases.words]
