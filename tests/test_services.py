@@ -29,7 +29,7 @@ class BusyOnce:
 
 def test_only_rejected_items_are_sent_again(tmp_path):
     docs = list("abcde")
-    assert search._send(BusyOnce(str(tmp_path)), "i", [None] * 5, docs, "k", 3, 0) == 0
+    assert search.send_request(BusyOnce(str(tmp_path)), "i", [None] * 5, docs, "k", 3, 0) == [201] * 5
     assert (tmp_path / "k-retry1").read_text().split() == ["a", "c", "e"]
 
 

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 
 from tripflow.functions.trip import now_literal
 from tripflow.operators import records as rec
-from tripflow.sinks import archive, search, table, topic
+from tripflow.sinks import archive, resend, search, table, topic
 from tripflow.sinks.delivery import TripTargets, create_trip_tables, deliver_batch
 
 LINE = "1,Wed Jan 01 00:28:15 UTC 2020,Wed Jan 01 00:33:03 UTC 2020,4,1.2,18.0,238,239"
@@ -80,8 +80,8 @@ def test_bulk_index_bounded_requests_and_failures(spark, scratch_dir):
     root = fresh(scratch_dir, "index")
     report = search.bulk_index(docs.repartition(4), search.FolderIndex(root), max_docs=20)
     assert sum(r.sent for r in report) == 250 and all(r.failed == 0 for r in report)
-    files = glob.glob(os.path.join(root, "*.parquet"))
-    assert all(pq.ParquetFile(f).metadata.num_rows <= 20 for f in files)
+    files = glob.glob(os.path.join(root, "*", "*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.num_rows <= 20 for f in files)
     assert search.read_index(spark, root).count() == 250
     with pytest.raises(RuntimeError):
         search.bulk_index(docs, FailingIndex())
@@ -186,12 +186,93 @@ def test_http_sender_body_and_statuses(monkeypatch):
     ]
 
 
-def test_retried_requests_overwrite_their_own_files(spark, scratch_dir):
+class DownForSecond(search.FolderIndex):
+    """An index that takes the first documents of a run and then is gone."""
+
+    def send(self, index, ids, docs, request_key=None):
+        if "second" in docs:
+            raise ConnectionError("index unavailable")
+        return super().send(index, ids, docs, request_key)
+
+
+def test_a_failed_run_leaves_no_documents(spark, scratch_dir):
     root = fresh(scratch_dir, "retry")
-    index = search.FolderIndex(root)
-    index.send("i", [None, None], ["a", "b"], request_key="run-3-0-0")
-    index.send("i", [None, None], ["a", "b"], request_key="run-3-0-0")
-    assert search.read_index(spark, root).count() == 2
+    docs = spark.createDataFrame([("i", "first"), ("i", "second")], "index_name string, doc string").coalesce(1)
+    with pytest.raises(Exception, match="index unavailable"):
+        search.bulk_index(docs, DownForSecond(root), max_docs=1)
+    search.bulk_index(docs, search.FolderIndex(root), max_docs=1)
+    assert sorted(r.doc for r in search.read_index(spark, root).collect()) == ["first", "second"]
+
+
+def test_the_offline_index_lies_on_any_storage_of_spark(spark, scratch_dir):
+    # A file system that only Spark knows: its checksummed local one by URI, with a blank in the path.
+    root = "file://" + fresh(scratch_dir, "on storage")
+    search.bulk_index(spark.createDataFrame([("i", "a")], "index_name string, doc string"), search.FolderIndex(root))
+    assert search.read_index(spark, root).count() == 1
+
+
+def test_a_busy_engine_is_asked_again(monkeypatch):
+    import io
+    import json
+    import urllib.error
+    import urllib.request
+
+    replies = [429, 503, None, [201, 429], [200]]
+
+    def fake_urlopen(request, timeout):
+        # Made-up replies: two for the whole request, no reply, then one for each item.
+        reply = replies.pop(0)
+        if reply is None:
+            raise TimeoutError
+        if isinstance(reply, int):
+            raise urllib.error.HTTPError(request.full_url, reply, "busy", {}, None)
+        return io.BytesIO(json.dumps({"items": [{"index": {"status": s}} for s in reply]}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    sender = search.HttpBulkSender("http://search.example:9200")
+    assert search.send_request(sender, "i", ["a", "b"], ["{}", "{}"], "k", 4, 0) == [201, 200] and not replies
+    replies += [None, 429, 429]
+    # Without an id, what may have been indexed is not sent again; and attempts end.
+    assert search.send_request(sender, "i", [None], ["{}"], "k", 4, 0) == [None]
+    assert search.send_request(sender, "i", ["a"], ["{}"], "k", 1, 0) == [429] and not replies
+    replies += [400]
+    with pytest.raises(urllib.error.HTTPError):
+        sender.send("i", ["a"], ["{}"])
+
+
+class PickyIndex:
+    """Takes documents that say so, answers others as they say, and notes each request."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def send(self, index, ids, docs, request_key=None):
+        with open(os.path.join(self.folder, request_key), "w") as f:
+            f.write(" ".join(ids))
+        return [{"ok": 201, "late": 429 if "retry" not in request_key else 201, "bad": 400, "busy": 429}[d] for d in docs]
+
+
+def test_only_writes_that_can_succeed_are_sent_again(spark, scratch_dir):
+    t = dt.datetime(2020, 2, 1)
+    hour = dt.timedelta(hours=1)
+    # Made-up write log: id, document, time, text, first status.
+    log = [
+        (1, "a", t, "ok", 429), (2, "b", t, "ok", None), (3, "b", t - hour, "bad", 201), (4, "c", t, "ok", 429), (5, "c", t + hour, "ok", 200),
+        (6, "d", t, "bad", 400), (7, "e", t, "ok", 429), (8, "e", t + hour, "bad", 409), (9, "e", t + hour, None, 429), (10, "A", t, "late", 429),
+        (11, "f", t, "busy", None), (12, "g", t, "bad", 429), (13, "h", t, "ok", 200), (14, "h", t, "late", 429),
+    ]
+    writes = spark.createDataFrame([("i", d, n, at, text, s) for n, d, at, text, s in log], "index_name string, doc_id string, write_id long, written_at timestamp, doc string, status int")
+    requests, refused = fresh(scratch_dir, "requests"), f"refused_{uuid.uuid4().hex[:8]}"
+    os.makedirs(requests)
+    resend.create_refused_table(spark, refused, fresh(scratch_dir, "refused"))
+    for _ in range(2):
+        sent = resend.resend_writes(writes.coalesce(1), PickyIndex(requests), refused, attempts=2, wait=0)
+        assert {r.write_id: r.status for r in sent.collect()} == {1: 429, 2: None, 7: 429, 10: 429, 11: None, 12: 429, 14: 429}
+        # Running the batch again replaces its refused writes.
+        assert {r.write_id: r.status for r in spark.table(refused).collect()} == {6: 400, 8: 409, 11: 429, 12: 400}
+        assert spark.table(refused).count() == 4
+    again = [set(open(os.path.join(requests, name)).read().split()) for name in os.listdir(requests) if "retry" in name]
+    assert set().union(*again) == {"A", "f", "h"} and not any("retry2" in name for name in os.listdir(requests))
 
 
 def test_bucket_ingest_keeps_odd_keys_and_skips_junk(spark, scratch_dir):

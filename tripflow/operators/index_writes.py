@@ -7,7 +7,7 @@ index holds, per id, the document of the latest write: greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,9 @@ from tripflow.functions.timestamps import parse_doc_time
 # Item statuses that mean the write was accepted.
 ACCEPTED_STATUSES = (200, 201)
 
+# The item status of a busy index. Like no answer at all, it means: try again.
+BUSY_STATUS = 429
+
 # Relative standard deviation of the distinct-document estimate.
 DISTINCT_RSD = 0.01
 
@@ -55,6 +58,34 @@ def latest_docs(writes: DataFrame) -> DataFrame:
     )
 
 
+def _is_accepted() -> Column:
+    return F.coalesce(F.col("status").isin(*ACCEPTED_STATUSES), F.lit(False))
+
+
+def _can_be_retried() -> Column:
+    return F.col("status").isNull() | (F.col("status") == BUSY_STATUS)
+
+
+def writes_to_resend(writes: DataFrame) -> DataFrame:
+    """Writes that were turned away for the moment and are still the latest of their document.
+
+    Refused writes and writes without a document do not count. Of the rest, the
+    latest write of a document decides: if it was accepted, nothing is sent
+    again, so no document replaces a newer one. One row per ``index_name`` and
+    ``doc_id`` with ``write_id``, ``doc`` and the first ``status``.
+    """
+    counted = writes.where(F.col("doc").isNotNull() & (_is_accepted() | _can_be_retried()))
+    # Accepted documents are not needed any more, so their texts stay out of the shuffle.
+    text = F.when(_can_be_retried(), F.col("doc")).alias("doc")
+    last = counted.groupBy(*DOC_KEYS).agg(F.max(F.struct("written_at", "write_id", text, "status")).alias("_w"))
+    return last.where(F.col("_w.doc").isNotNull()).select(*DOC_KEYS, "_w.write_id", "_w.doc", "_w.status")
+
+
+def refused_writes(writes: DataFrame) -> DataFrame:
+    """Writes that the index will never take as they are, with its status."""
+    return writes.where(~_is_accepted() & ~_can_be_retried()).select(*DOC_KEYS, "write_id", "doc", "status")
+
+
 def bulk_write_report(writes: DataFrame) -> DataFrame:
     """Per index: writes, accepted, rejected, unanswered and distinct documents."""
     status = F.col("status")

@@ -18,7 +18,7 @@ from tripflow.operators import index_writes as iw
 from tripflow.operators import records as rec
 from tripflow.plans.tables import RAW_TOPIC, out_records, raw_records, read_table
 from tripflow.session import work_dir
-from tripflow.sinks import archive, search, table, topic
+from tripflow.sinks import archive, resend, search, table, topic
 from tripflow.sinks.delivery import TABLE_TRIP_COLUMNS, TripTargets, create_trip_tables, deliver_batch
 
 INDEX_PREFIX = "tripdocs_"
@@ -108,6 +108,29 @@ def upsert_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners
 
 
+RETRY_REJECTED_WRITES_SQL = """
+WITH counted AS (
+    SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY written_at DESC, write_id DESC) AS age
+    FROM doc_writes WHERE doc IS NOT NULL AND (status IS NULL OR status IN (200, 201, 429))
+)
+SELECT index_name, doc_id, write_id, doc, status FROM counted WHERE age = 1 AND (status IS NULL OR status = 429)
+"""
+
+
+def retry_rejected_writes(
+    spark: SparkSession, data_dir: str, sender=None, refused_table: str | None = None, attempts: int = 3, batch_id: int = 0
+) -> DataFrame:
+    """Send index writes again that met a busy index, and write refused ones to a table; return those sent.
+
+    Without a ``sender`` or a ``refused_table``, the documents go to an offline
+    index and the refused writes to a new table, both in the work location.
+    """
+    refused_table = refused_table or _table_name("refused_writes")
+    resend.create_refused_table(spark, refused_table, work_dir(spark, "refused-writes"))
+    sender = sender or search.FolderIndex(work_dir(spark, "index-retries"))
+    return resend.resend_writes(read_table(spark, data_dir, "doc_writes"), sender, refused_table, attempts, batch_id=batch_id)
+
+
 EXPORT_CSV_SQL = """
 WITH rec AS (SELECT DISTINCT msg_id, value FROM out_messages WHERE value IS NOT NULL AND value <> ''),
 s AS (SELECT string_split(value, ',') AS a FROM rec)

@@ -30,6 +30,7 @@ from tripflow.operators.records import quarantine_bad_lines
 from tripflow.sinks.search import bulk_index, source_doc_id
 from tripflow.sinks.table import create_partitioned_table, replace_batch
 from tripflow.sinks.topic import write_topic
+from tripflow.sources.topic import KAFKA_STRIDE, PARTITION_STRIDE
 
 TRIP_TABLE_SCHEMA = (
     "msg_id bigint, vendor_id string, pickup_at timestamp, dropoff_at timestamp, trip_minutes int, "
@@ -134,7 +135,7 @@ def deliver_batch(
             processed_at = F.timestamp_seconds(F.col("ingested_at"))
             docs = written.select(
                 daily_index_name(targets.index_prefix, processed_at).alias("index_name"),
-                source_doc_id(targets.source_topic).alias("doc_id"),
+                source_doc_id(targets.source_topic, stride=KAFKA_STRIDE if targets.kafka_options else PARTITION_STRIDE).alias("doc_id"),
                 trip_json().alias("doc"),
             )
             bulk_index(docs, targets.index, doc_id="doc_id")

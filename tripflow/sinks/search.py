@@ -8,10 +8,10 @@ item fails the job.
 
 The transport is a *sender*: an object with ``send(index, ids, docs,
 request_key) -> statuses``; the key names the request the same way in every
-attempt of a task. :class:`FolderIndex` is the offline index (each request becomes
-one Parquet file under a folder, readable with :func:`read_index`);
-:class:`HttpBulkSender` posts the standard newline-delimited ``_bulk`` body to
-a search endpoint.
+attempt of a task. :class:`HttpBulkSender` posts the standard newline-delimited
+``_bulk`` body to a search endpoint. :class:`FolderIndex` is the offline index:
+Spark writes the documents it accepts to a folder on any storage that Spark can
+write, readable with :func:`read_index`.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
 
+from tripflow.session import work_dir
 from tripflow.sources.topic import PARTITION_STRIDE
 
 # The send function and senders run in executor Python workers, which may not
@@ -40,20 +41,20 @@ MAX_BYTES_PER_REQUEST = 5 * 1024 * 1024
 # Item statuses that count as success.
 OK_STATUSES = (200, 201)
 
-# Item statuses of an engine that is busy for now.
+# Statuses, of items or of whole requests, of an engine that is busy for now.
 RETRY_STATUSES = (429, 503)
 
-REPORT_SCHEMA = "index_name string, sent long, failed long"
+# One row per document with the engine's last answer, null if none came.
+ANSWERS_SCHEMA = "index_name string, doc_id string, doc string, status int"
 
 
 class FolderIndex:
-    """Offline search index: each bulk request is written as one Parquet file.
+    """Offline search index: a folder of Parquet files that Spark writes.
 
-    Rows are ``index_name, doc_id, doc, indexed_at``; a document indexed again
-    under the same id replaces the earlier one when read with
-    :func:`read_index`. A request that carries a ``request_key`` is written
-    under that name, so a retried task attempt overwrites its own earlier
-    requests instead of adding copies.
+    Rows are ``index_name, doc_id, doc, status, indexed_at``; a document indexed
+    again under the same id replaces the earlier one when read with
+    :func:`read_index`. Documents appear when their run has ended, so a task
+    that is run again, or a run that fails, leaves no copies.
     """
 
     def __init__(self, root: str):
@@ -61,26 +62,8 @@ class FolderIndex:
 
     def send(
         self, index: str, ids: Sequence[str | None], docs: Sequence[str], request_key: str | None = None
-    ) -> list[int]:
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        table = pa.table(
-            {
-                "index_name": [index] * len(docs),
-                "doc_id": list(ids),
-                "doc": list(docs),
-                "indexed_at": [time.time_ns()] * len(docs),
-            }
-        )
-        if "://" in self.root:
-            fs, path = pafs.FileSystem.from_uri(self.root)
-        else:
-            fs, path = pafs.LocalFileSystem(), self.root.removeprefix("file:")
-        fs.create_dir(path, recursive=True)
-        name = request_key or uuid.uuid4().hex
-        pq.write_table(table, f"{path}/bulk-{name}.parquet", filesystem=fs)
+    ) -> list[int | None]:
+        """Accept every document."""
         return [201] * len(docs)
 
 
@@ -94,7 +77,9 @@ class HttpBulkSender:
 
     def send(
         self, index: str, ids: Sequence[str | None], docs: Sequence[str], request_key: str | None = None
-    ) -> list[int]:
+    ) -> list[int | None]:
+        """The status of every document; null for all of them if no answer came."""
+        import urllib.error
         import urllib.request
 
         lines = []
@@ -104,8 +89,16 @@ class HttpBulkSender:
             lines.append(doc)
         body = ("\n".join(lines) + "\n").encode("utf-8")
         request = urllib.request.Request(f"{self.endpoint}/_bulk", data=body, headers=self.headers, method="POST")
-        with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            answer = json.loads(response.read())
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                answer = json.loads(response.read())
+        except urllib.error.HTTPError as error:
+            # A busy engine turns the whole request away; anything else is a fault.
+            if error.code not in RETRY_STATUSES:
+                raise
+            return [error.code] * len(docs)
+        except (urllib.error.URLError, TimeoutError):
+            return [None] * len(docs)
         return [int(next(iter(item.values())).get("status", 0)) for item in answer.get("items", [])]
 
 
@@ -125,23 +118,30 @@ def _requests(rows: pd.DataFrame, max_docs: int, max_bytes: int) -> Iterator[tup
             yield index, ids, docs
 
 
-def _send(sender, index: str, ids: list, docs: list, key: str, retries: int, wait: float) -> int:
-    """Send one request, then only its rejected items again; return how many failed for good."""
-    failed = 0
+def send_request(
+    sender, index: str, ids: Sequence[str | None], docs: Sequence[str], key: str, retries: int, wait: float
+) -> list[int | None]:
+    """Send one request, then only the items turned away for now again; return each item's last status.
+
+    An item without an answer may have been indexed, so it is sent again only
+    under an id.
+    """
+    last: list[int | None] = [None] * len(docs)
+    left = list(range(len(docs)))
     for attempt in range(retries + 1):
         # The first request keeps its plain name; each retry gets one of its own.
-        statuses = list(sender.send(index, ids, docs, request_key=f"{key}-retry{attempt}" if attempt else key))
-        statuses += [0] * (len(docs) - len(statuses))
-        again = [i for i, s in enumerate(statuses) if s in RETRY_STATUSES]
-        failed += sum(s not in OK_STATUSES and s not in RETRY_STATUSES for s in statuses)
-        if not again or attempt == retries:
+        name = f"{key}-retry{attempt}" if attempt else key
+        statuses = list(sender.send(index, [ids[i] for i in left], [docs[i] for i in left], request_key=name))
+        for i, status in zip(left, statuses + [None] * len(left)):
+            last[i] = status
+        left = [i for i in left if last[i] in RETRY_STATUSES or (last[i] is None and ids[i] is not None)]
+        if not left or attempt == retries:
             break
-        ids, docs = [ids[i] for i in again], [docs[i] for i in again]
         time.sleep(wait * 2**attempt)
-    return failed + len(again)
+    return last
 
 
-def bulk_index(
+def answers(
     docs: DataFrame,
     sender,
     index: Column | str = "index_name",
@@ -149,17 +149,13 @@ def bulk_index(
     doc_id: Column | str | None = None,
     max_docs: int = MAX_DOCS_PER_REQUEST,
     max_bytes: int = MAX_BYTES_PER_REQUEST,
-    fail_on_error: bool = True,
     retries: int = 3,
     retry_wait: float = 0.1,
-) -> list:
-    """Index every document; return per-index ``(index_name, sent, failed)`` rows.
+) -> DataFrame:
+    """Every document with the status it got; reading the result sends the documents.
 
-    Runs as one job over ``docs`` without a shuffle: every task sends the
-    documents of its own partition. The report has one row per index. Items
-    that a busy engine rejects are sent again up to ``retries`` times, after
-    ``retry_wait`` seconds that double each time. A document without an index
-    name fails the job.
+    Runs without a shuffle: every task sends the documents of its own partition.
+    Write the result once and read that, as each use of it sends them again.
     """
 
     def col(c):
@@ -170,7 +166,6 @@ def bulk_index(
         (F.lit(None).cast("string") if doc_id is None else col(doc_id).cast("string")).alias("doc_id"),
         col(doc).alias("doc"),
     )
-
     run = uuid.uuid4().hex[:12]
 
     def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,20 +173,41 @@ def bulk_index(
 
         task = TaskContext.get()
         prefix = f"{run}-{task.stageId()}-{task.partitionId()}" if task else uuid.uuid4().hex
-        out = []
+        sent = 0
         for batch in batches:
             for name, ids, texts in _requests(batch, max_docs, max_bytes):
-                failed = _send(sender, name, ids, texts, f"{prefix}-{len(out)}", retries, retry_wait)
-                out.append((name, len(texts), failed))
-        if out:
-            yield pd.DataFrame(out, columns=["index_name", "sent", "failed"])
-
-    report = (
-        rows.mapInPandas(send_partition, REPORT_SCHEMA)
-        .groupBy("index_name")
-        .agg(F.sum("sent").alias("sent"), F.sum("failed").alias("failed"))
-        .collect()
-    )
+                statuses = send_request(sender, name, ids, texts, f"{prefix}-{sent}", retries, retry_wait)
+                sent += 1
+                yield pd.DataFrame({"index_name": name, "doc_id": ids, "doc": texts, "status": pd.array(statuses, "Int32")})
+
+    return rows.mapInPandas(send_partition, ANSWERS_SCHEMA)
+
+
+def kept_answers(docs: DataFrame, sender, max_docs: int = MAX_DOCS_PER_REQUEST, **options) -> DataFrame:
+    """Send every document once and keep what :func:`answers` returns.
+
+    The answers of the offline index are its documents; those of other engines
+    go to the session's work location.
+    """
+    spark = docs.sparkSession
+    folder = f"{sender.root}/run={uuid.uuid4().hex}" if isinstance(sender, FolderIndex) else work_dir(spark, "index-answers")
+    rows = answers(docs, sender, max_docs=max_docs, **options).withColumn("indexed_at", F.lit(time.time_ns()))
+    rows.write.option("maxRecordsPerFile", max_docs).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def bulk_index(docs: DataFrame, sender, fail_on_error: bool = True, max_docs: int = MAX_DOCS_PER_REQUEST, **options) -> list:
+    """Index every document; return per-index ``(index_name, sent, failed)`` rows.
+
+    ``options`` are those of :func:`answers`: the columns that hold ``index``,
+    ``doc`` and ``doc_id``, ``max_bytes``, and ``retries`` with their
+    ``retry_wait`` in seconds, which doubles each time. The report has one row
+    per index. A document without an index name fails the job.
+    """
+    send = kept_answers if isinstance(sender, FolderIndex) else answers
+    answered = send(docs, sender, max_docs=max_docs, **options)
+    accepted = F.coalesce(F.col("status").isin(*OK_STATUSES), F.lit(False))
+    report = answered.groupBy("index_name").agg(F.count("*").alias("sent"), F.count_if(~accepted).alias("failed")).collect()
     failed = sum(r.failed for r in report)
     if fail_on_error and failed:
         raise RuntimeError(f"{failed} bulk items failed: {[(r.index_name, r.failed) for r in report if r.failed]}")
@@ -204,7 +220,7 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
     A document indexed under an id keeps only its latest version; documents
     indexed without an id are all kept.
     """
-    rows = spark.read.parquet(root)
+    rows = spark.read.parquet(root).where(F.col("status").isin(*OK_STATUSES))
     with_id = rows.where(F.col("doc_id").isNotNull())
     latest = with_id.groupBy("index_name", "doc_id").agg(
         F.max(F.struct("indexed_at", "doc")).alias("_v")
@@ -212,14 +228,16 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
     return latest.unionByName(rows.where(F.col("doc_id").isNull()).select("index_name", "doc_id", "doc"))
 
 
-def source_doc_id(topic: str, msg_id: Column | str = "msg_id") -> Column:
+def source_doc_id(topic: str, msg_id: Column | str = "msg_id", stride: int = PARTITION_STRIDE) -> Column:
     """Document id of a record position: ``<topic>-<partition>-<offset>``.
 
+    ``stride`` is the number of offsets that a partition has among record ids.
+
     Derived from the source position, never from the content, so two equal
     trips at different positions stay two documents and a replayed batch
     overwrites its own documents.
     """
     m = F.col(msg_id) if isinstance(msg_id, str) else msg_id
-    partition = F.floor(m / F.lit(PARTITION_STRIDE)).cast("long")
-    offset = m - partition * F.lit(PARTITION_STRIDE)
+    partition = F.floor(m / F.lit(stride)).cast("long")
+    offset = m - partition * F.lit(stride)
     return F.concat_ws("-", F.lit(topic), partition.cast("string"), offset.cast("string"))
