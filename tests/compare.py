@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pandas as pd
 
@@ -10,6 +11,9 @@ import pandas as pd
 def _cell(v):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        # DuckDB hands its decimals to pandas as floats.
+        v = float(v)
     if isinstance(v, float):
         if v != v:
             return "NaN"

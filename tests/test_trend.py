@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from tests.conftest import data_root
 from tripflow.operators import trend
+from tripflow.plans import trend_jobs
 
 SHEET = [
     ("s", "2020/1/1 8:00", "2,286"),
@@ -98,3 +102,31 @@ def test_closed_form_equals_library_fit(spark, pts):
         assert closed.slope == pytest.approx(library.slope) and closed.intercept == pytest.approx(library.intercept)
         assert library.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
         assert library.intercept == pytest.approx(intercept, rel=1e-6, abs=1e-4)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_the_shape_of_the_day_beats_the_mean(spark, folder):
+    path = os.path.join(data_root(), folder)
+    earlier, later = trend_jobs._split_points(spark, path, trend_jobs.SPLIT_DATE)
+    mean = earlier.agg({"y": "avg"}).first()[0]
+    rows = trend_jobs.volume_model_forecast(spark, path).collect()
+    assert len(rows) == later.count() > 100 and all(r.forecast is not None for r in rows)
+    error = sum(abs(r.volume - r.forecast) for r in rows) / len(rows)
+    assert error <= 0.8 * sum(abs(r.volume - mean) for r in rows) / len(rows)
+    again = trend_jobs.volume_model_forecast(spark, path).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_forecasts_follow_a_series_once_it_has_points(spark):
+    shape = [10 * (x + 1) for x in range(24)]
+    usual = [(s, x, shape[x]) for s in "abc" for x in range(24) for _ in range(20)]
+    busy = [("busy", x, 3 * shape[x] + (500 if x == 4 else 0)) for x in range(24) for _ in range(200)]
+    points = spark.createDataFrame(usual + busy + [("rare", 5, 600)], "series string, x int, y long")
+    model = trend.fit_day_shape(points)
+    asked = spark.createDataFrame([("busy", 4), ("busy", 5), ("a", 5), ("rare", 5), ("new", 5)], "series string, x int")
+    found = {(r.series, r.x): r.forecast for r in trend.forecast_day_shape(asked, model).collect()}
+    assert found["busy", 4] == pytest.approx(650, rel=0.1) and found["busy", 5] == pytest.approx(180, rel=0.1)
+    # One point moves a forecast a little, and a new series gets the mean day.
+    assert found["a", 5] < found["new", 5] < found["rare", 5] < 300
+    nothing = trend.forecast_day_shape(asked, trend.fit_day_shape(points.limit(0))).collect()
+    assert [r.forecast for r in nothing] == [0.0] * 5

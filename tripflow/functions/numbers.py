@@ -19,6 +19,10 @@ DECIMAL_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
+# Money text: optional sign, up to 12 digits and up to two decimals.
+AMOUNT = r"^[+-]?([0-9]{1,12}(\.[0-9]{1,2})?|\.[0-9]{1,2})\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -61,3 +65,12 @@ def parse_float_text(text: Column | str) -> Column:
     """Decimal float text, or ``NaN``, as a 32-bit float, or null."""
     text = _col(text)
     return F.when(text.rlike(DECIMAL_FLOAT) | (text == "NaN"), text.try_cast("float"))
+
+
+def parse_amount(text: Column | str) -> Column:
+    """Money text, such as ``11.27``, ``-3`` or ``.5``, as an exact decimal, or null.
+
+    Surrounding spaces are ignored.
+    """
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(AMOUNT), trimmed.try_cast("decimal(14,2)"))

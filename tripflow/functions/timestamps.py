@@ -84,27 +84,28 @@ def _rolled_over(prefix: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds))
 
 
+def _sheet_time(text: Column | str) -> tuple[Column, Column]:
+    """The instant that volume-sheet text ``yyyy/M/d H:m`` names, or null, and its hour."""
+    parts = F.split(F.translate(F.regexp_extract(_col(text), SHEET_HOUR, 0), "/ :", ",,,"), ",")
+    year, month, day, hour, minute = (F.get(parts, i).try_cast("int") for i in range(5))
+    return F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")), hour
+
+
 def sheet_hour_of_day(text: Column | str) -> Column:
     """Hour of day of volume-sheet text ``yyyy/M/d H:m``, or null.
 
     The text must match exactly: a 4-digit year, 1-2 digit month, day, hour and
     minute, a real calendar date, hour 0-23 and minute 0-59.
     """
-    text = _col(text)
-    parts = F.split(F.translate(F.regexp_extract(text, SHEET_HOUR, 0), "/ :", ",,,"), ",")
-    hour = F.get(parts, 3).try_cast("int")
-    valid = F.try_make_timestamp(
-        F.get(parts, 0).try_cast("int"),
-        F.get(parts, 1).try_cast("int"),
-        F.get(parts, 2).try_cast("int"),
-        hour,
-        F.get(parts, 4).try_cast("int"),
-        F.lit(0),
-        F.lit("UTC"),
-    )
+    valid, hour = _sheet_time(text)
     return F.when(valid.isNotNull(), hour)
 
 
+def sheet_day(text: Column | str) -> Column:
+    """Date of volume-sheet text, null where :func:`sheet_hour_of_day` is null."""
+    return F.to_date(_sheet_time(text)[0])
+
+
 def format_feed_time(ts: Column | str) -> Column:
     """Render a timestamp as ``EEE MMM dd HH:mm:ss UTC yyyy`` (session zone UTC)."""
     return F.date_format(_col(ts), FEED_TIME_FORMAT)

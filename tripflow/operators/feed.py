@@ -6,7 +6,7 @@ hot key (a busy vendor or zone) is combined per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.records import OUTCOMES
@@ -87,3 +87,33 @@ def minutes_quantiles(trips: DataFrame, keys: tuple[str, ...]) -> DataFrame:
             F.col("_q")[1].cast("int").alias("p90_minutes"),
         )
     )
+
+
+def daily_revenue(lines: DataFrame) -> DataFrame:
+    """What passengers paid per pickup zone and day, each raw line counted once.
+
+    ``lines`` has a good trip's ``value``, ``pickup_zone``, ``pickup_at`` and the
+    decimals ``fare``, ``tip`` and ``total`` (null where the text is no amount).
+    A producer that tries again sends the same line at another position. Lines
+    are told apart by 128 bits of hashes, so their texts are not shuffled.
+    """
+    once = lines.select(
+        F.xxhash64("value").alias("_h1"),
+        F.xxhash64(F.reverse("value"), "value").alias("_h2"),
+        "pickup_zone",
+        F.to_date("pickup_at").alias("pickup_date"),
+        "fare",
+        "tip",
+        "total",
+    ).distinct()
+
+    def exact_sum(column: str, name: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)").alias(name)
+
+    return once.groupBy("pickup_zone", "pickup_date").agg(
+        F.count("*").alias("trips"),
+        F.count("total").alias("priced_trips"),
+        exact_sum("fare", "fares"),
+        exact_sum("tip", "tips"),
+        exact_sum("total", "revenue"),
+    )

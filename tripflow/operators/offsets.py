@@ -7,9 +7,12 @@ the group resumes, even when it is lower than an earlier one (a rewind).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Offsets that are matched with commits in one group.
+OFFSETS_AT_ONCE = 65_536
+
 PARTITION_KEYS = ("group_id", "topic", "topic_partition")
 
 
@@ -136,3 +139,78 @@ def consumer_stalls(records: DataFrame, commits: DataFrame, group_id: str, topic
         "last_committed_at",
         ((lag > 0) & behind).alias("stalled"),
     )
+
+
+def start_offsets(records: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """Where a group resumes a topic, as one row with the text that Kafka sources take.
+
+    Every partition of the topic's ``records`` is listed in ascending order: at
+    the group's latest commit, or at its first record if there is none. The
+    result is empty if the topic has no records.
+    """
+    known = records.groupBy("topic_partition").agg(F.min("msg_offset").alias("first"))
+    starts = known.join(resume_positions(commits, group_id, topic), "topic_partition", "left")
+    # A topic has few partitions, so their list fits in a row.
+    start = F.struct("topic_partition", F.coalesce("resume_offset", "first").alias("offset"))
+    listed = starts.agg(F.count("*").alias("partitions"), F.sort_array(F.collect_list(start)).alias("starts")).where("partitions > 0")
+    by_partition = F.map_from_entries(
+        F.transform("starts", lambda s: F.struct(s["topic_partition"].cast("string"), s["offset"]))
+    )
+    return listed.select(
+        F.lit(group_id).alias("group_id"),
+        F.lit(topic).alias("topic"),
+        "partitions",
+        F.to_json(F.create_map(F.lit(topic), by_partition)).alias("starting_offsets"),
+    )
+
+
+def _first_past(commits: DataFrame) -> DataFrame:
+    """From which offset on each commit is the earliest that has gone past it.
+
+    Only commits that go beyond all earlier ones matter. A row with a null time
+    ends each partition: no commit has gone past it.
+    """
+    at_once = commits.groupBy("topic_partition", "committed_at").agg(F.max("committed_offset").alias("end"))
+    earlier = Window.partitionBy("topic_partition").orderBy("committed_at").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.max("end").over(earlier), F.lit(0))
+    covered = at_once.withColumn("start", start).where(F.col("end") > F.col("start"))
+    ends = covered.groupBy("topic_partition").agg(F.max("end").alias("start"))
+    return covered.unionByName(ends, allowMissingColumns=True)
+
+
+def processing_times(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each record with the time of the earliest commit past it (``processed_at``, null if there is none).
+
+    Records and commits of one topic meet in order of offset, a bounded number
+    of offsets at a time: a commit that covers several such groups stands in each.
+    """
+    width = F.lit(OFFSETS_AT_ONCE)
+    marks = _first_past(commits)
+    first, last = F.floor(F.col("start") / width), F.floor((F.coalesce("end", F.col("start") + 1) - 1) / width)
+    marks = marks.withColumn("_group", F.explode(F.sequence(first, last))).select(
+        "topic_partition",
+        "_group",
+        F.greatest("start", F.col("_group") * width).alias("msg_offset"),
+        # Never null itself, so that the end of what is covered counts as well.
+        F.struct("committed_at").alias("_commit"),
+    )
+    both = records.withColumn("_group", F.floor(F.col("msg_offset") / width)).unionByName(
+        marks.withColumn("_is_mark", F.lit(True)), allowMissingColumns=True
+    )
+    before = Window.partitionBy("topic_partition", "_group").orderBy("msg_offset", F.asc_nulls_last("_is_mark")).rowsBetween(Window.unboundedPreceding, 0)
+    matched = both.withColumn("processed_at", F.last("_commit", ignorenulls=True).over(before)["committed_at"])
+    return matched.where("_is_mark IS NULL").select(*records.columns, "processed_at")
+
+
+def processing_delay(processed: DataFrame, target: float = 3.0) -> DataFrame:
+    """Per hour of publication: records, how many are unprocessed or met the ``target`` in seconds, and their delays."""
+    late = F.unix_micros("processed_at") - F.unix_micros("published_at")
+    # Whole microseconds are added up, so the result does not depend on their order.
+    delays = processed.withColumn("_delay", F.greatest(late, F.when(late.isNotNull(), F.lit(0))))
+    return delays.groupBy(F.date_trunc("hour", "published_at").alias("hour_start")).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("_delay").isNull()).alias("unprocessed"),
+        F.count_if(F.col("_delay") <= F.lit(round(target * 1_000_000))).alias("on_time"),
+        (F.sum("_delay") / F.count("_delay") / 1_000_000).alias("avg_delay"),
+        (F.max("_delay") / 1_000_000).alias("max_delay"),
+    )

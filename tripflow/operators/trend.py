@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import parse_grouped_int
-from tripflow.functions.timestamps import sheet_hour_of_day
+from tripflow.functions.timestamps import sheet_day, sheet_hour_of_day
+
+# Points of a mean day that a series, or one hour of it, must outweigh before its own volumes count more.
+SERIES_PRIOR, HOUR_PRIOR = 30, 10
+
 
 def to_series(volume: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFrame:
     """Map each volume-sheet row to a point, keeping its series; no grouping.
@@ -30,6 +34,16 @@ def to_series(volume: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFra
     )
 
 
+def to_dated_series(volume: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFrame:
+    """The points of :func:`to_series` with the ``day`` they belong to."""
+    return volume.select(
+        *keys,
+        sheet_day("hourly").alias("day"),
+        sheet_hour_of_day("hourly").alias("x"),
+        parse_grouped_int("trading_volume").alias("y"),
+    )
+
+
 def usable_points(series: DataFrame) -> DataFrame:
     """Points with both coordinates present.
 
@@ -174,3 +188,69 @@ def volume_parse_report(series: DataFrame, keys: tuple[str, ...] = ("series",))
         F.count(F.when(bad_y, 1)).alias("bad_volume"),
         F.count(F.when(~bad_x & ~bad_y, 1)).alias("usable"),
     )
+
+
+def backtest_trend(earlier: DataFrame, later: DataFrame, keys: tuple[str, ...] = ("series",)) -> DataFrame:
+    """How far the line through a series' ``earlier`` points is from its ``later`` ones, and how far their mean is.
+
+    Returns ``*keys, train_points, test_points, slope, intercept, trend_error,
+    average_error`` for series with both kinds of points; errors are means of
+    absolute differences. Where x never varies in the earlier points there is no
+    line and no error of it.
+    """
+    model = fit_trend(earlier, keys).join(earlier.groupBy(*keys).agg(F.avg(F.col("y").cast("double")).alias("_mean")), list(keys))
+    # The same volume in the same hour is off by the same amount: it is joined once.
+    counted = later.groupBy(*keys, "x", "y").agg(F.count("*").alias("_n"))
+    y, n = F.col("y").cast("double"), F.col("_n")
+    off_line = F.abs(y - F.col("intercept") - F.col("slope") * F.col("x"))
+    return (
+        counted.join(model, list(keys))
+        .groupBy(*keys, F.col("points").alias("train_points"), "slope", "intercept")
+        .agg(
+            F.sum(n).alias("test_points"),
+            (F.sum(off_line * n) / F.sum(n)).alias("trend_error"),
+            (F.sum(F.abs(y - F.col("_mean")) * n) / F.sum(n)).alias("average_error"),
+        )
+        .select(*keys, "train_points", "test_points", "slope", "intercept", "trend_error", "average_error")
+    )
+
+
+def _weighted(own: Column, own_weight: Column, common: Column, common_weight: int) -> Column:
+    """Own values and those expected in general, as one mean."""
+    return (own + common * F.lit(common_weight)) / (own_weight + F.lit(common_weight))
+
+
+def fit_day_shape(points: DataFrame, keys: tuple[str, ...] = ("series",)) -> tuple[DataFrame, DataFrame]:
+    """Learn the shape of the day, and how each series and each of its hours departs from it.
+
+    The model is a mean volume per hour of day over all series, times a level
+    per series, with a correction for each hour that the series has points for.
+    Levels and corrections come from few points at first, so they are drawn
+    towards those of all series, less so the more points there are. Returns the
+    hourly means (``x, common``, all 24 hours) and the series' forecasts
+    (``*keys, x, own``, all 24 hours). Both follow from exact sums, so the same
+    points always give the same model.
+    """
+    exact = F.sum(F.col("y").cast("decimal(19,0)")).cast("double")
+    cells = points.groupBy(*keys, "x").agg(F.count("*").alias("n"), exact.alias("total"))
+    hours = points.groupBy("x").agg((exact / F.count("*")).alias("mean"))
+    overall = points.agg((exact / F.count("*")).alias("overall"))
+    day = points.sparkSession.range(24).select(F.col("id").cast("int").alias("x"))
+    # One row with the overall mean; no points at all forecast 0.
+    common = day.join(hours, "x", "left").join(F.broadcast(overall)).select("x", F.coalesce("mean", "overall", F.lit(0.0)).alias("common"))
+    expected = F.greatest(F.col("common"), F.lit(1.0))
+    placed = cells.join(F.broadcast(common), "x")
+    levels = placed.groupBy(*keys).agg(F.sum("total").alias("_total"), F.sum(expected * F.col("n")).alias("_expected"), F.sum("n").alias("_n"))
+    # Weighed against as many points of a mean day, on which the level is 1.
+    usual = F.col("_expected") / F.col("_n")
+    levels = levels.select(*keys, F.greatest((F.col("_total") + usual * SERIES_PRIOR) / (F.col("_expected") + usual * SERIES_PRIOR), F.lit(0.0)).alias("level"))
+    hourly = levels.select(*keys, "level", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("x")).join(F.broadcast(common), "x")
+    own = _weighted(F.coalesce("total", F.lit(0.0)), F.coalesce("n", F.lit(0)), F.col("level") * F.col("common"), HOUR_PRIOR)
+    return common, hourly.join(cells, [*keys, "x"], "left").select(*keys, "x", own.alias("own"))
+
+
+def forecast_day_shape(points: DataFrame, model: tuple[DataFrame, DataFrame], keys: tuple[str, ...] = ("series",)) -> DataFrame:
+    """Add the model's ``forecast`` to every point; a series that the model does not know gets the mean day."""
+    common, own = model
+    joined = points.join(own, [*keys, "x"], "left").join(F.broadcast(common), "x")
+    return joined.select(*points.columns, F.coalesce("own", "common").alias("forecast"))

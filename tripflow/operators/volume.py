@@ -7,7 +7,7 @@ all trips) only sends one partial row per task and hour, not its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,20 @@ def trips_to_series(hourly: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.hour("hour_start").alias("x"),
         F.col("trips").alias("y"),
     )
+
+
+def zone_balance(trips: DataFrame) -> DataFrame:
+    """Taxis that leave and reach each zone per hour, and the surplus since the day began.
+
+    A trip is two events: it leaves its pickup zone in the hour of pickup and
+    reaches its drop-off zone in that of drop-off. Both are counted in one
+    aggregation; the running sum goes over hours, at most 24 rows a zone and day.
+    """
+    left = F.struct(F.col("pickup_zone").alias("zone"), hour_start("pickup_at").alias("hour_start"), F.lit(1).alias("left"))
+    reached = F.struct(F.col("dropoff_zone").alias("zone"), hour_start("dropoff_at").alias("hour_start"), F.lit(0).alias("left"))
+    hours = trips.select(F.inline(F.array(left, reached))).groupBy("zone", "hour_start").agg(
+        F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals")
+    )
+    so_far = Window.partitionBy("zone", F.to_date("hour_start")).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    surplus = hours.withColumn("surplus", F.col("arrivals") - F.col("departures"))
+    return surplus.withColumn("day_surplus", F.sum("surplus").over(so_far))

@@ -232,3 +232,52 @@ def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERY_RECONCILIATION_SQL = _delivery_reconciliation_sql()
+
+
+GROUP_START_OFFSETS_SQL = """
+WITH latest AS (
+    SELECT group_id, topic, topic_partition, arg_max(committed_offset, (committed_at, commit_id)) AS committed_offset
+    FROM committed_offsets GROUP BY 1, 2, 3
+), known AS (
+    SELECT 'trip-etl' AS group_id, 'trips-raw' AS topic, topic_partition, min(msg_offset) AS first FROM trip_messages GROUP BY 3
+    UNION ALL
+    SELECT 'trip-archiver', 'trips-clean', topic_partition, min(msg_offset) FROM out_messages GROUP BY 3
+)
+SELECT group_id, topic, count(*) AS partitions,
+       '{"' || topic || '":{' || string_agg('"' || topic_partition || '":' || coalesce(committed_offset, first), ',' ORDER BY topic_partition) || '}}'
+           AS starting_offsets
+FROM known LEFT JOIN latest USING (group_id, topic, topic_partition) GROUP BY 1, 2
+"""
+
+
+def group_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From where each consumer group resumes its topic, as text for a stream's starting offsets."""
+    commits = read_table(spark, data_dir, "committed_offsets")
+    etl = offsets.start_offsets(raw_records(spark, data_dir), commits, ETL_GROUP, RAW_TOPIC)
+    return etl.unionByName(offsets.start_offsets(out_records(spark, data_dir), commits, ARCHIVER_GROUP, OUT_TOPIC))
+
+
+PROCESSING_DELAY_BY_HOUR_SQL = """
+WITH rec AS (SELECT DISTINCT msg_id, topic_partition, msg_offset, published_at FROM trip_messages),
+done AS (
+    SELECT r.msg_id, any_value(r.published_at) AS published_at, min(c.committed_at) AS processed_at
+    FROM rec r LEFT JOIN committed_offsets c
+      ON c.group_id = 'trip-etl' AND c.topic = 'trips-raw' AND c.topic_partition = r.topic_partition AND c.committed_offset > r.msg_offset
+    GROUP BY 1
+), delays AS (
+    SELECT published_at,
+           CASE WHEN processed_at IS NOT NULL
+                THEN greatest(epoch_us(CAST(processed_at AS TIMESTAMP)) - epoch_us(CAST(published_at AS TIMESTAMP)), 0) END AS delay
+    FROM done
+)
+SELECT date_trunc('hour', CAST(published_at AS TIMESTAMP)) AS hour_start, count(*) AS records, count(*) - count(delay) AS unprocessed,
+       count(*) FILTER (WHERE delay <= 3000000) AS on_time, sum(delay) / count(delay) / 1000000 AS avg_delay, max(delay) / 1000000 AS max_delay
+FROM delays GROUP BY 1
+"""
+
+
+def processing_delay_by_hour(spark: SparkSession, data_dir: str, target: float = 3.0) -> DataFrame:
+    """Per hour: how long raw records waited until the trip stream had committed past them, in seconds."""
+    records = raw_records(spark, data_dir).select("msg_id", "topic_partition", "msg_offset", "published_at").distinct()
+    commits = read_table(spark, data_dir, "committed_offsets").where((F.col("group_id") == ETL_GROUP) & (F.col("topic") == RAW_TOPIC))
+    return offsets.processing_delay(offsets.processing_times(records, commits), target)

@@ -10,6 +10,8 @@ Reference SQL for each job sits next to it as ``<JOB>_SQL``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from tripflow.plans.tables import read_table
 # Hour of day the sheet forecasts.
 FORECAST_HOUR = 13
 
+# Forecasts are tested on, and made for, days from here on.
+SPLIT_DATE = dt.date(2020, 3, 1)
+
 # Series key of the sheet.
 KEYS = ("series",)
 
@@ -34,6 +39,7 @@ WITH raw AS (
     FROM volume_rows
 ), series_rows AS (
     SELECT series, hourly, trading_volume,
+           TRY_CAST(p.y || '-' || lpad(p.mo, 2, '0') || '-' || lpad(p.d, 2, '0') AS DATE) AS day,
            CASE WHEN p.y <> '' AND TRY_CAST(p.h AS INTEGER) BETWEEN 0 AND 23
                      AND TRY_CAST(p.mi AS INTEGER) BETWEEN 0 AND 59
                      AND TRY_CAST(p.y || '-' || lpad(p.mo, 2, '0') || '-' || lpad(p.d, 2, '0') AS DATE) IS NOT NULL
@@ -209,3 +215,33 @@ def trend_forecast_library(spark: SparkSession, data_dir: str, at: int = FORECAS
     return trend.fit_linear_model(_points(spark, data_dir), KEYS, at).select(
         *KEYS, "points", "slope", "intercept", "prediction"
     )
+
+
+def _split_points(spark: SparkSession, data_dir: str, split_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Usable sheet points of days before the date, and all others."""
+    points = trend.usable_points(trend.to_dated_series(read_table(spark, data_dir, "volume_rows"), KEYS))
+    return points.where(F.col("day") < F.lit(split_date)), points.where(F.col("day") >= F.lit(split_date))
+
+
+VOLUME_FORECAST_BACKTEST_SQL = SHEET_POINTS_CTE + """
+, dated AS (SELECT series, x, CAST(y AS DOUBLE) AS y, day FROM series_rows WHERE x IS NOT NULL AND y IS NOT NULL),
+m AS (
+    SELECT series, count(*) AS n, avg(x) AS mx, avg(y) AS my, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy, min(x) AS lo, max(x) AS hi
+    FROM dated WHERE day < DATE '2020-03-01' GROUP BY 1
+), fitted AS (SELECT series, n, mx, my, CASE WHEN lo <> hi THEN (sxy - mx * sy) / (sxx - mx * sx) END AS slope FROM m)
+SELECT series, n AS train_points, count(*) AS test_points, slope, my - slope * mx AS intercept,
+       avg(abs(y - (my - slope * mx) - slope * x)) AS trend_error, avg(abs(y - my)) AS average_error
+FROM fitted JOIN dated USING (series) WHERE day >= DATE '2020-03-01' GROUP BY series, n, slope, my, mx
+"""
+
+
+def volume_forecast_backtest(spark: SparkSession, data_dir: str, split_date: dt.date = SPLIT_DATE) -> DataFrame:
+    """Per series: how far the trend of the days before a date is from the days after, and how far their mean is."""
+    return trend.backtest_trend(*_split_points(spark, data_dir, split_date), KEYS)
+
+
+def volume_model_forecast(spark: SparkSession, data_dir: str, split_date: dt.date = SPLIT_DATE) -> DataFrame:
+    """Forecast each volume from a date on with a model of the day's shape that learns from the days before."""
+    earlier, later = _split_points(spark, data_dir, split_date)
+    forecast = trend.forecast_day_shape(later, trend.fit_day_shape(earlier, KEYS), KEYS)
+    return forecast.select("series", "day", "x", F.col("y").alias("volume"), "forecast")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.numbers import parse_amount
 from tripflow.operators import feed
 from tripflow.operators import records as rec
 from tripflow.operators import trend
@@ -214,3 +215,44 @@ def zone_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("_q")[1].alias("p90_speed"),
         )
     )
+
+
+ZONE_TAXI_BALANCE_SQL = CLASSIFIED_RECORDS_CTE + """
+, moves AS (
+    SELECT f7 AS zone, date_trunc('hour', pickup_at) AS hour_start, 1 AS departures, 0 AS arrivals FROM good
+    UNION ALL
+    SELECT f8, date_trunc('hour', dropoff_at), 0, 1 FROM good
+), hours AS (
+    SELECT zone, hour_start, CAST(sum(departures) AS BIGINT) AS departures, CAST(sum(arrivals) AS BIGINT) AS arrivals FROM moves GROUP BY 1, 2
+)
+SELECT *, arrivals - departures AS surplus,
+       CAST(sum(arrivals - departures) OVER (PARTITION BY zone, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS day_surplus
+FROM hours
+"""
+
+
+def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and hour: taxis leaving, taxis arriving, and the day's running surplus."""
+    return vol.zone_balance(_good(spark, data_dir, "pickup_zone", "pickup_at", "dropoff_zone", "dropoff_at"))
+
+
+# 0-based raw fields that hold money: what the meter showed, the tip, and all that was paid.
+MONEY_FIELDS = {"fare": 10, "tip": 13, "total": 16}
+
+_AMOUNT = "CASE WHEN regexp_full_match(trim(a[{0}]), '[+-]?([0-9]{{1,12}}([.][0-9]{{1,2}})?|[.][0-9]{{1,2}})') THEN CAST(trim(a[{0}]) AS DECIMAL(14, 2)) END"
+
+DAILY_REVENUE_BY_ZONE_SQL = CLASSIFIED_RECORDS_CTE + f"""
+, once AS (SELECT DISTINCT value, f7, CAST(pickup_at AS DATE) AS pickup_date, string_split(value, ',') AS a FROM good),
+priced AS (SELECT f7, pickup_date, {_AMOUNT.format(11)} AS fare, {_AMOUNT.format(14)} AS tip, {_AMOUNT.format(17)} AS total FROM once)
+SELECT f7 AS pickup_zone, pickup_date, count(*) AS trips, count(total) AS priced_trips,
+       coalesce(sum(fare), 0) AS fares, coalesce(sum(tip), 0) AS tips, coalesce(sum(total), 0) AS revenue
+FROM priced GROUP BY 1, 2
+"""
+
+
+def daily_revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and day: trips, fares, tips and all that was paid, lines sent twice counted once."""
+    fields = rec.split_fields("value")
+    money = {name: parse_amount(F.get(fields, i)) for name, i in MONEY_FIELDS.items()}
+    lines = raw_records(spark, data_dir).select("msg_id", "value").withColumns(money)
+    return feed.daily_revenue(rec.to_trips(lines, keep=("value", *MONEY_FIELDS)))
