@@ -124,6 +124,19 @@ def test_index_upsert_stream_is_order_independent(spark, scratch_dir):
     assert {r.doc_id: (r.doc, r.write_id) for r in batch.collect()} == got
 
 
+def test_index_stream_keeps_no_texts_in_its_state(spark, scratch_dir):
+    source, checkpoint, changelog = fresh(scratch_dir, "writes"), fresh(scratch_dir, "ckpt"), fresh(scratch_dir, "log")
+    # A made-up text that does not compress.
+    text = os.urandom(400_000).hex()
+    for i in range(2):
+        rows = [(i, "i", "a", T0 + dt.timedelta(seconds=i), text + str(i), 200), (5 + i, "i", f"b{i}", T0, text, 200)]
+        spark.createDataFrame(rows, WRITE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        index.start_index_upsert(spark, source, search.FolderIndex(fresh(scratch_dir, "index")), changelog, checkpoint, available_now=True).awaitTermination()
+    assert {r.doc_id: r.write_id for r in index.read_index_state(spark, changelog).collect()} == {"a": 1, "b0": 5, "b1": 6}
+    kept = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(checkpoint) for name in names)
+    assert kept < 200_000
+
+
 def test_archive_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
     source, checkpoint, target = fresh(scratch_dir, "out"), fresh(scratch_dir, "ckpt"), fresh(scratch_dir, "archive")
     line = "2,Wed Jan 01 08:00:00 UTC 2020,Wed Jan 01 08:05:00 UTC 2020,5,1.2,14.4,161,7"

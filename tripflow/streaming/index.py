@@ -1,19 +1,22 @@
 """Applying the stream of index writes, latest write per document winning.
 
-The winner per (index, document id) is a streaming aggregation: ``max`` over
-``(written_at, write_id, doc)`` kept in the checkpointed state store. In update
-mode each micro-batch emits only the documents whose winner changed; those are
-indexed under their id and appended to a changelog under the batch's own
-sub-folder. Because the maximum never goes back, an older write arriving late
-never replaces a newer one, whatever the arrival order.
+For each (index, document id) the state store keeps when its latest write
+happened, not its text. A write that is newer than that passes; the newest of a
+micro-batch is indexed under its id and appended to a changelog under the
+batch's own sub-folder. Since the kept time never goes back, an older write
+arriving late never replaces a newer one, whatever the arrival order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripflow.operators.index_writes import DOC_KEYS
 from tripflow.sinks.search import bulk_index
@@ -30,6 +33,24 @@ WRITE_LOG_SCHEMA = T.StructType(
 )
 
 
+# A write that replaces its document, and what is kept of it.
+_NEWER = "index_name string, doc_id string, doc string, written_us long, write_id long"
+_KEPT = "written_us long, write_id long"
+
+
+def _newer(key: tuple, writes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The newest of a document's writes, if it is newer than all before."""
+    latest, best = state.get if state.exists else None, None
+    for batch in writes:
+        row = batch.sort_values(["written_us", "write_id"]).iloc[-1:]
+        order = (int(row["written_us"].iloc[0]), int(row["write_id"].iloc[0]))
+        if latest is None or order > tuple(latest):
+            latest, best = order, row
+    if best is not None:
+        state.update(latest)
+        yield best[["index_name", "doc_id", "doc", "written_us", "write_id"]]
+
+
 def start_index_upsert(
     spark: SparkSession,
     source: str,
@@ -47,15 +68,16 @@ def start_index_upsert(
     writes = reader.parquet(source).withColumn("written_at", F.col("written_at").cast("timestamp"))
     winners = (
         writes.where(F.col("doc").isNotNull())
+        .select(*DOC_KEYS, "doc", F.unix_micros("written_at").alias("written_us"), "write_id")
         .groupBy(*DOC_KEYS)
-        .agg(F.max(F.struct("written_at", "write_id", "doc")).alias("_w"))
+        .applyInPandasWithState(_newer, _NEWER, _KEPT, "update", GroupStateTimeout.NoTimeout)
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Written once, then indexed from the written files: the aggregate is
-        # not evaluated twice and a replay rewrites the same sub-folder.
+        # Written once, then indexed from the written files: the state is not
+        # read twice and a replay rewrites the same sub-folder.
         folder = f"{changelog.rstrip('/')}/batch_id={batch_id}"
-        batch.select(*DOC_KEYS, "_w.doc", "_w.written_at", "_w.write_id").write.mode("overwrite").parquet(folder)
+        batch.select(*DOC_KEYS, "doc", F.timestamp_micros("written_us").alias("written_at"), "write_id").write.mode("overwrite").parquet(folder)
         changed = batch.sparkSession.read.parquet(folder)
         if not changed.isEmpty():
             bulk_index(changed, sender, doc_id="doc_id")
