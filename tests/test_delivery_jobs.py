@@ -70,3 +70,12 @@ def test_restart_from_latest_commit(spark, folder):
     good = {r.msg_id for r in trip_jobs.to_trips(spark, folder, NOW).select("msg_id").collect()}
     got = [r.msg_id for r in delivery_jobs.restart_trip_stream(spark, folder, NOW).select("msg_id").collect()]
     assert sorted(got) == sorted(keep & good)
+
+
+def test_backfills_into_the_same_sinks_keep_each_other(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    targets = delivery_jobs.trip_targets(spark, "backfills")
+    first = delivery_jobs.trip_batch_etl(spark, folder, targets=targets, batch_id=1).count()
+    for _ in range(2):
+        assert delivery_jobs.trip_batch_etl(spark, folder, targets=targets, batch_id=2).count() == first
+    assert spark.table(targets.table).count() == 2 * first

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
@@ -9,7 +10,7 @@ import uuid
 import pytest
 
 from tests.conftest import data_root
-from tripflow import cli
+from tripflow import cli, services
 from tripflow.operators import offsets
 from tripflow.plans import delivery_jobs, trip_jobs
 from tripflow.sinks import search
@@ -44,6 +45,16 @@ def test_every_partition_has_a_starting_offset(spark):
     assert json.loads(offsets.starting_offsets_json(positions, "t", 3)) == {"t": {"0": -2, "1": 7, "2": -2}}
 
 
+def test_a_new_stream_starts_where_a_group_stopped(spark, tmp_path):
+    t = dt.datetime(2020, 1, 1)
+    rows = [("g", "raw", 0, 5, t, 1), ("g", "raw", 0, 3, t, 2), ("g", "raw", 2, 9, t, 3), ("other", "raw", 1, 7, t, 4)]
+    spark.createDataFrame(rows, "group_id string, topic string, topic_partition int, committed_offset long, committed_at timestamp, commit_id long").write.parquet(f"{tmp_path}/log")
+    start = ["stream-trips", "raw", "--out-topic", "o", "--table", "t", "--quarantine-table", "q", "--index", "i", "--checkpoint", "c"]
+    args = services.parser().parse_args([*start, "--commits", f"{tmp_path}/log", "--group", "g", "--partitions", "3"])
+    assert json.loads(services.starting_offsets(spark, args)) == {"raw": {"0": 3, "1": -2, "2": 9}}
+    assert services.starting_offsets(spark, services.parser().parse_args([*start, "--starting-offsets", "latest"])) == "latest"
+
+
 def test_second_restart_delivers_nothing_twice(spark, scratch_dir):
     # The same raw topic, but with no commits yet.
     given, folder = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, f"feed-{uuid.uuid4().hex[:8]}")

@@ -104,6 +104,9 @@ def test_watermark_drops_lines_after_the_allowance(spark, scratch_dir):
     final = {r.hour_start: r.trips for r in spark.read.parquet(output).collect()}
     assert final[T0] == 6
     assert all(h < T0 + dt.timedelta(days=2) for h in final)
+    errors = fresh(scratch_dir, "errors")
+    volume.start_clock_errors(spark, source, errors, fresh(scratch_dir, "ckpt"), available_now=True).awaitTermination()
+    assert [(r.msg_id, r.reason) for r in spark.read.parquet(errors).collect()] == [(101, "pickup_after_publishing")]
 
 
 def test_index_upsert_stream_is_order_independent(spark, scratch_dir):

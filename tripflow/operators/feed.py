@@ -49,8 +49,14 @@ def redelivered_lines(records: DataFrame) -> DataFrame:
     exactly (case, spaces, carriage returns and byte-order marks count).
     """
     lines = records.where(F.col("value").isNotNull() & (F.col("value") != "")).select("msg_id", "value")
+    # Few lines come twice. They are found by a hash; only their texts are shuffled and compared.
+    hashed = F.xxhash64("value").alias("_hash")
+    twice = lines.select("msg_id", hashed).distinct().groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1")
     return (
-        lines.distinct()
+        lines.withColumn("_hash", hashed)
+        .join(twice, "_hash", "left_semi")
+        .select("msg_id", "value")
+        .distinct()
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("msg_id").alias("first_msg_id"))
         .where(F.col("copies") >= 2)

@@ -19,7 +19,7 @@ from tripflow.operators import records as rec
 from tripflow.plans.tables import RAW_TOPIC, out_records, raw_records, read_table
 from tripflow.session import work_dir
 from tripflow.sinks import archive, resend, search, table, topic
-from tripflow.sinks.delivery import TABLE_TRIP_COLUMNS, TripTargets, create_trip_tables, deliver_batch
+from tripflow.sinks.delivery import TABLE_TRIP_COLUMNS, TripTargets, batch_trips, create_trip_tables, deliver_batch
 
 INDEX_PREFIX = "tripdocs_"
 
@@ -164,16 +164,21 @@ def trip_targets(spark: SparkSession, name: str) -> TripTargets:
     return targets
 
 
-def trip_batch_etl(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+def trip_batch_etl(
+    spark: SparkSession, data_dir: str, now: dt.datetime | None = None, targets: TripTargets | None = None, batch_id: int = 0
+) -> DataFrame:
     """Backfill: type the whole raw topic as one batch and deliver it to every sink.
 
-    Returns the warehouse rows of the run (one per good record).
+    Without ``targets`` the sinks are new ones in the work location. With sinks
+    that hold other batches, give each backfill a ``batch_id`` of its own:
+    running it again replaces that batch and no other. Returns the warehouse
+    rows of the run (one per good record).
     """
-    targets = trip_targets(spark, "backfill")
+    targets = targets or trip_targets(spark, "backfill")
     lines = rec.distinct_records(raw_records(spark, data_dir).select("msg_id", "value"))
     clock = now_literal(now or dt.datetime.now(dt.timezone.utc))
-    deliver_batch(lines, 0, targets, clock, staging=work_dir(spark, "classified"))
-    return spark.table(targets.table).select(*TABLE_TRIP_COLUMNS)
+    deliver_batch(lines, batch_id, targets, clock, staging=work_dir(spark, "classified"))
+    return batch_trips(spark, targets.table, batch_id).select(*TABLE_TRIP_COLUMNS)
 
 
 def restart_trip_stream(

@@ -16,7 +16,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from tripflow.operators.offsets import resume_positions, starting_offsets_json
 from tripflow.plans.ingest import ingest_bucket_to_topic
+from tripflow.plans.tables import ETL_GROUP
 from tripflow.session import use_utc
 from tripflow.sinks.delivery import TripTargets, create_trip_tables
 from tripflow.sinks.search import FolderIndex, HttpBulkSender
@@ -29,13 +31,23 @@ def _kafka(args: argparse.Namespace) -> dict[str, str] | None:
     return {"kafka.bootstrap.servers": args.kafka} if args.kafka else None
 
 
+def starting_offsets(spark: SparkSession, args: argparse.Namespace) -> str | None:
+    """Where a new stream starts: as given, or where a consumer group stopped by its commit log."""
+    if not args.commits:
+        return args.starting_offsets
+    if not args.partitions:
+        raise SystemExit("--commits needs --partitions, the number of partitions of the topic")
+    positions = resume_positions(spark.read.parquet(args.commits), args.group, args.source)
+    return starting_offsets_json(positions, args.source, args.partitions)
+
+
 def stream_trips(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver every good trip of a raw topic to the output topic, table and index."""
     index = HttpBulkSender(args.index) if args.index.startswith(("http://", "https://")) else FolderIndex(args.index)
     targets = TripTargets(args.out_topic, args.table, args.quarantine_table, index, source_topic=args.source, kafka_options=_kafka(args))
     create_trip_tables(spark, targets, args.table_location)
     start_trip_stream(
-        spark, args.source, targets, args.checkpoint, args.trigger, args.available_now, _kafka(args), args.starting_offsets
+        spark, args.source, targets, args.checkpoint, args.trigger, args.available_now, _kafka(args), starting_offsets(spark, args)
     ).awaitTermination()
 
 
@@ -74,6 +86,9 @@ def parser() -> argparse.ArgumentParser:
         trips.add_argument(option, required=True)
     trips.add_argument("--table-location", help="folder for the tables' files, if they do not exist yet")
     trips.add_argument("--starting-offsets", help="where a new stream starts in Kafka: earliest, latest or JSON")
+    trips.add_argument("--commits", help="Parquet commit log; a new stream starts in Kafka where --group stopped")
+    trips.add_argument("--group", default=ETL_GROUP, help="consumer group to resume from --commits")
+    trips.add_argument("--partitions", type=int, help="partitions of the topic, needed with --commits")
     return top
 
 

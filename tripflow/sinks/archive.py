@@ -22,8 +22,19 @@ HEADER_LINE = ",".join(LINE_HEADER)
 ROWS_PER_FILE = 100
 
 
-def archivable(lines: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Records with a non-null, non-empty value, and the header before each file's share of them."""
+def _with_headers(lines: DataFrame, rows_per_file: int) -> DataFrame:
+    """Put a header before every so many lines of each task.
+
+    The low 33 bits of the ids that Spark gives out number a task's rows from 0.
+    """
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    begins_file = lines.select("value", (in_task % rows_per_file == 0).alias("_first"))
+    header = F.lit(HEADER_LINE)
+    return begins_file.select(F.explode(F.when(F.col("_first"), F.array(header, "value")).otherwise(F.array("value"))).alias("value"))
+
+
+def _with_headers_in_stream(lines: DataFrame, rows_per_file: int) -> DataFrame:
+    """The same for a stream, where Spark gives out no ids."""
 
     def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
@@ -36,8 +47,14 @@ def archivable(lines: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFram
                 seen += 1
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["value"])
 
+    return lines.mapInArrow(with_headers, "value string")
+
+
+def archivable(lines: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Records with a non-null, non-empty value, and the header before each file's share of them."""
     v = F.col("value")
-    return lines.where(v.isNotNull() & (v != "")).select("value").mapInArrow(with_headers, "value string")
+    kept = lines.where(v.isNotNull() & (v != "")).select("value")
+    return (_with_headers_in_stream if lines.isStreaming else _with_headers)(kept, rows_per_file)
 
 
 def archive_options(rows_per_file: int = ROWS_PER_FILE) -> dict[str, str]:

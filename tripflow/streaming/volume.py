@@ -12,12 +12,13 @@ Two forms:
   to a file sink, and drops lines that arrive after that. Pickup clocks can be
   junk (years in the future), which would drag the watermark forward; a trip
   whose pickup lies more than ``max_clock_skew`` after its publish time is
-  therefore treated as a clock error and not counted.
+  therefore treated as a clock error and not counted;
+  :func:`start_clock_errors` keeps those trips with the reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,6 +65,36 @@ def read_hourly_volume(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
+def _is_clock_error(max_clock_skew: str) -> Column:
+    return F.col("pickup_at") > F.col("published_at") + F.expr(f"INTERVAL {max_clock_skew}")
+
+
+def start_clock_errors(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    max_clock_skew: str = "1 day",
+    available_now: bool = False,
+    trigger: str = "3 seconds",
+    **read,
+) -> StreamingQuery:
+    """Start writing the trips that the finalised counts set aside: position, times, zone and reason.
+
+    Run it beside :func:`start_hourly_volume_watermarked` with the same
+    ``max_clock_skew``; together they account for every good trip but late ones.
+    """
+    trips = _good_stream(spark, source, **read).where(_is_clock_error(max_clock_skew))
+    writer = (
+        trips.select("msg_id", "pickup_zone", "pickup_at", "published_at", F.lit("pickup_after_publishing").alias("reason"))
+        .writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def start_hourly_volume_watermarked(
     spark: SparkSession,
     source: str,
@@ -76,9 +107,7 @@ def start_hourly_volume_watermarked(
     **read,
 ) -> StreamingQuery:
     """Start the finalised per-zone hourly counts with a lateness allowance."""
-    trips = _good_stream(spark, source, **read).where(
-        F.col("pickup_at") <= F.col("published_at") + F.expr(f"INTERVAL {max_clock_skew}")
-    )
+    trips = _good_stream(spark, source, **read).where(~_is_clock_error(max_clock_skew))
     counts = (
         trips.withWatermark("pickup_at", lateness)
         .groupBy("pickup_zone", F.window("pickup_at", "1 hour").alias("w"))
