@@ -98,3 +98,67 @@ def test_an_empty_table_stays_empty(spark, scratch_dir):
     name = f"no_files_{uuid.uuid4().hex[:8]}"
     table.create_partitioned_table(spark, name, "zone string, pickup_date date", ["pickup_date"], f"{scratch_dir}/{name}")
     assert compaction.compact_table(spark, name).count() == 0
+
+
+@pytest.fixture
+def streamed(spark, scratch_dir):
+    """A stream's table with six batches of one stream and two of another, an empty table by day, and a view of both."""
+    name = f"streamed_{uuid.uuid4().hex[:8]}"
+    columns = "msg_id bigint, zone string, batch_id bigint, pickup_date date"
+    table.create_partitioned_table(spark, name, columns, ["batch_id", "pickup_date"], f"{scratch_dir}/{name}")
+    table.create_partitioned_table(spark, f"{name}_by_day", columns, ["pickup_date"], f"{scratch_dir}/{name}_by_day")
+    compaction.create_merged_view(spark, f"{name}_all", name, f"{name}_by_day")
+    for batch in [0, 1, 2, 3, 4, 5, 2**32, 2**32 + 1]:
+        write_batch(spark, name, batch)
+    return name
+
+
+def write_batch(spark, name, batch):
+    days = F.date_add(F.lit("2020-02-28").cast("date"), (F.col("id") % 3).cast("int"))
+    rows = spark.range(0, 60, 1, 2).select((F.col("id") + batch * 100).alias("msg_id"), F.lit("z").alias("zone"), days.alias("pickup_date"))
+    table.replace_batch(rows, name, "batch_id", batch, ["pickup_date"])
+
+
+def ids(spark, name):
+    for part in (name, f"{name}_by_day"):
+        spark.catalog.refreshTable(part)
+    return sorted(r.msg_id for r in spark.table(f"{name}_all").collect())
+
+
+def test_finished_batches_move_to_the_table_by_day(spark, streamed):
+    rows = ids(spark, streamed)
+    assert len(rows) == 480
+    first = report(compaction.merge_batches(spark, streamed, f"{streamed}_by_day"))
+    # The newest batch of each stream stays.
+    assert {r.batch_id for r in spark.table(streamed).select("batch_id").distinct().collect()} == {5, 2**32 + 1}
+    assert all(trips == 160 and before >= 8 and after < before for trips, before, after in first.values())
+    assert compaction.files_by_day(spark, f"{streamed}_by_day", "pickup_date").where("files > 1").count() == 0
+    assert ids(spark, streamed) == rows
+    again = report(compaction.merge_batches(spark, streamed, f"{streamed}_by_day"))
+    assert all(before == after for _, before, after in again.values()) and ids(spark, streamed) == rows
+    # Later batches join the days that are there; a replay of a moved batch is not seen twice.
+    write_batch(spark, streamed, 6)
+    write_batch(spark, streamed, 3)
+    rows = sorted(rows + list(range(600, 660)))
+    assert ids(spark, streamed) == rows
+    compaction.merge_batches(spark, streamed, f"{streamed}_by_day")
+    assert ids(spark, streamed) == rows
+    assert {r.batch_id for r in spark.table(streamed).select("batch_id").distinct().collect()} == {6, 2**32 + 1}
+
+
+def test_a_stopped_merge_loses_and_doubles_nothing(spark, streamed, monkeypatch):
+    rows, switch, done = ids(spark, streamed), compaction.point_day_at, []
+
+    def stops(*args):
+        if done:
+            raise ConnectionError("catalog unavailable")
+        switch(*args)
+        done.append(args)
+
+    monkeypatch.setattr(compaction, "point_day_at", stops)
+    with pytest.raises(ConnectionError):
+        compaction.merge_batches(spark, streamed, f"{streamed}_by_day")
+    assert ids(spark, streamed) == rows
+    monkeypatch.setattr(compaction, "point_day_at", switch)
+    compaction.merge_batches(spark, streamed, f"{streamed}_by_day")
+    assert ids(spark, streamed) == rows and spark.table(f"{streamed}_by_day").count() == 360
