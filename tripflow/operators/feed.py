@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.records import OUTCOMES
+from tripflow.operators.records import BAD_REASONS, OUTCOMES, classify_records
 
 # Relative rank error of the approximate quantiles: 1 / accuracy, here 0.1%,
 # ten times inside the 1% the reports promise. A sketch grows with its
@@ -123,3 +123,38 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
         exact_sum("tip", "tips"),
         exact_sum("total", "revenue"),
     )
+
+
+def check_uploads(bodies: DataFrame) -> DataFrame:
+    """What each uploaded file holds: lines, headers, good trips, bad lines, and trips that another file has too.
+
+    ``bodies`` has one row per ``object_key`` with its ``body``. Lines end in a
+    line feed, a carriage return or both. A file that could not be fetched (null
+    body) has null counts. Lines of different files are compared by 128 bits of
+    hashes, and a line that a file repeats counts each time.
+    """
+    split = F.split("body", "\r\n|\r|\n", -1)
+    ended = F.when(F.element_at(split, -1) == "", F.slice(split, F.lit(1), F.size(split) - 1)).otherwise(split)
+    lines = bodies.select("object_key", F.explode(ended).alias("value"))
+    read = classify_records(lines).select(
+        "object_key", "outcome", F.xxhash64("value").alias("_h1"), F.xxhash64(F.reverse("value"), "value").alias("_h2")
+    )
+    alike = read.groupBy("object_key", "outcome", "_h1", "_h2").agg(F.count("*").alias("n"))
+    # A line is shared if the first and the last of its files differ.
+    files = alike.where("outcome = 'good'").groupBy("_h1", "_h2").agg(F.min("object_key").alias("_first"), F.max("object_key").alias("_last"))
+    shared = files.where("_first != _last").select("_h1", "_h2", F.lit("good").alias("outcome"), F.lit(True).alias("_shared"))
+    n = F.col("n")
+    counts = (
+        alike.join(shared, ["_h1", "_h2", "outcome"], "left")
+        .groupBy("object_key")
+        .agg(
+            F.sum(n).alias("lines"),
+            F.sum(F.when(F.col("outcome") == "header", n)).alias("headers"),
+            F.sum(F.when(F.col("outcome") == "good", n)).alias("trips"),
+            F.sum(F.when(F.col("outcome").isin(*BAD_REASONS), n)).alias("bad_lines"),
+            F.sum(F.when(F.col("_shared"), n)).alias("shared_trips"),
+        )
+    )
+    known = bodies.select("object_key", F.when(F.col("body").isNotNull(), F.lit(0).cast("long")).alias("_none"))
+    names = ("lines", "headers", "trips", "bad_lines", "shared_trips")
+    return known.join(counts, "object_key", "left").select("object_key", *[F.coalesce(c, "_none").alias(c) for c in names])

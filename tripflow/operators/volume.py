@@ -52,3 +52,50 @@ def zone_balance(trips: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("zone", F.to_date("hour_start")).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
     surplus = hours.withColumn("surplus", F.col("arrivals") - F.col("departures"))
     return surplus.withColumn("day_surplus", F.sum("surplus").over(so_far))
+
+
+def unusual_hours(hourly: DataFrame, keys: tuple[str, ...] = ("zone",), weeks: int = 4) -> DataFrame:
+    """Each hour's trips against the mean of the same hour in the ``weeks`` before.
+
+    ``hourly`` has ``*keys, hour_start, trips``. Every count is handed on to the
+    hours it is compared with, so silent hours with earlier trips have a row too.
+    Only days on which anything happened count, so the result ends with the data.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("_weeks")
+    handed = hourly.select(*keys, "hour_start", "trips", later)
+    handed = handed.withColumn("hour_start", F.col("hour_start") + F.make_dt_interval(F.col("_weeks") * 7))
+    now = F.col("_weeks") == 0
+    compared = handed.groupBy(*keys, "hour_start").agg(
+        F.coalesce(F.sum(F.when(now, F.col("trips"))), F.lit(0)).alias("trips"),
+        (F.coalesce(F.sum(F.when(~now, F.col("trips"))), F.lit(0)) / weeks).alias("usual"),
+    )
+    days = hourly.select(F.to_date("hour_start").alias("_day")).distinct()
+    known = compared.join(days, F.to_date("hour_start") == F.col("_day"), "left_semi")
+    return known.withColumn("change", F.col("trips") - F.col("usual"))
+
+
+def peak_by_day(trips: DataFrame) -> DataFrame:
+    """Per day of pickup: its trips, the most under way at one moment, and the first such moment.
+
+    A trip is under way from pickup until just before drop-off. Trips are first
+    added up by second. The level at midnight follows from the sums of all days
+    before, so each day is then worked through by itself.
+    """
+    moves = F.array(
+        F.struct(F.col("pickup_at").alias("at"), F.lit(1).alias("change")), F.struct(F.col("dropoff_at").alias("at"), F.lit(-1).alias("change"))
+    )
+    driven = trips.where(F.col("dropoff_at") > F.col("pickup_at")).select(F.inline(moves))
+    by_second = driven.groupBy("at").agg(F.sum("change").alias("change")).withColumn("day", F.to_date("at"))
+    started = trips.groupBy(F.to_date("pickup_at").alias("day")).agg(F.count("*").alias("trips"))
+    midnights = started.select(F.col("day").cast("timestamp").alias("at"), F.lit(0).cast("long").alias("change"), "day")
+    # One row per day, in one task.
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = by_second.unionByName(midnights).groupBy("day").agg(F.sum("change").alias("change"))
+    days = days.select("day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("at_midnight")).join(started, "day")
+    # Rows of the same second count together, also at midnight.
+    so_far = Window.partitionBy("day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = by_second.unionByName(midnights).withColumn("level", F.sum("change").over(so_far))
+    best = levels.groupBy("day").agg(F.max(F.struct("level", (-F.unix_micros("at")).alias("earliest"))).alias("best"))
+    return days.join(best, "day").select(
+        "day", "trips", (F.col("at_midnight") + F.col("best.level")).alias("peak"), F.timestamp_micros(-F.col("best.earliest")).alias("peak_at")
+    )

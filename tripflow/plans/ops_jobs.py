@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators import feed
 from tripflow.operators import index_writes as iw
 from tripflow.operators import offsets
 from tripflow.operators.out_lines import parse_out_lines as parse_lines
@@ -20,6 +21,7 @@ from tripflow.plans.tables import (
     raw_records,
     read_table,
 )
+from tripflow.plans.trip_sql import CLASSIFIED_RECORDS_CTE, FEED_RECORDS
 from tripflow.sources.objects import TRIP_PREFIX, readable_objects
 
 LATEST_COMMITTED_OFFSETS_SQL = """
@@ -281,3 +283,27 @@ def processing_delay_by_hour(spark: SparkSession, data_dir: str, target: float =
     records = raw_records(spark, data_dir).select("msg_id", "topic_partition", "msg_offset", "published_at").distinct()
     commits = read_table(spark, data_dir, "committed_offsets").where((F.col("group_id") == ETL_GROUP) & (F.col("topic") == RAW_TOPIC))
     return offsets.processing_delay(offsets.processing_times(records, commits), target)
+
+
+_UPLOADED_LINES = r"""
+    SELECT object_key AS msg_id, unnest(CASE WHEN a[len(a)] = '' THEN a[1:len(a) - 1] ELSE a END) AS value, NULL AS published_at
+    FROM (SELECT object_key, regexp_split_to_array(body, '\r\n|\r|\n') AS a FROM object_bodies WHERE body <> '')
+"""
+CHECK_UPLOADS_SQL = CLASSIFIED_RECORDS_CTE.replace(FEED_RECORDS, _UPLOADED_LINES) + """
+, shared AS (SELECT value FROM good GROUP BY 1 HAVING count(DISTINCT msg_id) > 1),
+counts AS (
+    SELECT msg_id, count(*) AS lines, count(*) FILTER (WHERE outcome = 'header') AS headers, count(*) FILTER (WHERE outcome = 'good') AS trips,
+           count(*) FILTER (WHERE outcome = 'good' AND value IN (SELECT value FROM shared)) AS shared_trips
+    FROM classified GROUP BY 1
+)
+SELECT object_key, CASE WHEN body IS NOT NULL THEN coalesce(lines, 0) END AS lines, CASE WHEN body IS NOT NULL THEN coalesce(headers, 0) END AS headers,
+       CASE WHEN body IS NOT NULL THEN coalesce(trips, 0) END AS trips,
+       CASE WHEN body IS NOT NULL THEN coalesce(lines - headers - trips, 0) END AS bad_lines,
+       CASE WHEN body IS NOT NULL THEN coalesce(shared_trips, 0) END AS shared_trips
+FROM object_bodies LEFT JOIN counts ON object_key = msg_id
+"""
+
+
+def check_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded trip file: its lines, headers, good and bad lines, and trips that another file has too."""
+    return feed.check_uploads(read_table(spark, data_dir, "object_bodies"))

@@ -256,3 +256,40 @@ def daily_revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     money = {name: parse_amount(F.get(fields, i)) for name, i in MONEY_FIELDS.items()}
     lines = raw_records(spark, data_dir).select("msg_id", "value").withColumns(money)
     return feed.daily_revenue(rec.to_trips(lines, keep=("value", *MONEY_FIELDS)))
+
+
+UNUSUAL_ZONE_HOURS_SQL = CLASSIFIED_RECORDS_CTE + """
+, hourly AS (SELECT f7 AS zone, date_trunc('hour', pickup_at) AS hour_start, count(*) AS trips FROM good GROUP BY 1, 2),
+asked AS (SELECT DISTINCT zone, hour_start + to_days(7 * CAST(week AS INTEGER)) AS hour_start FROM hourly, range(5) r(week))
+SELECT zone, hour_start, CAST(coalesce(max(trips) FILTER (WHERE week = 0), 0) AS BIGINT) AS trips,
+       coalesce(sum(trips) FILTER (WHERE week > 0), 0) / 4 AS usual,
+       coalesce(max(trips) FILTER (WHERE week = 0), 0) - coalesce(sum(trips) FILTER (WHERE week > 0), 0) / 4 AS change
+FROM (
+    SELECT a.zone, a.hour_start, h.trips, r.week FROM asked a CROSS JOIN range(5) r(week)
+    LEFT JOIN hourly h ON h.zone = a.zone AND h.hour_start = a.hour_start - to_days(7 * CAST(r.week AS INTEGER))
+)
+WHERE CAST(hour_start AS DATE) IN (SELECT CAST(pickup_at AS DATE) FROM good) GROUP BY 1, 2
+"""
+
+
+def unusual_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and hour: trips against the mean of the same hour in the four weeks before."""
+    hourly = vol.hourly_volume(_good(spark, data_dir, "pickup_zone", "pickup_at"), ("pickup_zone",))
+    return vol.unusual_hours(hourly.withColumnRenamed("pickup_zone", "zone"))
+
+
+PEAK_TAXIS_BY_DAY_SQL = CLASSIFIED_RECORDS_CTE + """
+, started AS (SELECT CAST(pickup_at AS DATE) AS day, count(*) AS trips FROM good GROUP BY 1),
+moves AS (
+    SELECT pickup_at AS moment, 1 AS change FROM good WHERE dropoff_at > pickup_at
+    UNION ALL SELECT dropoff_at, -1 FROM good WHERE dropoff_at > pickup_at
+    UNION ALL SELECT CAST(day AS TIMESTAMP), 0 FROM started
+), seconds AS (SELECT moment, sum(change) AS change FROM moves GROUP BY 1),
+levels AS (SELECT moment, CAST(moment AS DATE) AS day, CAST(sum(change) OVER (ORDER BY moment) AS BIGINT) AS level FROM seconds)
+SELECT day, any_value(trips) AS trips, max(level) AS peak, arg_min(moment, (-level, moment)) AS peak_at FROM levels JOIN started USING (day) GROUP BY 1
+"""
+
+
+def peak_taxis_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the most taxis under way with passengers at one moment, and when that was first."""
+    return vol.peak_by_day(_good(spark, data_dir, "pickup_at", "dropoff_at"))

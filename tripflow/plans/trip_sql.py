@@ -44,9 +44,10 @@ def distance_sql(col: str) -> str:
 # One row per distinct record: msg_id, value, published_at, n (field count),
 # f0 f1 f2 f4 f7 f8, pickup_at, dropoff_at, distance, trip_minutes, avg_speed,
 # outcome.
+FEED_RECORDS = "SELECT DISTINCT msg_id, value, published_at FROM trip_messages"
 CLASSIFIED_RECORDS_CTE = f"""
 WITH rec AS (
-    SELECT DISTINCT msg_id, value, published_at FROM trip_messages
+    {FEED_RECORDS}
 ), fields AS (
     SELECT msg_id, value, published_at, string_split(value, ',') AS a FROM rec
 ), kept AS (
