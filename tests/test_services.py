@@ -77,3 +77,5 @@ def test_trip_stream_command(spark, scratch_dir):
     assert cli.main([*args, "--index", f"{root}/index", "--checkpoint", f"{root}/progress", "--available-now"]) == 0
     spark.catalog.refreshTable(name)
     assert spark.table(name).count() == trip_jobs.to_trips(spark, folder).count()
+    assert cli.main(["merge-batches", name, f"{name}_by_day", "--table-location", f"{root}/by-day", "--view", f"{name}_all"]) == 0
+    assert spark.table(f"{name}_all").count() == trip_jobs.to_trips(spark, folder).count()

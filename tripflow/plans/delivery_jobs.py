@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.trip import daily_index_name, format_trip_line, now_literal, trip_json
 from tripflow.operators import index_writes as iw
 from tripflow.operators import records as rec
-from tripflow.plans.tables import RAW_TOPIC, out_records, raw_records, read_table
+from tripflow.plans.tables import ETL_GROUP, RAW_TOPIC, out_records, raw_records, read_table
+from tripflow.plans.trip_sql import CLASSIFIED_RECORDS_CTE
 from tripflow.session import work_dir
 from tripflow.sinks import archive, resend, search, table, topic
 from tripflow.sinks.delivery import TABLE_TRIP_COLUMNS, TripTargets, batch_trips, create_trip_tables, deliver_batch
@@ -131,6 +132,51 @@ def retry_rejected_writes(
     return resend.resend_writes(read_table(spark, data_dir, "doc_writes"), sender, refused_table, attempts, batch_id=batch_id)
 
 
+REINDEX_MISSING_TRIPS_SQL = CLASSIFIED_RECORDS_CTE + """
+, placed AS (SELECT DISTINCT msg_id, topic, topic_partition, msg_offset FROM trip_messages),
+passed AS (SELECT topic, topic_partition, max(committed_offset) AS passed FROM committed_offsets WHERE group_id = 'trip-etl' GROUP BY 1, 2),
+due AS (
+    SELECT msg_id, concat_ws('-', topic, topic_partition, msg_offset) AS doc_id
+    FROM good JOIN placed USING (msg_id) JOIN passed USING (topic, topic_partition) WHERE msg_offset < passed
+)
+SELECT * FROM due WHERE doc_id NOT IN (SELECT doc_id FROM doc_writes WHERE doc IS NOT NULL AND status IN (200, 201))
+"""
+
+
+def reindex_missing_trips(
+    spark: SparkSession, data_dir: str, now: dt.datetime | None = None, sender=None, write_log: str | None = None
+) -> DataFrame:
+    """Index the trips again that the stream has passed but no search index accepted; return their ids.
+
+    A trip counts as indexed once any index accepted a document under its id.
+    Each of the others becomes a document of the day's index under that id.
+    With the ``write_log`` (a Parquet folder) of earlier runs, their accepted
+    documents count too, so a second run finds nothing to do; without it, or
+    without a ``sender``, new ones in the work location serve.
+    """
+    positions = ["topic", "topic_partition", "msg_offset"]
+    commits = read_table(spark, data_dir, "committed_offsets").where(F.col("group_id") == ETL_GROUP)
+    passed = commits.groupBy(*positions[:2]).agg(F.max("committed_offset").alias("_passed"))
+    records = raw_records(spark, data_dir).select("msg_id", "value", *positions)
+    clock = now_literal(now or dt.datetime.now(dt.timezone.utc))
+    due = rec.to_trips(rec.distinct_records(records), clock, keep=tuple(positions)).join(passed, positions[:2]).where("msg_offset < _passed")
+    docs = due.select("msg_id", F.concat_ws("-", *positions).alias("doc_id"), daily_index_name(INDEX_PREFIX, clock).alias("index_name"), trip_json().alias("doc"))
+    writes = read_table(spark, data_dir, "doc_writes").select("doc_id", "doc", "status")
+    if write_log is None:
+        write_log = work_dir(spark, "index-writes")
+    log_schema = "index_name string, doc_id string, doc string, status int"
+    spark.createDataFrame([], log_schema).write.mode("append").parquet(write_log)  # a first run finds an empty log
+    writes = writes.unionByName(spark.read.schema(log_schema).parquet(write_log).drop("index_name"))
+    accepted = writes.where(F.col("doc").isNotNull() & F.col("status").isin(*iw.ACCEPTED_STATUSES)).select("doc_id").distinct()
+    # Written first, so that what is sent and what is returned are the same trips.
+    folder = work_dir(spark, "missing-trips")
+    docs.join(accepted, "doc_id", "left_anti").write.parquet(folder)
+    missing = spark.read.parquet(folder)
+    answered = search.kept_answers(missing, sender or search.FolderIndex(work_dir(spark, "index-again")), doc_id="doc_id")
+    answered.select("index_name", "doc_id", "doc", "status").write.mode("append").parquet(write_log)
+    return missing.select("msg_id", "doc_id")
+
+
 EXPORT_CSV_SQL = """
 WITH rec AS (SELECT DISTINCT msg_id, value FROM out_messages WHERE value IS NOT NULL AND value <> ''),
 s AS (SELECT string_split(value, ',') AS a FROM rec)
@@ -200,7 +246,6 @@ def restart_trip_stream(
     :func:`tripflow.operators.offsets.starting_offsets_json`).
     """
     from tripflow.operators import offsets
-    from tripflow.plans.tables import ETL_GROUP
 
     records = raw_records(spark, data_dir).select("msg_id", "topic_partition", "msg_offset", "value")
     commits = read_table(spark, data_dir, "committed_offsets")

@@ -20,8 +20,10 @@ from tripflow.operators.offsets import resume_positions, starting_offsets_json
 from tripflow.plans.ingest import ingest_bucket_to_topic
 from tripflow.plans.tables import ETL_GROUP
 from tripflow.session import use_utc
-from tripflow.sinks.delivery import TripTargets, create_trip_tables
+from tripflow.sinks import compaction
+from tripflow.sinks.delivery import TRIP_TABLE_SCHEMA, TripTargets, create_trip_tables
 from tripflow.sinks.search import FolderIndex, HttpBulkSender
+from tripflow.sinks.table import create_partitioned_table
 from tripflow.sources.objects import TRIP_PREFIX
 from tripflow.streaming.archive import start_archive
 from tripflow.streaming.etl import start_trip_stream
@@ -63,7 +65,15 @@ def ingest_bucket(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_bucket_to_topic(spark, args.source, args.target, args.prefix, _kafka(args))
 
 
-COMMANDS = {"stream-trips": stream_trips, "archive-topic": archive_topic, "ingest-bucket": ingest_bucket}
+def merge_batches(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move a trip stream's finished batches into a table by day with few files."""
+    create_partitioned_table(spark, args.target, TRIP_TABLE_SCHEMA, ["pickup_date"], args.table_location)
+    compaction.merge_batches(spark, args.source, args.target).orderBy("pickup_date").show(1000, truncate=False)
+    if args.view:
+        compaction.create_merged_view(spark, args.view, args.source, args.target)
+
+
+COMMANDS = {"stream-trips": stream_trips, "archive-topic": archive_topic, "ingest-bucket": ingest_bucket, "merge-batches": merge_batches}
 
 
 def parser() -> argparse.ArgumentParser:
@@ -72,10 +82,12 @@ def parser() -> argparse.ArgumentParser:
     commands = top.add_subparsers(dest="command", required=True)
     made = {name: commands.add_parser(name, help=run.__doc__) for name, run in COMMANDS.items()}
     for command in made.values():
-        command.add_argument("source", help="topic, topic folder or bucket to read")
+        command.add_argument("source", help="topic, topic folder, bucket or table to read")
         command.add_argument("--kafka", help="bootstrap servers, if topics are Kafka topics")
-    for name in ("archive-topic", "ingest-bucket"):
-        made[name].add_argument("target", help="archive folder, or topic to publish to")
+    for name in ("archive-topic", "ingest-bucket", "merge-batches"):
+        made[name].add_argument("target", help="archive folder, topic to publish to, or table by day")
+    made["merge-batches"].add_argument("--table-location", help="folder for the table's files, if it does not exist yet")
+    made["merge-batches"].add_argument("--view", help="create this view of both tables for readers")
     made["ingest-bucket"].add_argument("--prefix", default=TRIP_PREFIX, help="key prefix of the files")
     for name, trigger in (("stream-trips", "3 seconds"), ("archive-topic", "1 second")):
         made[name].add_argument("--checkpoint", required=True, help="folder that keeps the stream's progress")
