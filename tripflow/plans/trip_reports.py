@@ -10,11 +10,13 @@ Reference SQL for each job sits next to it as ``<JOB>_SQL``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import parse_amount
-from tripflow.operators import feed
+from tripflow.operators import fares, feed
 from tripflow.operators import records as rec
 from tripflow.operators import trend
 from tripflow.operators import volume as vol
@@ -293,3 +295,10 @@ SELECT day, any_value(trips) AS trips, max(level) AS peak, arg_min(moment, (-lev
 def peak_taxis_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the most taxis under way with passengers at one moment, and when that was first."""
     return vol.peak_by_day(_good(spark, data_dir, "pickup_at", "dropoff_at"))
+
+
+def fare_model(spark: SparkSession, data_dir: str, split_date: dt.date = dt.date(2020, 3, 1)) -> DataFrame:
+    """Estimate the fare of each trip from a date on, with a model that learns from the trips before."""
+    trips = fares.metered_trips(rec.distinct_records(raw_records(spark, data_dir).select("msg_id", "value")))
+    is_earlier = F.col("pickup_at") < F.lit(split_date).cast("timestamp")
+    return fares.estimate_fares(trips.where(is_earlier), trips.where(~is_earlier))
