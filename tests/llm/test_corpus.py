@@ -251,6 +251,30 @@ def test_surrogates_keep_format_and_identity(spark, nothing):
     assert surrogates.with_surrogates(nothing, "key").count() == 0
 
 
+def test_a_person_keeps_one_surrogate_and_no_part_of_the_name(spark):
+    texts = [
+        "Mr. John Smith called. Later Mr. Smith and John left; Smith's car, not Smithson's. Mrs. Anna-Maria O'Neil Jones met Smith.",
+        "Call 020 7946 0018, +44 20 7946 0958 or 07700 900123; card 3782 822463 10005 or 378282246310005.",
+        "John Smith has no title here, but Госпожа Иванова has.",
+    ]
+    # Extra columns with names that are used on the way.
+    rows = [(i, t, "x", "y", "z") for i, t in enumerate(texts)]
+    found = surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string, _text_id string, row string, numbers string"), "key")
+    assert found.columns == ["doc_id", "_text_id", "row", "numbers", "text", "n_entities"]
+    got = {r.doc_id: r for r in found.collect()}
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) called\. Later Mr\. (\w+) and (\w+) left; (\w+)'s car, not Smithson's\. Mrs\. (\w+) (\w+) (\w+) met (\w+)\.", got[0].text)
+    john, smith, again, john2, smith2, anna, neil, jones, smith3 = first.groups()
+    assert smith == again == smith2 == smith3 != john == john2 and smith != "Smith" and john != "John"
+    assert all(part.endswith("na") for part in (anna, neil, jones)) and smith.endswith("n") and (got[0]._text_id, got[0].row) == ("x", "y")
+    numbers = re.findall(r"\+?\d[\d ]+\d", got[1].text)
+    for new, old in zip(numbers, re.findall(r"\+?\d[\d ]+\d", texts[1]), strict=True):
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+    assert re.sub(" ", "", numbers[3]) == numbers[4]
+    assert got[2].text.startswith("John Smith has") and re.search(r"Госпожа \w+ва has", got[2].text) and "Иванова" not in got[2].text
+    with pytest.raises(ValueError):
+        surrogates.with_surrogates(found, "")
+
+
 def test_numbers_never_share_a_surrogate(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "concat('555-', lpad(id % 100, 2, '0'), '-', lpad(id, 4, '0')) AS text")
     new = {r.text for r in surrogates.with_surrogates(rows, "key").collect()}
