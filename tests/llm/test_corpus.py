@@ -135,6 +135,18 @@ def test_near_duplicates_follow_chains(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_stages_keep_columns_of_any_name_and_no_repeated_row(spark):
+    texts = [PASSAGE, PASSAGE + " end", prose(70), None, "", prose(50)]
+    rows = [(i, t, i, "x", "y", "z", 1.0) for i, t in enumerate(texts)]
+    rows += [rows[0], rows[2], rows[2], (None, texts[5], 9, "x", "y", "z", 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int, _id string, hash string, row string, text_hash double")
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.id, r.hash) for r in left.collect()) == [(False, i, i, "y") for i in (0, 2, 3, 4)] + [(False, 5, 5, "y")]
+    clean = decontaminate.without_benchmark(docs, spark.createDataFrame([(1, PASSAGE)], "item_id long, text string"))
+    assert clean.columns == docs.columns and sorted(r.id for r in clean.collect()) == [2, 2, 2, 3, 4, 5, 9]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60)], "a long, b long")
     found = {r.id: r.component for r in components(links).collect()}

@@ -64,10 +64,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
-    hit = benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col("_id").eqNullSafe(docs["doc_id"]) & (F.col("_hash") == F.xxhash64(docs["text"]))
-    return docs.join(hit, same, "left_anti")
+    """The documents that hold no benchmark window, with all their columns, whatever their names."""
+    hit = benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("id").eqNullSafe(F.col("row.doc_id")) & (F.col("hash") == F.xxhash64("row.text"))
+    return rows.join(hit, same, "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

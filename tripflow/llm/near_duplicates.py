@@ -212,10 +212,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    kept = near_duplicates(docs, shingle_words, percent).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col("_id").eqNullSafe(docs["doc_id"]) & F.col("_hash").eqNullSafe(F.xxhash64(docs["text"]))
-    return docs.join(kept, same, "left_semi")
+    """One document of each group of near duplicates, with all its columns, whatever their names.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    # Both never null, so that rows meet and are told apart by the same shuffle.
+    keys = lambda text_hash: [F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(text_hash, F.col("doc_id").isNull()).alias("hash")]
+    kept = near_duplicates(docs, shingle_words, percent).filter("kept").select(*keys("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), *keys(F.xxhash64("text")))
+    return rows.join(kept, ["id", "hash"], "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
