@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.numbers import parse_grouped_int
@@ -233,11 +233,12 @@ def fit_day_shape(points: DataFrame, keys: tuple[str, ...] = ("series",)) -> tup
     """
     exact = F.sum(F.col("y").cast("decimal(19,0)")).cast("double")
     cells = points.groupBy(*keys, "x").agg(F.count("*").alias("n"), exact.alias("total"))
-    hours = points.groupBy("x").agg((exact / F.count("*")).alias("mean"))
-    overall = points.agg((exact / F.count("*")).alias("overall"))
+    hours = points.groupBy("x").agg(F.sum(F.col("y").cast("decimal(19,0)")).alias("total"), F.count("*").alias("n"))
     day = points.sparkSession.range(24).select(F.col("id").cast("int").alias("x"))
-    # One row with the overall mean; no points at all forecast 0.
-    common = day.join(hours, "x", "left").join(F.broadcast(overall)).select("x", F.coalesce("mean", "overall", F.lit(0.0)).alias("common"))
+    # Hours without points get the mean of all, which 24 rows add up to; no points at all forecast 0.
+    every = Window.partitionBy()
+    overall = F.sum("total").over(every).cast("double") / F.sum("n").over(every)
+    common = day.join(hours, "x", "left").select("x", F.coalesce(F.col("total").cast("double") / F.col("n"), overall, F.lit(0.0)).alias("common"))
     expected = F.greatest(F.col("common"), F.lit(1.0))
     placed = cells.join(F.broadcast(common), "x")
     levels = placed.groupBy(*keys).agg(F.sum("total").alias("_total"), F.sum(expected * F.col("n")).alias("_expected"), F.sum("n").alias("_n"))
