@@ -214,10 +214,12 @@ def test_text_unlike_its_language_is_rejected(spark):
 
 def test_licence_notices(spark, nothing):
     rows = [(1, "x Released under the MIT License. cc-by, CC BY cc by"), (2, None), (3, "no licence"), (4, "all rights reserved " * 3)]
+    rows += [(5, "Released under the terms of the MIT License"), (6, "// SPDX-License-Identifier: Apache-2.0"), (7, "SPDX-License-Identifier: MIT"), (8, "the SPDX license identifier")]
     got = {r.doc_id: r for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (got[1].places, got[1].first_word, got[1].last_word, got[1].labels, got[1].base_labels) == (3, 6, 10, "cc-by,mit", "cc-by")
     assert (got[2].n_words, got[2].places, got[2].labels, got[2].score) == (0, 0, "", 0.0)
     assert got[3].labels == "" and (got[4].places, got[4].last_word) == (3, 6)
+    assert [got[i].labels for i in (5, 6, 7, 8)] == ["mit", "apache-2.0", "mit", ""]
     assert licences.licence_notices(nothing).count() == 0
 
 

@@ -25,6 +25,7 @@ PHRASES = [
 # Notices as their licences word them: label, words, and the phrase that must be present.
 NOTICES = [
     ("mit", "released under the mit license", "mit license"),
+    ("mit", "released under the terms of the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
@@ -38,6 +39,22 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "released into the public domain"),
 ]
 
+# Licence identifiers as source files tag them (SPDX-License-Identifier), and their labels.
+TAGS = [
+    ("mit", "mit"),
+    ("apache 2 0", "apache-2.0"),
+    ("bsd 2 clause", "bsd"),
+    ("bsd 3 clause", "bsd"),
+    ("gpl 2 0", "gpl-2.0"),
+    ("gpl 3 0", "gpl-3.0"),
+    ("lgpl 2 1", "lgpl"),
+    ("lgpl 3 0", "lgpl"),
+    ("mpl 2 0", "mpl-2.0"),
+    ("isc", "isc"),
+    ("unlicense", "unlicense"),
+]
+NOTICES += [(label, f"spdx license identifier {tag}", f"spdx license identifier {tag}") for tag, label in TAGS]
+
 #: Rare words per notice that can propose a place for it.
 ANCHORS = 3
 #: Share of a notice's words that must agree.
