@@ -317,13 +317,25 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, nothing):
     known = [chained(400) for _ in range(150)]
     held_out = [chained(400) for _ in range(20)]
     mixed = [RANDOM.sample(x, len(x)) for x in held_out]
-    counts = pseudo_likelihood.triple_counts(spark.createDataFrame([(" ".join(x),) for x in known], "text string")).toPandas()
-    table = pseudo_likelihood.train(counts["triple"].to_numpy(), counts["n"].to_numpy()).reshape(-1)
-    score = lambda texts: np.mean([table[pseudo_likelihood.triples(" ".join(x))].mean() for x in texts])
-    assert score(held_out) > score(mixed) + 0.1
+    corpus = spark.createDataFrame([(" ".join(x),) for x in known], "text string")
+    texts = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(held_out + mixed)], "doc_id long, text string")
+    scores = {r.doc_id: r.per_word for r in pseudo_likelihood.pseudo_likelihood(texts, corpus).collect()}
+    score = lambda ids: np.mean([scores[i] for i in ids])
+    assert score(range(20)) > score(range(20, 40)) + 0.1
     assert pseudo_likelihood.pseudo_likelihood(nothing).count() == 0
 
 
+def test_likelihood_tells_every_word_from_the_others(spark):
+    # Made-up texts that differ in one word: 300 common ones and 300 that occur once each.
+    common = [f"word{i}" for i in range(300)]
+    corpus = spark.createDataFrame([(" ".join(RANDOM.sample(common, 200)),) for _ in range(100)], "text string")
+    texts = [f"word1 word2 {w} word3 word4" for w in common + [f"{w}xq" for w in common]]
+    rows = pseudo_likelihood.pseudo_likelihood(spark.createDataFrame([*enumerate(texts), (600, None), (601, " ")], "doc_id long, text string"), corpus).collect()
+    scores = {r.doc_id: r.log_likelihood for r in rows}
+    assert min(scores[i] for i in range(300)) > max(scores[i] for i in range(300, 600)) + 3
+    assert {(r.n_words, r.log_likelihood, r.per_word) for r in rows if r.doc_id >= 600} == {(0, 0.0, None)}
+
+
 def test_shared_passages(docs, nothing):
     found = {(r.doc_id, r.other_id) for r in repeated_passages.shared_passages(docs).collect()}
     assert {(9, 5), (11, 10), (12, 10)} <= found
