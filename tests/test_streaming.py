@@ -127,6 +127,15 @@ def test_index_upsert_stream_is_order_independent(spark, scratch_dir):
     assert {r.doc_id: (r.doc, r.write_id) for r in batch.collect()} == got
 
 
+def test_index_stream_runs_no_python_per_document(spark, scratch_dir):
+    source, changelog = fresh(scratch_dir, "writes"), fresh(scratch_dir, "log")
+    spark.createDataFrame([(i, "i", f"d{i % 50}", T0, f"v{i}", 200) for i in range(100)], WRITE_LOG_SCHEMA).coalesce(1).write.parquet(source)
+    query = index.start_index_upsert(spark, source, search.FolderIndex(fresh(scratch_dir, "index")), changelog, fresh(scratch_dir, "ckpt"), available_now=True)
+    query.awaitTermination()
+    assert {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]} == {"stateStoreSave"}
+    assert {r.doc for r in index.read_index_state(spark, changelog).collect()} == {f"v{i}" for i in range(50, 100)}
+
+
 def test_index_stream_keeps_no_texts_in_its_state(spark, scratch_dir):
     source, checkpoint, changelog = fresh(scratch_dir, "writes"), fresh(scratch_dir, "ckpt"), fresh(scratch_dir, "log")
     # A made-up text that does not compress.

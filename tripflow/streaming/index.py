@@ -1,24 +1,21 @@
 """Applying the stream of index writes, latest write per document winning.
 
 For each (index, document id) the state store keeps when its latest write
-happened, not its text. A write that is newer than that passes; the newest of a
-micro-batch is indexed under its id and appended to a changelog under the
-batch's own sub-folder. Since the kept time never goes back, an older write
-arriving late never replaces a newer one, whatever the arrival order.
+happened and which file holds it, not its text. If a micro-batch brings a newer
+write, its text is read from that file, indexed under its id and appended to a
+changelog under the batch's own sub-folder. Since the kept time never goes back,
+an older write arriving late never replaces a newer one, whatever the arrival order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tripflow.operators.index_writes import DOC_KEYS
+from tripflow.operators.index_writes import DOC_KEYS, latest_docs
 from tripflow.sinks.search import bulk_index
 
 WRITE_LOG_SCHEMA = T.StructType(
@@ -33,24 +30,6 @@ WRITE_LOG_SCHEMA = T.StructType(
 )
 
 
-# A write that replaces its document, and what is kept of it.
-_NEWER = "index_name string, doc_id string, doc string, written_us long, write_id long"
-_KEPT = "written_us long, write_id long"
-
-
-def _newer(key: tuple, writes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The newest of a document's writes, if it is newer than all before."""
-    latest, best = state.get if state.exists else None, None
-    for batch in writes:
-        row = batch.sort_values(["written_us", "write_id"]).iloc[-1:]
-        order = (int(row["written_us"].iloc[0]), int(row["write_id"].iloc[0]))
-        if latest is None or order > tuple(latest):
-            latest, best = order, row
-    if best is not None:
-        state.update(latest)
-        yield best[["index_name", "doc_id", "doc", "written_us", "write_id"]]
-
-
 def start_index_upsert(
     spark: SparkSession,
     source: str,
@@ -65,22 +44,25 @@ def start_index_upsert(
     reader = spark.readStream.schema(WRITE_LOG_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writes = reader.parquet(source).withColumn("written_at", F.col("written_at").cast("timestamp"))
-    winners = (
-        writes.where(F.col("doc").isNotNull())
-        .select(*DOC_KEYS, "doc", F.unix_micros("written_at").alias("written_us"), "write_id")
-        .groupBy(*DOC_KEYS)
-        .applyInPandasWithState(_newer, _NEWER, _KEPT, "update", GroupStateTimeout.NoTimeout)
-    )
+    # Of two copies of a write the first one to arrive counts, hence the minus.
+    now = -F.unix_micros(F.current_timestamp())
+    write = F.struct(F.col("written_at").cast("timestamp"), "write_id", now.alias("arrived"), F.col("_metadata.file_path").alias("file"))
+    latest = reader.parquet(source).where(F.col("doc").isNotNull()).select(*DOC_KEYS, write.alias("w")).groupBy(*DOC_KEYS).agg(F.max("w").alias("w"))
+    winners = latest.where(F.col("w.arrived") == now).select(*DOC_KEYS, "w.file")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Written once, then indexed from the written files: the state is not
-        # read twice and a replay rewrites the same sub-folder.
+        session = batch.sparkSession
         folder = f"{changelog.rstrip('/')}/batch_id={batch_id}"
-        batch.select(*DOC_KEYS, "doc", F.timestamp_micros("written_us").alias("written_at"), "write_id").write.mode("overwrite").parquet(folder)
-        changed = batch.sparkSession.read.parquet(folder)
-        if not changed.isEmpty():
-            bulk_index(changed, sender, doc_id="doc_id")
+        # Kept, so that the state is read once, and dealt as the join needs it; the files are those of one micro-batch.
+        batch = batch.repartition(*DOC_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+        files = [r["file"] for r in batch.select("file").distinct().collect()]
+        log = session.read.schema(WRITE_LOG_SCHEMA).parquet(source).where(F.col("_metadata.file_path").isin(files))
+        newest = latest_docs(log.withColumn("written_at", F.col("written_at").cast("timestamp")))
+        # Written once, then indexed from the written files; a replay rewrites the same sub-folder.
+        newest.join(batch, list(DOC_KEYS), "left_semi").select(*DOC_KEYS, "doc", "written_at", "write_id").write.mode("overwrite").parquet(folder)
+        batch.unpersist()
+        if files:
+            bulk_index(session.read.parquet(folder), sender, doc_id="doc_id")
 
     writer = winners.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
