@@ -297,3 +297,15 @@ def test_bucket_ingest_keeps_odd_keys_and_skips_junk(spark, scratch_dir):
     ingest_bucket_to_topic(spark, bucket, out)
     values = sorted(r.value for r in topic.read_messages(spark, out).collect())
     assert values == sorted(["VendorID,a", "line one", "line two", ""])
+
+
+def test_batches_without_adaptive_execution_leave_few_files(spark, scratch_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    name, folder = f"few_files_{uuid.uuid4().hex[:8]}", f"{scratch_dir}/{uuid.uuid4().hex}"
+    table.create_partitioned_table(session, name, "id bigint, batch_id bigint, day int", ["batch_id", "day"], folder)
+    rows = session.range(0, 4000, 1, 16).selectExpr("id", "cast(id % 20 as int) AS day")
+    table.replace_batch(rows, name, "batch_id", 3, ["day"])
+    written = session.table(name)
+    assert sorted(r.id for r in written.collect()) == list(range(4000))
+    assert len(written.inputFiles()) <= 20 + 8

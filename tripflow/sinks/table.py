@@ -10,6 +10,7 @@ becomes one straggler task, and each task writes few partition folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Codecs each file format can write with Spark's built-in writers. LZO is left
 # out for Parquet because its codec is not bundled.
@@ -75,7 +76,13 @@ def replace_batch(df: DataFrame, table: str, batch_column: str, batch_id: int, p
     spark = df.sparkSession
     columns = [c for c in table_columns(spark, table) if c != batch_column and c not in partition_by]
     view = f"batch_rows_{abs(hash((table, batch_id))) % 10**12}"
-    (df.hint("rebalance", *partition_by) if partition_by else df).createOrReplaceTempView(view)
+    if partition_by and spark.conf.get("spark.sql.adaptive.enabled") == "false":
+        # Streams with state run without adaptive execution, which ignores the hint. By ranges,
+        # a partition's rows go to few tasks, and those of a large one to several.
+        df = df.repartitionByRange(*partition_by, F.xxhash64(*columns))
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.createOrReplaceTempView(view)
     spec = ", ".join([f"{batch_column} = {int(batch_id)}", *partition_by])
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
