@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -336,6 +337,18 @@ def test_likelihood_tells_every_word_from_the_others(spark):
     assert {(r.n_words, r.log_likelihood, r.per_word) for r in rows if r.doc_id >= 600} == {(0, 0.0, None)}
 
 
+def test_likelihood_holds_few_texts_at_once():
+    texts = [None, "", "a" * 10, "b" * 3_000_000, "c" * 2_000_000, "d" * 9_000_000, "e"] * 2
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    parts = list(pseudo_likelihood.few_at_once(iter([batch, batch.slice(0, 0)]), "text"))
+    assert [t for p in parts for t in p.column("text").to_pylist()] == texts
+    assert all(p.num_rows == 1 or sum(len(t or "") for t in p.column("text").to_pylist()) <= pseudo_likelihood.BYTES for p in parts)
+    # However many rows a batch has, a step needs memory for a few of them only.
+    rows = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(["one two " * 50_000] * 40)], names=["doc_id", "text"])
+    encoded = pseudo_likelihood._encode(np.empty(0, np.int64), np.zeros(256 * 256))(iter([rows]))
+    assert [b.num_rows for b in encoded] == [10] * 4
+
+
 def test_shared_passages(docs, nothing):
     found = {(r.doc_id, r.other_id) for r in repeated_passages.shared_passages(docs).collect()}
     assert {(9, 5), (11, 10), (12, 10)} <= found

@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,10 @@ ROUNDS = 3
 ENOUGH_WORDS, REPEATS = 4_000_000, 20
 #: Words of one training step, words that are held at once, and words that make a further training task worthwhile.
 STEP, HELD, TASK_WORDS = 8192, 1_000_000, 20_000_000
+#: Words that are scored at once.
+SCORED = 131_072
+#: Bytes of texts or entries that are worked on at once; a text's words take about ten times as much memory.
+BYTES = 4_000_000
 #: Words whose groups are weighed together, few enough for the processor's cache.
 AT_ONCE = 2048
 #: Rows of the network that travel together.
@@ -81,11 +86,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted()
 
 
+def few_at_once(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``BYTES`` in the column, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(ends):
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + BYTES, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _encode(vocabulary: np.ndarray, spelling: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Entries of each text's words, and the log-probability of how its rare words are spelled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches, "text"):
             texts = [split_words(text.as_py()) for text in batch.column("text")]
             ends = np.cumsum([0] + [len(x) for x in texts])
             words = [w for x in texts for w in x]
@@ -144,63 +161,86 @@ class Network:
         out[:, -1] = 1
         return out
 
-    def parts(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each group with the places of its words."""
-        group = (words // self.side).astype(np.uint16)
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(self.side + 1))
-        return ((g, order[a:b]) for g, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
+    def by_group(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An order that puts words of a group together, and in this order each word's group and place in it."""
+        group, member = np.divmod(words, np.int32(self.side))
+        order = np.argsort(group.astype(np.uint16), kind="stable")
+        return order, group[order], member[order]
+
+    def parts(self, group: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Each group with the stretch of its words, which stand together."""
+        ends = np.searchsorted(group, np.arange(self.side + 1, dtype=group.dtype)).tolist()
+        return ((g, slice(a, b)) for g, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         out = np.empty(len(words))
-        for a in range(0, len(words), STEP):
-            some = slice(a, a + STEP)
-            hidden, now, total = self.hidden(around[:, some]), words[some], out[some]
-            for b in range(0, len(now), AT_ONCE):
+        for a in range(0, len(words), SCORED):
+            some = slice(a, a + SCORED)
+            order, group, member = self.by_group(words[some])
+            hidden, total = self.hidden(around[:, some].take(order, axis=1)), np.empty(len(order))
+            for b in range(0, len(order), AT_ONCE):
                 few = slice(b, b + AT_ONCE)
-                total[few] = _log_share(hidden[few] @ self.groups.T, now[few] // self.side)
-            for g, at in self.parts(now):
-                total[at] += _log_share(hidden[at] @ self.members[g].T, now[at] % self.side)
+                total[few] = _log_share(self.groups, hidden[few], group[few])
+            for g, part in self.parts(group):
+                for b in range(part.start, part.stop, AT_ONCE):
+                    few = slice(b, min(b + AT_ONCE, part.stop))
+                    total[few] += _log_share(self.members[g], hidden[few], member[few])
+            out[some][order] = total
         return out
 
     def learn(self, around: np.ndarray, words: np.ndarray, squares: Network, rate: float = 0.08) -> None:
         """One step towards the given words; ``squares`` holds the sums of squared slopes."""
 
         def step(rows: np.ndarray, sums: np.ndarray, slope: np.ndarray, at=slice(None)) -> None:
-            sums[at] += slope * slope
-            rows[at] -= rate * slope / np.sqrt(sums[at] + 1e-8)
+            total = sums[at] + slope * slope
+            sums[at] = total
+            rows[at] -= rate * slope / np.sqrt(total + 1e-8)
 
+        order, group, member = self.by_group(words)
+        around = around.take(order, axis=1)
         hidden = self.hidden(around)
         back, slope = np.empty_like(hidden), np.zeros_like(self.groups)
         for a in range(0, len(words), AT_ONCE):
             few = slice(a, a + AT_ONCE)
-            error = _error(hidden[few] @ self.groups.T, words[few] // self.side)
-            back[few] = error @ self.groups
-            slope += error.T @ hidden[few]
+            error = _error(self.groups, hidden[few], group[few])
+            np.matmul(error.T, self.groups, out=back[few])
+            slope += error @ hidden[few]
         step(self.groups, squares.groups, slope)
-        for g, at in self.parts(words):
-            error = _error(hidden[at] @ self.members[g].T, words[at] % self.side)
-            back[at] += error @ self.members[g]
-            step(self.members[g], squares.members[g], error.T @ hidden[at])
+        for g, few in self.parts(group):
+            error = _error(self.members[g], hidden[few], member[few])
+            back[few] += error.T @ self.members[g]
+            step(self.members[g], squares.members[g], error @ hidden[few])
         back *= 1 - hidden * hidden
         for table, sums, seen in zip(self.inputs, squares.inputs, around):
             order = np.argsort(seen)
-            found, first = np.unique(seen[order], return_index=True)
-            step(table, sums, np.add.reduceat(back.take(order, axis=0), first), found)
+            seen = seen[order]
+            first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+            step(table, sums, np.add.reduceat(back.take(order, axis=0), first), seen[first])
 
 
-def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    own = logits[np.arange(len(chosen)), chosen]
-    return own - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
+def _logits(rows: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """One column per word, of values whose exponentials can be summed."""
+    logits = rows @ hidden.T
+    # Hidden units are at most 1, so these sums bound the values; they are mostly small enough.
+    if not np.abs(rows).sum(axis=1).max() < 80:
+        logits -= logits.max(axis=0)
+    return logits
 
 
-def _error(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
-    logits[np.arange(len(chosen)), chosen] -= 1
-    return logits
+def _log_share(rows: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the share that each word's chosen row has."""
+    logits = _logits(rows, hidden)
+    own = logits[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _error(rows: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The share of each row for each word, less 1 for the chosen row."""
+    shares = _logits(rows, hidden)
+    np.exp(shares, out=shares)
+    shares *= 1 / shares.sum(axis=0)
+    shares[chosen, np.arange(len(chosen))] -= 1
+    return shares
 
 
 def _batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
@@ -263,7 +303,7 @@ def trained(encoded: DataFrame, counts: np.ndarray) -> Network:
 def _score(rows: np.ndarray, side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = Network(rows, side)
-        for batch in batches:
+        for batch in few_at_once(batches, "entries"):
             texts = batch.column("entries").to_pylist()
             n = np.array([len(x) // 4 for x in texts], np.int64)
             ends = np.cumsum(np.append(0, n))
