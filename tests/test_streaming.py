@@ -92,6 +92,16 @@ def test_hourly_volume_stream_keeps_late_lines(spark, scratch_dir):
     assert got == expected
 
 
+def test_hourly_volume_streams_drop_copies_without_their_text(spark, scratch_dir):
+    source = fresh(scratch_dir, "raw")
+    dump(spark, source, first_rows())
+    trips = volume._good_stream(spark, source)
+    assert trips.columns == ["msg_id", "pickup_zone", "pickup_at", "published_at"]
+    # The plan is printed from its last step to its first.
+    plan = trips._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Deduplicate") == 1 and plan.index("Deduplicate") < plan.index("Generate")
+
+
 def test_watermark_drops_lines_after_the_allowance(spark, scratch_dir):
     source, checkpoint, output = fresh(scratch_dir, "raw"), fresh(scratch_dir, "ckpt"), fresh(scratch_dir, "final")
     early = [(i, raw_line(T0 + dt.timedelta(minutes=10 * i), "161"), T0 + dt.timedelta(minutes=10 * i + 6)) for i in range(30)]

@@ -29,9 +29,16 @@ from tripflow.streaming.etl import raw_stream
 KEYS = ("pickup_zone", "hour_start")
 
 
-def _good_stream(spark: SparkSession, source: str, **read) -> DataFrame:
-    records = raw_stream(spark, source, **read)
-    return good_trips(classify_records(records), F.col("_clock"), keep=("published_at",))
+def _good_stream(spark: SparkSession, source: str, dedupe: bool = True, **read) -> DataFrame:
+    """Position, zone and times of every good trip, each position once.
+
+    Lines are typed before copies are dropped, so that few columns are shuffled
+    and not the text. Copies of a record are equal, so the order does not matter.
+    """
+    records = raw_stream(spark, source, dedupe=False, **read)
+    trips = good_trips(classify_records(records), F.col("_clock"), keep=("published_at",))
+    trips = trips.select("msg_id", "pickup_zone", "pickup_at", "published_at")
+    return trips.dropDuplicates(["msg_id"]) if dedupe and read.get("kafka_options") is None else trips
 
 
 def start_hourly_volume(
