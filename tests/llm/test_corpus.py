@@ -366,3 +366,21 @@ def test_passages_meet_past_documents_that_share_a_line(spark):
         pairs.append((len(texts) - 1, len(texts) - 2))
     found = repeated_passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.other_id) for r in found} == set(pairs)
+
+
+def test_near_copies_meet_beside_earlier_documents_with_the_same_line(spark):
+    # Made-up texts: lines that six documents share, then passages around them in three slightly different wordings.
+    made = random.Random(1)
+    words = ["".join(made.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    lines = [made.choices(words, k=15) for _ in range(20)]
+    texts = [made.choices(words, k=20) + line + made.choices(words, k=40) for line in lines for _ in range(6)]
+    first = len(texts)
+    for _ in range(60):
+        passage = made.choices(words, k=25) + made.choice(lines) + made.choices(words, k=25)
+        for _ in range(3):
+            changed = [made.choice(words) if made.random() < 0.02 else w for w in passage]
+            texts.append(made.choices(words, k=40) + changed + made.choices(words, k=40))
+    hashes = [repeated_passages.shingle_hashes([w.encode() for w in t]) for t in texts]
+    near = {(a, b) for a in range(first, len(texts)) for b in range(first, a) if repeated_passages.alike(hashes[a], hashes[b])}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert len(near) > 50 and {(r.doc_id, r.other_id) for r in repeated_passages.shared_passages(rows).collect()} == near
