@@ -90,6 +90,14 @@ def test_bulk_index_bounded_requests_and_failures(spark, scratch_dir):
     assert search.bulk_index(docs.where("false"), FailingIndex()) == []
 
 
+def test_offline_index_has_few_files_for_many_documents(spark, scratch_dir):
+    root = fresh(scratch_dir, "index")
+    docs = spark.range(0, 9000, 1, 2).selectExpr("'idx' AS index_name", "string(id) AS doc_id", "'{}' AS doc")
+    assert [tuple(r) for r in search.bulk_index(docs, search.FolderIndex(root), doc_id="doc_id")] == [("idx", 9000, 0)]
+    assert len(glob.glob(os.path.join(root, "*", "*.parquet"))) == 2
+    assert search.read_index(spark, root).count() == 9000
+
+
 def test_upserts_keep_latest_per_id(spark, scratch_dir):
     root = fresh(scratch_dir, "upserts")
     first = spark.createDataFrame([("i", "d1", "old")], "index_name string, doc_id string, doc string")

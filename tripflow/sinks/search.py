@@ -183,29 +183,31 @@ def answers(
     return rows.mapInPandas(send_partition, ANSWERS_SCHEMA)
 
 
-def kept_answers(docs: DataFrame, sender, max_docs: int = MAX_DOCS_PER_REQUEST, **options) -> DataFrame:
+def kept_answers(docs: DataFrame, sender, max_docs: int | None = None, **options) -> DataFrame:
     """Send every document once and keep what :func:`answers` returns.
 
     The answers of the offline index are its documents; those of other engines
-    go to the session's work location.
+    go to the session's work location. Files hold at most ``max_docs`` documents
+    if that is given. By default only requests are bounded and each task writes one
+    file, as a large feed would otherwise leave a file for every thousand documents.
     """
     spark = docs.sparkSession
     folder = f"{sender.root}/run={uuid.uuid4().hex}" if isinstance(sender, FolderIndex) else work_dir(spark, "index-answers")
-    rows = answers(docs, sender, max_docs=max_docs, **options).withColumn("indexed_at", F.lit(time.time_ns()))
-    rows.write.option("maxRecordsPerFile", max_docs).parquet(folder)
+    rows = answers(docs, sender, max_docs=max_docs or MAX_DOCS_PER_REQUEST, **options).withColumn("indexed_at", F.lit(time.time_ns()))
+    rows.write.option("maxRecordsPerFile", max_docs or 0).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def bulk_index(docs: DataFrame, sender, fail_on_error: bool = True, max_docs: int = MAX_DOCS_PER_REQUEST, **options) -> list:
+def bulk_index(docs: DataFrame, sender, fail_on_error: bool = True, **options) -> list:
     """Index every document; return per-index ``(index_name, sent, failed)`` rows.
 
     ``options`` are those of :func:`answers`: the columns that hold ``index``,
-    ``doc`` and ``doc_id``, ``max_bytes``, and ``retries`` with their
+    ``doc`` and ``doc_id``, ``max_docs``, ``max_bytes``, and ``retries`` with their
     ``retry_wait`` in seconds, which doubles each time. The report has one row
     per index. A document without an index name fails the job.
     """
     send = kept_answers if isinstance(sender, FolderIndex) else answers
-    answered = send(docs, sender, max_docs=max_docs, **options)
+    answered = send(docs, sender, **options)
     accepted = F.coalesce(F.col("status").isin(*OK_STATUSES), F.lit(False))
     report = answered.groupBy("index_name").agg(F.count("*").alias("sent"), F.count_if(~accepted).alias("failed")).collect()
     failed = sum(r.failed for r in report)
