@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import numpy as np
 import pytest
@@ -150,6 +151,12 @@ def test_line_shapes(spark):
     assert {r.msg_id: r.value for r in quarantined}[18] is None
 
 
+def test_typing_is_short_enough_to_be_compiled(spark, capsys):
+    rec.to_trips(records(spark, [""])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods for ever
+
+
 def test_same_line_twice_is_two_trips(spark):
     assert len(trips_of(spark, [line(), line()])) == 2
 
