@@ -12,6 +12,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tripflow.functions.trip import now_literal
 from tripflow.operators import records as rec
@@ -90,6 +91,24 @@ def test_bulk_index_bounded_requests_and_failures(spark, scratch_dir):
     assert search.bulk_index(docs.where("false"), FailingIndex()) == []
 
 
+class CountingIndex:
+    """Answers each document with the size of its request."""
+
+    def send(self, index, ids, docs, request_key=None):
+        assert all(i is None or i.startswith(index) for i in ids)
+        return [len(docs)] * len(docs)
+
+
+def test_requests_hold_one_index_and_bounded_bytes(spark):
+    # Each text counts 64 bytes more than its own, which has 36 in UTF-8; the long one is over the limit alone.
+    rows = [("a", f"a{i}", "é" * 18) for i in range(5)] + [("b", None, "x" * 900), ("b", "b1", "x" * 36)]
+    docs = spark.createDataFrame(rows, "index_name string, doc_id string, doc string").coalesce(1)
+    found = search.answers(docs, CountingIndex(), doc_id="doc_id", max_bytes=200).collect()
+    assert [tuple(r) for r in found] == [(*row, n) for row, n in zip(rows, [2, 2, 2, 2, 1, 1, 1])]
+    with pytest.raises(Exception, match="a document has no text"):
+        search.answers(docs.withColumn("doc", F.lit(None).cast("string")), CountingIndex()).collect()
+
+
 def test_offline_index_has_few_files_for_many_documents(spark, scratch_dir):
     root = fresh(scratch_dir, "index")
     docs = spark.range(0, 9000, 1, 2).selectExpr("'idx' AS index_name", "string(id) AS doc_id", "'{}' AS doc")

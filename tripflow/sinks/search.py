@@ -22,7 +22,9 @@ import time
 import uuid
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,20 +104,18 @@ class HttpBulkSender:
         return [int(next(iter(item.values())).get("status", 0)) for item in answer.get("items", [])]
 
 
-def _requests(rows: pd.DataFrame, max_docs: int, max_bytes: int) -> Iterator[tuple[str, list, list]]:
+def _requests(rows: pa.RecordBatch, max_docs: int, max_bytes: int) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Split rows into requests of one index, bounded by count and bytes."""
-    for index, group in rows.groupby("index_name", sort=False):
-        ids, docs, size = [], [], 0
-        for doc_id, doc in zip(group["doc_id"], group["doc"]):
-            n = len(doc.encode("utf-8")) + 64
-            if docs and (len(docs) >= max_docs or size + n > max_bytes):
-                yield index, ids, docs
-                ids, docs, size = [], [], 0
-            ids.append(None if pd.isna(doc_id) else doc_id)
-            docs.append(doc)
-            size += n
-        if docs:
-            yield index, ids, docs
+    names = rows["index_name"].unique()
+    for name in names:
+        group = rows if len(names) == 1 else rows.filter(pc.equal(rows["index_name"], name))
+        ends = np.cumsum(pc.binary_length(group["doc"]).to_numpy(zero_copy_only=False).astype("int64") + 64)
+        start = 0
+        while start < len(ends):
+            most = max_bytes + (ends[start - 1] if start else 0)
+            end = max(start + 1, min(start + max_docs, int(np.searchsorted(ends, most, "right"))))
+            yield name.as_py(), group.slice(start, end - start)
+            start = end
 
 
 def send_request(
@@ -164,23 +164,24 @@ def answers(
     rows = docs.select(
         F.coalesce(col(index), F.raise_error(F.lit("a document has no index name"))).alias("index_name"),
         (F.lit(None).cast("string") if doc_id is None else col(doc_id).cast("string")).alias("doc_id"),
-        col(doc).alias("doc"),
+        F.coalesce(col(doc), F.raise_error(F.lit("a document has no text"))).alias("doc"),
     )
     run = uuid.uuid4().hex[:12]
 
-    def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         task = TaskContext.get()
         prefix = f"{run}-{task.stageId()}-{task.partitionId()}" if task else uuid.uuid4().hex
         sent = 0
         for batch in batches:
-            for name, ids, texts in _requests(batch, max_docs, max_bytes):
+            for name, part in _requests(batch, max_docs, max_bytes):
+                ids, texts = part["doc_id"].to_pylist(), part["doc"].to_pylist()
                 statuses = send_request(sender, name, ids, texts, f"{prefix}-{sent}", retries, retry_wait)
                 sent += 1
-                yield pd.DataFrame({"index_name": name, "doc_id": ids, "doc": texts, "status": pd.array(statuses, "Int32")})
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(statuses, pa.int32())], [*part.schema.names, "status"])
 
-    return rows.mapInPandas(send_partition, ANSWERS_SCHEMA)
+    return rows.mapInArrow(send_partition, ANSWERS_SCHEMA)
 
 
 def kept_answers(docs: DataFrame, sender, max_docs: int | None = None, **options) -> DataFrame:
